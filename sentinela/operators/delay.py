@@ -19,8 +19,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sentinela.functions.dates import lenient_date
+from sentinela.functions.text import clean_text
+from sentinela.functions.weeks import epi_year
 from sentinela.schema import MATURITY_DAYS, MAX_DELAY
 from sentinela.sqlparts import cohort_ctes, curve_sql
+from sentinela.sqlparts import clean as sql_clean
 from sentinela.sqlparts import date as sql_date
 
 CURVE_COLUMNS = ("dias", "f", "n_base", "snapshot")
@@ -237,3 +240,84 @@ NATIONAL_DELAY_CURVE_SQL = curve_sql()
 
 # Reference SQL: the back-testing curve on 2025-12-31, from rows entered by then.
 DELAY_CURVE_AS_OF_SQL = curve_sql(where=f"{sql_date('DT_DIGITA')} <= DATE '2025-12-31'", snapshot="2025-12-31")
+
+DELAY_HISTOGRAM_SQL = f"""
+WITH {cohort_ctes()}
+SELECT CAST(range AS INTEGER) AS dias, CAST((SELECT count(*) FROM cohort WHERE delay = range) AS BIGINT) AS n
+FROM range(0, 201)
+"""
+
+COHORT_SIZE_SQL = f"""
+WITH {cohort_ctes()},
+sizes AS (
+  SELECT count(*) FILTER (WHERE onset IS NOT NULL AND entry IS NOT NULL) AS n_complete,
+         count(*) FILTER (WHERE onset IS NOT NULL AND entry IS NOT NULL AND entry - onset BETWEEN 0 AND 200)
+           AS n_in_bounds,
+         (SELECT count(*) FROM cohort) AS n_mature
+  FROM p
+)
+SELECT CAST(n_complete AS BIGINT) AS n_complete, CAST(n_in_bounds AS BIGINT) AS n_in_bounds,
+       CAST(n_mature AS BIGINT) AS n_mature,
+       CASE WHEN n_mature = 0 THEN 'empty' WHEN n_mature < 1000 THEN 'small' ELSE 'ok' END AS status
+FROM sizes
+"""
+
+SNAPSHOT_DATE_SQL = f"""
+SELECT max(d) AS snapshot, count(d) AS n_entry_dates
+FROM (SELECT {sql_date('DT_DIGITA')} AS d FROM notifications)
+"""
+
+DELAY_CHECKPOINTS_SQL = f"""
+SELECT dias, 100 * f AS pct FROM ({NATIONAL_DELAY_CURVE_SQL}) WHERE dias IN (7, 14, 21, 28, 42)
+"""
+
+DELAY_QUANTILES_SQL = f"""
+WITH curve AS ({NATIONAL_DELAY_CURVE_SQL}), {cohort_ctes()}
+SELECT CAST(min(dias) FILTER (WHERE f >= 0.5) AS INTEGER) AS median_delay,
+       CAST(min(dias) FILTER (WHERE f >= 0.9) AS INTEGER) AS p90_delay,
+       CAST(min(dias) FILTER (WHERE f >= 0.95) AS INTEGER) AS p95_delay,
+       (SELECT avg(delay) FROM cohort) AS mean_delay,
+       max(n_base) AS n_base
+FROM curve
+"""
+
+
+def _grouped_curve_sql(group_expr: str, name: str) -> str:
+    return f"""
+WITH {cohort_ctes(extra=f"{group_expr} AS g")},
+c AS (SELECT g, delay FROM cohort WHERE g IS NOT NULL),
+nb AS (SELECT g, count(*) AS n_base FROM c GROUP BY g),
+grid AS (SELECT g, n_base, CAST(range AS INTEGER) AS dias FROM nb, range(0, 201))
+SELECT g AS {name}, dias,
+       CAST((SELECT count(*) FROM c WHERE c.g = grid.g AND c.delay <= grid.dias) AS DOUBLE) / n_base AS f,
+       CAST(n_base AS BIGINT) AS n_base
+FROM grid
+"""
+
+
+DELAY_CURVE_BY_STATE_SQL = _grouped_curve_sql(sql_clean("SG_UF_NOT"), "sg_uf_not")
+DELAY_CURVE_BY_EPI_YEAR_SQL = _grouped_curve_sql(f"substr({sql_clean('SEM_PRI')}, 1, 4)", "ano_epi")
+
+DELAY_OUTLIERS_REPORT_SQL = f"""
+WITH d AS (
+  SELECT source_file, {sql_date('DT_DIGITA')} - {sql_date('DT_SIN_PRI')} AS delay FROM notifications
+)
+SELECT source_file,
+       count(*) FILTER (WHERE delay IS NULL) AS n_incomplete,
+       count(*) FILTER (WHERE delay < 0) AS n_negative,
+       count(*) FILTER (WHERE delay > 200) AS n_over_cap,
+       count(*) FILTER (WHERE delay BETWEEN 0 AND 200) AS n_in_bounds
+FROM d GROUP BY 1
+"""
+
+
+def delay_curve_by_state(notifications: DataFrame, maturity: int = MATURITY_DAYS,
+                         max_delay: int = MAX_DELAY) -> DataFrame:
+    """One curve per notifying state (non-missing SG_UF_NOT)."""
+    return grouped_delay_curve(notifications, clean_text("SG_UF_NOT"), "sg_uf_not", maturity, max_delay)
+
+
+def delay_curve_by_epi_year(notifications: DataFrame, maturity: int = MATURITY_DAYS,
+                            max_delay: int = MAX_DELAY) -> DataFrame:
+    """One curve per epidemiological onset year (first four characters of SEM_PRI)."""
+    return grouped_delay_curve(notifications, epi_year(clean_text("SEM_PRI")), "ano_epi", maturity, max_delay)

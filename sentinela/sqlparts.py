@@ -65,7 +65,7 @@ s AS (
 # cohort with its delay (cohort), over a relation named by the caller.
 def cohort_ctes(source: str = "notifications", extra: str = "", where: str = "TRUE",
                 snapshot: str | None = None) -> str:
-    snap = (f"SELECT DATE '{snapshot}' AS s" if snapshot else "SELECT max(entry) AS s FROM p")
+    snap = (f"SELECT DATE '{snapshot}' AS snap_day" if snapshot else "SELECT max(entry) AS snap_day FROM p")
     extra_sel = (extra + ", ") if extra else ""
     return f"""
 p AS (
@@ -76,7 +76,7 @@ snap AS ({snap}),
 cohort AS (
   SELECT p.*, CAST(entry - onset AS INTEGER) AS delay FROM p, snap
   WHERE onset IS NOT NULL AND entry IS NOT NULL
-    AND entry - onset BETWEEN 0 AND 200 AND s - onset >= 120
+    AND entry - onset BETWEEN 0 AND 200 AND snap_day - onset >= 120
 )"""
 
 
@@ -89,6 +89,6 @@ d AS (SELECT CAST(range AS INTEGER) AS dias FROM range(0, 201))
 SELECT dias,
        CAST((SELECT count(*) FROM cohort WHERE delay <= dias) AS DOUBLE) / n_base AS f,
        CAST(n_base AS BIGINT) AS n_base,
-       strftime(s, '%Y-%m-%d') AS snapshot
+       strftime(snap_day, '%Y-%m-%d') AS snapshot
 FROM d, nb, snap
 """

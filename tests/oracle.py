@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import math
 
 import duckdb
-import pandas as pd
 
 TABLES = ("notifications", "region_members", "extract_lines", "archives")
 
@@ -21,36 +21,30 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, decimal.Decimal):
+        return float(v)
     if isinstance(v, float):
         return None if math.isnan(v) else v
-    if isinstance(v, (pd.Timestamp, dt.datetime)):
-        return pd.Timestamp(v).to_pydatetime().replace(tzinfo=None).isoformat()
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
-    if hasattr(v, "item"):
-        return _norm(v.item())
-    if v is pd.NaT:
-        return None
+    if isinstance(v, (bytes, bytearray)):
+        return bytes(v)
     return v
 
 
-def rows_of(pdf: pd.DataFrame) -> list[tuple]:
-    out = []
-    for rec in pdf.astype(object).itertuples(index=False, name=None):
-        out.append(tuple(None if (x is pd.NaT or x is pd.NA or (isinstance(x, float) and math.isnan(x)))
-                         else _norm(x) for x in rec))
-    return out
-
-
-def _key(row):
-    return tuple((x is None, str(type(x).__name__) if x is not None else "", x if not isinstance(x, float)
-                  else round(x, 6)) for x in row)
+def _sort_key(row):
+    return tuple(
+        (0, "") if x is None else (1, f"{x:.6e}") if isinstance(x, float) else (2, repr(x))
+        for x in row
+    )
 
 
 def same_rows(actual: list[tuple], expected: list[tuple], rel: float = 1e-9) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
-    a = sorted(actual, key=lambda r: repr(_key(r)))
-    e = sorted(expected, key=lambda r: repr(_key(r)))
+    a = sorted(actual, key=_sort_key)
+    e = sorted(expected, key=_sort_key)
     for ra, re_ in zip(a, e):
         assert len(ra) == len(re_)
         for x, y in zip(ra, re_):
@@ -58,14 +52,23 @@ def same_rows(actual: list[tuple], expected: list[tuple], rel: float = 1e-9) ->
                 assert x is not None and y is not None, (ra, re_)
                 assert math.isclose(float(x), float(y), rel_tol=rel, abs_tol=1e-12), (ra, re_)
             elif isinstance(x, bool) or isinstance(y, bool):
-                assert bool(x) == bool(y), (ra, re_)
+                assert x is not None and y is not None and bool(x) == bool(y), (ra, re_)
             else:
                 assert x == y, (ra, re_)
 
 
+def spark_rows(sdf) -> tuple[list[str], list[tuple]]:
+    return sdf.columns, [tuple(_norm(v) for v in r) for r in sdf.collect()]
+
+
+def duck_rows(con: duckdb.DuckDBPyConnection, sql: str) -> tuple[list[str], list[tuple]]:
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, [tuple(_norm(v) for v in r) for r in cur.fetchall()]
+
+
 def assert_matches(sdf, sql: str, con: duckdb.DuckDBPyConnection, rel: float = 1e-9) -> None:
-    expected_pdf = con.execute(sql).fetchdf()
-    actual_pdf = sdf.toPandas()
-    assert list(actual_pdf.columns) == list(expected_pdf.columns), (
-        list(actual_pdf.columns), list(expected_pdf.columns))
-    same_rows(rows_of(actual_pdf), rows_of(expected_pdf), rel)
+    ecols, expected = duck_rows(con, sql)
+    acols, actual = spark_rows(sdf)
+    assert acols == ecols, (acols, ecols)
+    same_rows(actual, expected, rel)
