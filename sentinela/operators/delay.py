@@ -118,10 +118,16 @@ def curve_cells(notifications: DataFrame, max_delay: int = MAX_DELAY) -> DataFra
 
 
 def curve_from_cells(cells: DataFrame, snapshot: Column, maturity: int = MATURITY_DAYS,
-                     max_delay: int = MAX_DELAY) -> DataFrame:
-    """The national curve (dias, f, n_base, snapshot) from cells."""
+                     max_delay: int = MAX_DELAY, require: bool = True) -> DataFrame:
+    """The national curve (dias, f, n_base, snapshot) from cells.
+
+    With ``require`` an empty cohort fails the query; without it the curve
+    has n_base 0 and null shares.
+    """
     hist = delay_histogram_of(cells, snapshot, maturity=maturity)
-    curve = require_cohort(dense_curve(hist, max_delay=max_delay))
+    curve = dense_curve(hist, max_delay=max_delay)
+    if require:
+        curve = require_cohort(curve)
     return curve.select(
         "dias", "f", "n_base", F.date_format(snapshot, "yyyy-MM-dd").alias("snapshot"))
 

@@ -11,7 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sentinela.operators import approx, audit, delay, quality, region, reports
-from sentinela.sources.tables import read_notifications, read_region_members
+from sentinela.plans import endtoend, run
+from sentinela.session import run_dir
+from sentinela.sources import archives, lines
+from sentinela.sources.tables import (
+    read_archives,
+    read_extract_lines,
+    read_notifications,
+    read_region_members,
+    read_table,
+)
+from sentinela.streaming import jobs as streams
 
 
 def _nm(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -224,3 +234,128 @@ def top_notifying_municipalities(spark: SparkSession, folder: str) -> DataFrame:
 
 def file_snapshot_dates(spark: SparkSession, folder: str) -> DataFrame:
     return quality.file_snapshot_dates(read_notifications(spark, folder))
+
+
+# Raw CSV lines -----------------------------------------------------------------
+
+def file_discovery(spark: SparkSession, folder: str) -> DataFrame:
+    return lines.file_discovery(read_extract_lines(spark, folder))
+
+
+def layout_check(spark: SparkSession, folder: str) -> DataFrame:
+    return lines.layout_check(read_extract_lines(spark, folder))
+
+
+def missing_columns_report(spark: SparkSession, folder: str) -> DataFrame:
+    return lines.missing_columns_report(read_extract_lines(spark, folder))
+
+
+def missing_years(spark: SparkSession, folder: str) -> DataFrame:
+    return lines.missing_years(read_extract_lines(spark, folder))
+
+
+def header_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    return lines.header_inventory(read_extract_lines(spark, folder))
+
+
+def malformed_line_report(spark: SparkSession, folder: str) -> DataFrame:
+    return lines.malformed_line_report(read_extract_lines(spark, folder))
+
+
+def extract_landing(spark: SparkSession, folder: str) -> DataFrame:
+    return lines.extract_landing(read_extract_lines(spark, folder))
+
+
+def extract_regional_slice(spark: SparkSession, folder: str) -> DataFrame:
+    return endtoend.extract_regional_slice(read_extract_lines(spark, folder), read_region_members(spark, folder))
+
+
+def extract_delay_curve(spark: SparkSession, folder: str) -> DataFrame:
+    return endtoend.extract_delay_curve(read_extract_lines(spark, folder))
+
+
+def extract_file_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    return endtoend.extract_file_funnel(read_extract_lines(spark, folder), read_region_members(spark, folder))
+
+
+# ZIP deliveries ----------------------------------------------------------------
+
+def archive_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return archives.archive_audit(read_archives(spark, folder)).select(
+        "path", "status", "n_csv", "member", "csv_bytes", "year")
+
+
+def archive_extract(spark: SparkSession, folder: str) -> DataFrame:
+    return archives.archive_extract(read_archives(spark, folder))
+
+
+def latest_delivery_merge(spark: SparkSession, folder: str) -> DataFrame:
+    return archives.latest_delivery_merge(read_archives(spark, folder))
+
+
+def delivery_status_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return archives.delivery_status_by_year(read_archives(spark, folder))
+
+
+def delivery_version_diff(spark: SparkSession, folder: str) -> DataFrame:
+    return archives.delivery_version_diff(read_archives(spark, folder))
+
+
+def delivery_regional_slice(spark: SparkSession, folder: str) -> DataFrame:
+    return endtoend.delivery_regional_slice(read_archives(spark, folder), read_region_members(spark, folder))
+
+
+def delivery_delay_curve(spark: SparkSession, folder: str) -> DataFrame:
+    return endtoend.delivery_delay_curve(read_archives(spark, folder))
+
+
+# Whole run ------------------------------------------------------------------------
+
+def surveillance_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole run, writing its two CSV outputs to a fresh folder under the shared folder."""
+    return run.surveillance_run(*_nm(spark, folder), out_dir=run_dir(spark, "surveillance_run"))
+
+
+# Streams ------------------------------------------------------------------------
+
+def _stream_of(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The table ``name`` of ``folder`` read as a stream of its files, one file per batch."""
+    schema = read_table(spark, folder, name).schema
+    return (spark.readStream.schema(schema)
+            .option("pathGlobFilter", f"{name}.parquet")
+            .option("maxFilesPerTrigger", 1)
+            .parquet(folder))
+
+
+def streaming_regional_slice(spark: SparkSession, folder: str) -> DataFrame:
+    base = run_dir(spark, "streaming_regional_slice")
+    query = streams.stream_regional_slice(
+        _stream_of(spark, folder, "notifications"), read_region_members(spark, folder),
+        f"{base}/table", f"{base}/checkpoint")
+    query.awaitTermination()
+    return spark.read.parquet(f"{base}/table")
+
+
+def streaming_weekly_counts(spark: SparkSession, folder: str) -> DataFrame:
+    base = run_dir(spark, "streaming_weekly_counts")
+    query = streams.stream_weekly_counts(
+        _stream_of(spark, folder, "notifications"), read_region_members(spark, folder),
+        f"{base}/table", f"{base}/checkpoint")
+    query.awaitTermination()
+    return spark.read.parquet(f"{base}/table")
+
+
+def incremental_delay_curve(spark: SparkSession, folder: str) -> DataFrame:
+    base = run_dir(spark, "incremental_delay_curve")
+    query = streams.stream_delay_curve(
+        _stream_of(spark, folder, "notifications"), f"{base}/table", f"{base}/checkpoint")
+    query.awaitTermination()
+    return spark.read.parquet(f"{base}/table")
+
+
+def archive_stream_landing(spark: SparkSession, folder: str) -> DataFrame:
+    base = run_dir(spark, "archive_stream_landing")
+    query = streams.stream_archive_landing(
+        _stream_of(spark, folder, "archives"), f"{base}/table", f"{base}/log", f"{base}/checkpoint")
+    query.awaitTermination()
+    return streams.current_landed(spark, f"{base}/table", f"{base}/log")
