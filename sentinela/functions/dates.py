@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from sentinela.schema import MAX_DATE, MIN_DATE
 
-ISO_DATE_PATTERN = "yyyy-M-d"
 ISO_DATE_REGEX = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 
 
@@ -23,17 +22,19 @@ def _col(c: Column | str) -> Column:
 
 def lenient_date(
     c: Column | str,
-    pattern: str = ISO_DATE_PATTERN,
+    pattern: str | None = None,
     shape: str = ISO_DATE_REGEX,
 ) -> Column:
     """Parse text to a date; impossible, malformed or out-of-range text is null.
 
-    ``shape`` is a regular expression the whole text must match before it is
-    parsed with ``pattern``; it rejects forms the pattern parser would accept
-    loosely, such as three-digit months.
+    ``shape`` is a regular expression the whole text must match.  ISO-shaped
+    text (the default) is converted by a plain cast, the cheapest date parse
+    Spark has; another ``pattern`` (with a matching ``shape``) goes through
+    the pattern parser.
     """
     c = _col(c)
-    parsed = F.when(c.rlike(shape), F.try_to_date(c, pattern))
+    shaped = F.when(c.rlike(shape), c)
+    parsed = F.try_to_date(shaped, pattern) if pattern else shaped.try_cast("date")
     return F.when(parsed.between(F.lit(MIN_DATE).cast("date"), F.lit(MAX_DATE).cast("date")), parsed)
 
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sentinela.functions.dates import lenient_date
@@ -61,50 +61,43 @@ def snapshot_of(cells: DataFrame) -> Column:
     return cells.agg(F.max("max_entry")).scalar()
 
 
-def mature_cells(cells: DataFrame, snapshot: Column, maturity: int = MATURITY_DAYS) -> DataFrame:
-    """Cells inside the delay bounds whose onset is at least ``maturity`` days before the snapshot."""
-    return cells.where(F.col("delay").isNotNull() & (F.datediff(snapshot, F.col("onset")) >= maturity))
-
-
 def delay_histogram_of(cells: DataFrame, snapshot: Column, group_cols: Sequence[str] = (),
                        maturity: int = MATURITY_DAYS) -> DataFrame:
-    """Mature rows per (groups, delay)."""
-    return (
-        mature_cells(cells, snapshot, maturity)
-        .groupBy(*group_cols, "delay")
-        .agg(F.sum("n").alias("n"))
-    )
+    """Mature rows per (groups, delay); non-mature cells count zero.
+
+    Maturity is applied inside the sum rather than as a filter, so the
+    optimizer cannot push the test (and the snapshot subquery) below the
+    cell aggregation, where it would run once per input row.
+    """
+    mature = F.col("delay").isNotNull() & (F.datediff(snapshot, F.col("onset")) >= maturity)
+    return cells.groupBy(*group_cols, "delay").agg(
+        F.sum(F.when(mature, F.col("n")).otherwise(F.lit(0))).cast("bigint").alias("n"))
 
 
-def dense_curve(hist: DataFrame, group_cols: Sequence[str] = (), max_delay: int = MAX_DELAY,
-                spark: SparkSession | None = None) -> DataFrame:
+def dense_curve(hist: DataFrame, group_cols: Sequence[str] = (), max_delay: int = MAX_DELAY) -> DataFrame:
     """One row per (group, dias) for dias 0..max_delay with n, cum, n_base and f.
 
-    Groups without any mature row get no rows.  Without groups the grid is
-    the 201-row range, so an empty cohort still yields 201 rows with
-    n_base 0 and a null f.
+    Each group's histogram has at most ``max_delay`` + 2 entries (one per
+    delay and the out-of-bounds cell), so it is packed into one array per
+    group and every dias is read from it directly: no join and no window.
+    Without groups there is always one group, so an empty cohort yields 201
+    rows with n_base 0 and a null f.
     """
-    if group_cols:
-        grid = hist.select(*group_cols).distinct().withColumn(
-            "dias", F.explode(F.sequence(F.lit(0), F.lit(max_delay))))
-        counts = hist.select(*group_cols, F.col("delay").alias("dias"), "n")
-        dense = grid.join(counts, [*group_cols, "dias"], "left")
-    else:
-        spark = spark or hist.sparkSession
-        grid = spark.range(0, max_delay + 1).select(F.col("id").cast("int").alias("dias"))
-        counts = F.broadcast(hist.select(F.col("delay").alias("dias"), "n"))
-        dense = grid.join(counts, "dias", "left")
-    dense = dense.withColumn("n", F.coalesce(F.col("n"), F.lit(0)).cast("bigint"))
-    running = Window.partitionBy(*group_cols).orderBy("dias").rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*group_cols)
-    return (
-        dense.withColumns({
-            "cum": F.sum("n").over(running),
-            "n_base": F.sum("n").over(whole),
-        })
-        .withColumn("f", F.try_divide(F.col("cum"), F.col("n_base")))
-        .withColumn("dias", F.col("dias").cast("int"))
-    )
+    packed = hist.groupBy(*group_cols).agg(F.collect_list(F.struct("delay", "n")).alias("_h"))
+    zero = F.lit(0).cast("bigint")
+
+    def total(keep) -> Column:
+        return F.aggregate(F.filter("_h", keep), zero, lambda acc, x: acc + x["n"])
+
+    grid = packed.select(*group_cols, "_h", F.explode(F.sequence(F.lit(0), F.lit(max_delay))).alias("dias"))
+    dias = F.col("dias")
+    return grid.select(
+        *group_cols,
+        dias.cast("int").alias("dias"),
+        total(lambda x: x["delay"] == dias).alias("n"),
+        total(lambda x: x["delay"] <= dias).alias("cum"),
+        total(lambda x: x["delay"].isNotNull()).alias("n_base"),
+    ).withColumn("f", F.try_divide(F.col("cum"), F.col("n_base")))
 
 
 def require_cohort(curve: DataFrame, message: str = "no mature case: the delay curve has no cohort") -> DataFrame:
@@ -224,8 +217,9 @@ def grouped_delay_curve(notifications: DataFrame, group: Column, name: str,
     """
     pairs = delay_pairs(notifications, keep=[group.alias(name)])
     cells = delay_cells(pairs, group_cols=[name], max_delay=max_delay)
-    hist = delay_histogram_of(cells.where(F.col(name).isNotNull()), snapshot_of(cells), [name], maturity)
-    return dense_curve(hist, [name], max_delay).select(name, "dias", "f", "n_base")
+    hist = delay_histogram_of(cells, snapshot_of(cells), [name], maturity)
+    curve = dense_curve(hist, [name], max_delay)
+    return curve.where(F.col(name).isNotNull() & (F.col("n_base") > 0)).select(name, "dias", "f", "n_base")
 
 
 def delay_outliers_report(notifications: DataFrame, max_delay: int = MAX_DELAY) -> DataFrame:

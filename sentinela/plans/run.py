@@ -31,11 +31,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sentinela.functions.dates import lenient_date
+from sentinela.functions.text import clean_text
 from sentinela.functions.weeks import epi_week, epi_year
 from sentinela.operators.delay import curve_from_cells, snapshot_of
-from sentinela.operators.region import Region, cleaned_sources, region_from_members
-from sentinela.schema import MATURITY_DAYS, MAX_DELAY, SLICE_COLUMNS, SMALL_COHORT
-from sentinela.session import shared_dir
+from sentinela.operators.region import Region, region_from_members
+from sentinela.schema import MATURITY_DAYS, MAX_DELAY, SLICE_COLUMNS, SMALL_COHORT, SOURCE_COLUMNS
+from sentinela.session import run_dir
 from sentinela.sources.sinks import write_curve, write_slice
 from sentinela.sources.tables import with_source_columns
 
@@ -43,6 +44,7 @@ log = logging.getLogger("sentinela.run")
 
 EXPAND_CHUNK = 1_000_000
 _GROUP_COLS = ("notifier_cod6", "residence_cod6")
+_CODES = ("ID_MUNICIP", "ID_MN_RESI")
 
 
 def expand_counts(df: DataFrame, count_col: str = "n", chunk: int = EXPAND_CHUNK) -> DataFrame:
@@ -66,12 +68,17 @@ def expand_counts(df: DataFrame, count_col: str = "n", chunk: int = EXPAND_CHUNK
 
 
 def stage(notifications: DataFrame, region: Region, max_delay: int = MAX_DELAY) -> DataFrame:
-    """One pass over the national rows into slice groups and delay cells (see module docs)."""
+    """One pass over the national rows into slice groups and delay cells (see module docs).
+
+    Only the two code columns are cleaned before the member lookups; the
+    other source columns are cleaned for regional rows alone.
+    """
     df = with_source_columns(notifications)
     if "source_file" not in df.columns:
         df = df.withColumn("source_file", F.lit(None).cast("string"))
     base = df.select(
-        *cleaned_sources(df, ("source_file",)),
+        "source_file", *[c for c in SOURCE_COLUMNS if c not in _CODES],
+        *[clean_text(c).alias(c) for c in _CODES],
         lenient_date("DT_SIN_PRI").alias("_onset"),
         lenient_date("DT_DIGITA").alias("_entry"),
     )
@@ -85,21 +92,31 @@ def stage(notifications: DataFrame, region: Region, max_delay: int = MAX_DELAY)
     in_slice = F.col("notifier_cod6").isNotNull() | F.col("residence_cod6").isNotNull()
     same = F.col("ID_MUNICIP").isNotNull() & F.col("ID_MN_RESI").isNotNull() & (F.col("ID_MUNICIP") == F.col("ID_MN_RESI"))
     derived = {
-        "ANO_EPI": epi_year("SEM_PRI"),
-        "SE": epi_week("SEM_PRI"),
+        "ANO_EPI": epi_year(clean_text("SEM_PRI")),
+        "SE": epi_week(clean_text("SEM_PRI")),
         "FORA_DO_MUN": F.when(same, F.lit("0")).otherwise(F.lit("1")),
     }
     delay = F.datediff("_entry", "_onset")
     complete = F.col("_onset").isNotNull() & F.col("_entry").isNotNull()
     bounded = complete & delay.between(0, max_delay)
-    keyed = looked.withColumns(derived).select(
+
+    def kept(c: str) -> Column:
+        if c in derived:
+            value = derived[c]
+        elif c in SOURCE_COLUMNS and c not in _CODES:
+            value = clean_text(c)
+        else:
+            value = F.col(c)
+        return F.when(in_slice, value).alias(c)
+
+    keyed = looked.select(
         "source_file",
         in_slice.alias("in_slice"),
         complete.alias("complete"),
         F.when(bounded, F.col("_onset")).alias("onset"),
         F.when(bounded, delay).alias("delay"),
         "_entry",
-        *[F.when(in_slice, F.col(c)).alias(c) for c in (*SLICE_COLUMNS, *_GROUP_COLS)],
+        *[kept(c) for c in (*SLICE_COLUMNS, *_GROUP_COLS)],
     )
     keys = [c for c in keyed.columns if c != "_entry"]
     return keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.max("_entry").alias("max_entry"))
@@ -125,8 +142,15 @@ class Run:
 
     @property
     def curve(self) -> DataFrame:
+        """The published curve; running it fails when no case is mature."""
         return curve_from_cells(self.cells, self.snapshot, self.maturity, self.max_delay)
 
+    @property
+    def cohort_size(self) -> Column:
+        """Mature cases, as a scalar subquery (0 when none)."""
+        unchecked = curve_from_cells(self.cells, self.snapshot, self.maturity, self.max_delay, require=False)
+        return F.coalesce(unchecked.agg(F.max("n_base")).scalar(), F.lit(0)).cast("bigint")
+
     @property
     def slice_groups(self) -> DataFrame:
         return self.staged.where("in_slice")
@@ -165,7 +189,6 @@ class Run:
 
     @property
     def summary(self) -> DataFrame:
-        curve = self.curve
         return self.staged.agg(
             F.sum("n").cast("bigint").alias("national_rows"),
             F.sum(F.when(F.col("in_slice"), F.col("n")).otherwise(0)).cast("bigint").alias("slice_rows"),
@@ -173,20 +196,26 @@ class Run:
             "national_rows",
             "slice_rows",
             F.date_format(self.snapshot, "yyyy-MM-dd").alias("snapshot"),
-            F.coalesce(curve.agg(F.max("n_base")).scalar(), F.lit(0)).cast("bigint").alias("n_base"),
+            self.cohort_size.alias("n_base"),
             self.silent_members.agg(F.count(F.lit(1))).scalar().alias("silent_members"),
         )
 
 
 def prepare_run(notifications: DataFrame, members: DataFrame, maturity: int = MATURITY_DAYS,
-                max_delay: int = MAX_DELAY, checkpoint: bool = True) -> Run:
-    """Stage the national rows once (checkpointed in the shared folder)."""
+                max_delay: int = MAX_DELAY, work_dir: str | None = None) -> Run:
+    """Stage the national rows once and land the staged table in the shared folder.
+
+    Writing the staged table is the only job that reads the input; every
+    later step reads the written table, which survives the loss of any
+    executor.  ``work_dir`` defaults to a fresh folder under the shared
+    folder named by ``spark.checkpoint.dir``.
+    """
     region = region_from_members(members)
     staged = stage(notifications, region, max_delay)
-    if checkpoint:
-        shared_dir(staged.sparkSession)
-        staged = staged.checkpoint(eager=True)
-    return Run(staged, region, maturity, max_delay)
+    spark = staged.sparkSession
+    path = f"{work_dir or run_dir(spark, 'surveillance_run')}/staged"
+    staged.write.mode("errorifexists").parquet(path)
+    return Run(spark.read.parquet(path), region, maturity, max_delay)
 
 
 class RunFailed(RuntimeError):
@@ -195,7 +224,7 @@ class RunFailed(RuntimeError):
 
 def surveillance_run(notifications: DataFrame, members: DataFrame, out_dir: str | None,
                      maturity: int = MATURITY_DAYS, max_delay: int = MAX_DELAY,
-                     small_cohort: int = SMALL_COHORT) -> DataFrame:
+                     small_cohort: int = SMALL_COHORT, work_dir: str | None = None) -> DataFrame:
     """Run the whole job and return its one-row summary.
 
     Checks required columns, stages the national rows once, fails before
@@ -204,21 +233,18 @@ def surveillance_run(notifications: DataFrame, members: DataFrame, out_dir: str
     ANO_EPI then SE, nulls last) and ``<out_dir>/delay_curve`` (one CSV
     ordered by dias), replacing earlier outputs.  Per-file funnels, year
     mismatches and silent members are logged.  With ``out_dir`` None the
-    guards and reports run but nothing is written.
+    guards and reports run but no output is written.  The staged table goes
+    to ``work_dir`` (default: a fresh folder under the shared folder).
     """
-    run = prepare_run(notifications, members, maturity, max_delay)
-    figures = run.staged.agg(
-        F.sum("n").alias("national"),
-        F.sum(F.when(F.col("in_slice"), F.col("n")).otherwise(0)).alias("regional"),
-    ).first()
-    if not figures["regional"]:
+    run = prepare_run(notifications, members, maturity, max_delay, work_dir=work_dir)
+    figures = run.summary.first()
+    if not figures["slice_rows"]:
         raise RunFailed("the regional slice is empty; has the municipality code format changed?")
-    curve = run.curve
-    n_base = curve.agg(F.max("n_base")).first()[0] if figures["national"] else 0
-    if not n_base:
+    if not figures["n_base"]:
         raise RunFailed("no mature case: the delay curve has no cohort; load earlier years")
-    if n_base < small_cohort:
-        log.warning("only %d mature cases; F(d) may be unstable", n_base)
+    if figures["n_base"] < small_cohort:
+        log.warning("only %d mature cases; F(d) may be unstable", figures["n_base"])
+    curve = run.curve
     if out_dir:
         write_curve(curve, f"{out_dir}/delay_curve")
         write_slice(run.regional_slice, f"{out_dir}/regional_slice")
