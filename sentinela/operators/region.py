@@ -2,11 +2,12 @@
 
 The dimension is checked once: its six-digit codes must be unique, so that
 name lookups can never multiply notification rows, and its size decides the
-plan.  A dimension of at most ``max_broadcast_rows`` members is broadcast to
-every task and its codes become an ``IN`` filter that runs inside the scan
-stage, so selecting regional rows never shuffles the national table.  A
-larger dimension falls back to shuffle joins, where adaptive execution
-splits the hot municipalities.
+plan.  A dimension of at most ``max_broadcast_rows`` members (default
+10,000; a country has a few thousand municipalities) is broadcast to every
+task and its codes become an ``IN`` filter that runs inside the scan stage,
+so selecting regional rows never shuffles the national table.  A larger
+dimension falls back to shuffle joins, where adaptive execution splits the
+hot municipalities.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from sentinela.schema import SLICE_COLUMNS, SOURCE_COLUMNS
 from sentinela.sources.tables import with_source_columns
 from sentinela.sqlparts import CLEAN_COLUMNS_SQL, SLICE_CTE_SQL, SLICE_LIST_SQL, SOURCE_LIST_SQL
 
-DEFAULT_MAX_BROADCAST_ROWS = 100_000
+DEFAULT_MAX_BROADCAST_ROWS = 10_000
 
 
 @dataclass(frozen=True)

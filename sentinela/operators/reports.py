@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sentinela.functions.dates import lenient_date
@@ -378,3 +378,72 @@ SELECT ANO_EPI AS ano_epi, CS_SEXO AS cs_sexo,
        count(*) AS n
 FROM a GROUP BY ALL
 """
+
+
+def endemic_channel(notifications: DataFrame, members: DataFrame, min_years: int = 3) -> DataFrame:
+    """Weekly regional cases against the quartiles of the same week in earlier years.
+
+    The endemic channel of surveillance reports: for every epidemiological
+    year and week (four-digit year, week 01..53) the slice count ``n`` is set
+    against the quartiles (linear interpolation) of that week's counts in all
+    earlier years present in the slice, zero-filled for years without a case
+    that week.  ``zone`` is 'epidemic' above the third quartile, 'alert' above
+    the median, 'safety' above the first quartile and 'success' otherwise;
+    null with fewer than ``min_years`` earlier years.
+
+    The year and week sets are bounded (at most 53 weeks, four-digit years),
+    so the grid is built from one row of two arrays rather than a cross join,
+    and each week's history is a window over at most one row per year.
+    """
+    valid = (F.col("ANO_EPI").rlike(r"^[0-9]{4}$")
+             & F.col("SE").rlike(r"^(0[1-9]|[1-4][0-9]|5[0-3])$"))
+    weekly = (
+        _slice(notifications, members).where(valid)
+        .groupBy(F.col("ANO_EPI").alias("ano_epi"), F.col("SE").alias("se"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    grid = (
+        weekly.agg(F.collect_set("ano_epi").alias("_years"), F.collect_set("se").alias("_weeks"))
+        .select(F.explode("_years").alias("ano_epi"), "_weeks")
+        .select("ano_epi", F.explode("_weeks").alias("se"))
+    )
+    dense = grid.join(weekly, ["ano_epi", "se"], "left").withColumn("n", F.coalesce("n", F.lit(0)).cast("bigint"))
+    earlier = Window.partitionBy("se").orderBy("ano_epi").rowsBetween(Window.unboundedPreceding, -1)
+    with_history = dense.select(
+        "ano_epi", "se", "n",
+        F.count(F.lit(1)).over(earlier).alias("n_years"),
+        F.percentile(F.col("n"), [0.25, 0.5, 0.75]).over(earlier).alias("_q"),
+    )
+    q1, median, q3 = (F.col("_q")[i] for i in range(3))
+    zone = (F.when(F.col("n_years") < min_years, F.lit(None).cast("string"))
+            .when(F.col("n") > q3, "epidemic").when(F.col("n") > median, "alert")
+            .when(F.col("n") > q1, "safety").otherwise("success"))
+    return with_history.select(
+        "ano_epi", "se", "n", F.col("n_years").cast("int").alias("n_years"),
+        F.when(F.col("n_years") > 0, q1).alias("q1"), F.when(F.col("n_years") > 0, median).alias("median"),
+        F.when(F.col("n_years") > 0, q3).alias("q3"), zone.alias("zone"))
+
+
+ENDEMIC_CHANNEL_SQL = f"""
+WITH {SLICE_CTE_SQL},
+weekly AS (
+  SELECT ANO_EPI AS ano_epi, SE AS se, count(*) AS n FROM s
+  WHERE regexp_full_match(ANO_EPI, '[0-9]{{4}}') AND regexp_full_match(SE, '0[1-9]|[1-4][0-9]|5[0-3]')
+  GROUP BY ALL
+),
+grid AS (SELECT y.ano_epi, w.se FROM (SELECT DISTINCT ano_epi FROM weekly) y, (SELECT DISTINCT se FROM weekly) w),
+dense AS (SELECT grid.ano_epi, grid.se, coalesce(weekly.n, 0) AS n FROM grid LEFT JOIN weekly USING (ano_epi, se)),
+hist AS (
+  SELECT ano_epi, se, n,
+         count(*) OVER w AS n_years,
+         quantile_cont(n, 0.25) OVER w AS q1,
+         quantile_cont(n, 0.5) OVER w AS median,
+         quantile_cont(n, 0.75) OVER w AS q3
+  FROM dense
+  WINDOW w AS (PARTITION BY se ORDER BY ano_epi ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT ano_epi, se, CAST(n AS BIGINT) AS n, CAST(n_years AS INTEGER) AS n_years, q1, median, q3,
+       CASE WHEN n_years < 3 THEN NULL WHEN n > q3 THEN 'epidemic' WHEN n > median THEN 'alert'
+            WHEN n > q1 THEN 'safety' ELSE 'success' END AS zone
+FROM hist
+"""

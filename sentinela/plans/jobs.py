@@ -194,6 +194,10 @@ def age_sex_profile(spark: SparkSession, folder: str) -> DataFrame:
     return reports.age_sex_profile(*_nm(spark, folder))
 
 
+def endemic_channel(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.endemic_channel(*_nm(spark, folder))
+
+
 # National data quality --------------------------------------------------------
 
 def null_token_census(spark: SparkSession, folder: str) -> DataFrame:

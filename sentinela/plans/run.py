@@ -218,6 +218,9 @@ def prepare_run(notifications: DataFrame, members: DataFrame, maturity: int = MA
     return Run(spark.read.parquet(path), region, maturity, max_delay)
 
 
+SUMMARY_SCHEMA = "national_rows bigint, slice_rows bigint, snapshot string, n_base bigint, silent_members bigint"
+
+
 class RunFailed(RuntimeError):
     """A guard stopped the run before any output was written."""
 
@@ -254,5 +257,5 @@ def surveillance_run(notifications: DataFrame, members: DataFrame, out_dir: str
         log.info("%s: %d cases with ANO_EPI != %s", row["source_file"], row["mismatches"], row["modal_year"])
     silent = sorted(r["nome"] for r in run.silent_members.collect())
     log.info("members without any notification: %d %s", len(silent), ", ".join(silent))
-    return run.summary
-
+    spark = run.staged.sparkSession
+    return spark.createDataFrame([tuple(figures)], SUMMARY_SCHEMA)
