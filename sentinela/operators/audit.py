@@ -194,7 +194,7 @@ def membership_rule_diff(notifications: DataFrame, members: DataFrame) -> DataFr
     )
 
 
-# Reference SQL ----------------------------------------------------------
+# Expected-result SQL ----------------------------------------------------------
 
 FILE_MODAL_YEAR_SQL = f"""
 WITH {SLICE_CTE_SQL},

@@ -213,7 +213,7 @@ def grouped_delay_curve(notifications: DataFrame, group: Column, name: str,
     """One curve per non-null value of ``group``, under the national snapshot.
 
     The snapshot is taken over every row (whatever its group), so all curves
-    share one reference day.  Groups whose cohort is empty have no rows.
+    share one snapshot day.  Groups whose cohort is empty have no rows.
     """
     pairs = delay_pairs(notifications, keep=[group.alias(name)])
     cells = delay_cells(pairs, group_cols=[name], max_delay=max_delay)
@@ -235,10 +235,10 @@ def delay_outliers_report(notifications: DataFrame, max_delay: int = MAX_DELAY)
     )
 
 
-# Reference SQL: the national curve, counting the cohort once per day.
+# Expected-result SQL: the national curve, counting the cohort once per day.
 NATIONAL_DELAY_CURVE_SQL = curve_sql()
 
-# Reference SQL: the back-testing curve on 2025-12-31, from rows entered by then.
+# Expected-result SQL: the back-testing curve on 2025-12-31, from rows entered by then.
 DELAY_CURVE_AS_OF_SQL = curve_sql(where=f"{sql_date('DT_DIGITA')} <= DATE '2025-12-31'", snapshot="2025-12-31")
 
 DELAY_HISTOGRAM_SQL = f"""

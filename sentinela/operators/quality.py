@@ -154,7 +154,7 @@ def file_snapshot_dates(notifications: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL ----------------------------------------------------------
+# Expected-result SQL ----------------------------------------------------------
 
 def _union(parts: list[str]) -> str:
     return "\nUNION ALL\n".join(parts)

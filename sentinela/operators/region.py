@@ -146,10 +146,10 @@ def slice_order(df: DataFrame) -> DataFrame:
     return df.orderBy(F.col("ANO_EPI").asc_nulls_last(), F.col("SE").asc_nulls_last())
 
 
-# Reference SQL: the exact-rule slice.
+# Expected-result SQL: the exact-rule slice.
 REGIONAL_SLICE_SQL = f"WITH {SLICE_CTE_SQL} SELECT {SLICE_LIST_SQL} FROM s"
 
-# Reference SQL: the lenient-rule slice; keys are stripped codes cut to six characters.
+# Expected-result SQL: the lenient-rule slice; keys are stripped codes cut to six characters.
 REGIONAL_SLICE_LENIENT_SQL = f"""
 WITH cleaned AS (
   SELECT source_file, {CLEAN_COLUMNS_SQL} FROM notifications

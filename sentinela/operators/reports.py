@@ -246,7 +246,7 @@ def age_sex_profile(notifications: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL ----------------------------------------------------------
+# Expected-result SQL ----------------------------------------------------------
 
 def _weekly_sql(cod: str, nome: str) -> str:
     return f"""

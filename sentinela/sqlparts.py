@@ -1,6 +1,6 @@
-"""Building blocks of the reference SQL that states what each job returns.
+"""Building blocks of the expected-result SQL that states what each job returns.
 
-The reference SQL is plain DuckDB over the landed tables registered as views
+The expected-result SQL is plain DuckDB over the landed tables registered as views
 under their own names (notifications, region_members, extract_lines,
 archives).  It is written independently of the Spark plans, row by row and
 without the cell aggregations, so tests can compare the two.

@@ -1,4 +1,4 @@
-"""The slice and the national curve against the reference SQL."""
+"""The slice and the national curve against the expected-result SQL."""
 
 from __future__ import annotations
 
