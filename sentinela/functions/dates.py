@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sentinela.functions.text import sql_name, sql_string
 from sentinela.schema import MAX_DATE, MIN_DATE
 
 ISO_DATE_REGEX = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
@@ -32,10 +33,16 @@ def lenient_date(
     Spark has; another ``pattern`` (with a matching ``shape``) goes through
     the pattern parser.
     """
+    if isinstance(c, str) and "\\" not in shape:
+        n = sql_name(c)
+        shaped = f"CASE WHEN {n} RLIKE {sql_string(shape)} THEN {n} END"
+        parsed = (f"try_to_date({shaped}, {sql_string(pattern)})" if pattern
+                  else f"try_cast({shaped} AS DATE)")
+        return F.expr(f"CASE WHEN {parsed} BETWEEN DATE'{MIN_DATE}' AND DATE'{MAX_DATE}' THEN {parsed} END")
     c = _col(c)
-    shaped = F.when(c.rlike(shape), c)
-    parsed = F.try_to_date(shaped, pattern) if pattern else shaped.try_cast("date")
-    return F.when(parsed.between(F.lit(MIN_DATE).cast("date"), F.lit(MAX_DATE).cast("date")), parsed)
+    shaped_col = F.when(c.rlike(shape), c)
+    parsed_col = F.try_to_date(shaped_col, pattern) if pattern else shaped_col.try_cast("date")
+    return F.when(parsed_col.between(F.lit(MIN_DATE).cast("date"), F.lit(MAX_DATE).cast("date")), parsed_col)
 
 
 def delay_days(end: Column | str, start: Column | str) -> Column:

@@ -8,29 +8,36 @@ never multiplied before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sentinela.functions.codes import code_format_class
 from sentinela.functions.dates import epi_week_of, lenient_date
-from sentinela.functions.text import clean_text, is_missing, missing_token
+from sentinela.functions.text import TOKENS, clean_text, is_missing, sql_name, sql_string
 from sentinela.schema import DATE_COLUMNS, SOURCE_COLUMNS
 from sentinela.sources.tables import with_source_columns
 from sentinela.sqlparts import TOKENS_SQL, missing
 from sentinela.sqlparts import date as sql_date
 
 
+def _unpivot(names: Sequence[str], fields: Sequence[tuple[str, str]]) -> Column:
+    """inline() of one struct per name; ``fields`` maps output field to a SQL template over {c}."""
+    structs = ", ".join(
+        "named_struct(" + ", ".join(f"{sql_string(f)}, {t.format(c=c, n=sql_name(c))}" for f, t in fields) + ")"
+        for c in names)
+    return F.expr(f"inline(array({structs}))")
+
+
 def null_token_census(notifications: DataFrame) -> DataFrame:
     """Per file and source column: how often each missing token (or a real null) occurs."""
     df = with_source_columns(notifications)
-    tokens = df.select(
-        "source_file",
-        F.inline(F.filter(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), missing_token(c).alias("token"))
-                      for c in SOURCE_COLUMNS]),
-            lambda x: x["token"].isNotNull(),
-        )),
-    )
+    structs = ", ".join(
+        f"named_struct('column_name', {sql_string(c)}, 'token', "
+        f"CASE WHEN {sql_name(c)} IS NULL THEN '<null>' WHEN {sql_name(c)} IN {TOKENS} THEN {sql_name(c)} END)"
+        for c in SOURCE_COLUMNS)
+    tokens = df.select("source_file", F.expr(f"inline(filter(array({structs}), x -> x.token IS NOT NULL))"))
     return tokens.groupBy("source_file", "column_name", "token").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -44,11 +51,8 @@ def date_quality_report(notifications: DataFrame) -> DataFrame:
         aggs += [F.count_if(gone).alias(f"{c}__m"), F.count_if(~gone & ~valid).alias(f"{c}__i"),
                  F.count_if(valid).alias(f"{c}__v")]
     wide = df.groupBy("source_file").agg(*aggs)
-    return wide.select("source_file", F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__m").alias("n_missing"),
-                 F.col(f"{c}__i").alias("n_invalid"), F.col(f"{c}__v").alias("n_valid"))
-        for c in DATE_COLUMNS
-    ])))
+    return wide.select("source_file", _unpivot(DATE_COLUMNS, [
+        ("column_name", "'{c}'"), ("n_missing", "`{c}__m`"), ("n_invalid", "`{c}__i`"), ("n_valid", "`{c}__v`")]))
 
 
 def column_completeness(notifications: DataFrame) -> DataFrame:
@@ -56,13 +60,12 @@ def column_completeness(notifications: DataFrame) -> DataFrame:
     df = with_source_columns(notifications)
     wide = df.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        *[F.count_if(~is_missing(c)).alias(f"{c}__p") for c in SOURCE_COLUMNS],
+        *[F.expr(f"count_if(NOT ({sql_name(c)} IS NULL OR {sql_name(c)} IN {TOKENS}))").alias(f"{c}__p")
+          for c in SOURCE_COLUMNS],
     )
-    return wide.select("source_file", F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col("n_rows"), F.col(f"{c}__p").alias("n_present"),
-                 (F.col(f"{c}__p") / F.col("n_rows")).alias("share"))
-        for c in SOURCE_COLUMNS
-    ])))
+    return wide.select("source_file", _unpivot(SOURCE_COLUMNS, [
+        ("column_name", "'{c}'"), ("n_rows", "n_rows"), ("n_present", "`{c}__p`"),
+        ("share", "`{c}__p` / n_rows")]))
 
 
 def duplicate_rows_report(notifications: DataFrame) -> DataFrame:

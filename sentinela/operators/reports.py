@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sentinela.functions.dates import lenient_date
+from sentinela.functions.text import sql_name, sql_string
 from sentinela.operators.delay import curve_cells, curve_from_cells, snapshot_of
 from sentinela.operators.region import region_from_members, slice_rows
 from sentinela.schema import COMORBIDITY_COLUMNS, LAB_COLUMNS, MATURITY_DAYS, MAX_DELAY, SYMPTOM_COLUMNS
@@ -157,13 +158,14 @@ def epi_year_reassignment(notifications: DataFrame, members: DataFrame) -> DataF
 def _prevalence(sliced: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
     aggs = []
     for c in columns:
-        aggs.append(F.count_if(F.col(c) == "1").alias(f"{c}__yes"))
-        aggs.append(F.count_if(F.col(c).isin("1", "2")).alias(f"{c}__answered"))
+        n = sql_name(c)
+        aggs.append(F.expr(f"count_if({n} = '1')").alias(f"{c}__yes"))
+        aggs.append(F.expr(f"count_if({n} IN ('1', '2'))").alias(f"{c}__answered"))
     per_year = sliced.where(F.col("ANO_EPI").isNotNull()).groupBy(F.col("ANO_EPI").alias("ano_epi")).agg(*aggs)
-    long = per_year.select("ano_epi", F.inline(F.array(*[
-        F.struct(F.lit(c).alias(label), F.col(f"{c}__yes").alias("n_yes"), F.col(f"{c}__answered").alias("n_answered"))
-        for c in columns
-    ])))
+    structs = ", ".join(
+        f"named_struct({sql_string(label)}, {sql_string(c)}, 'n_yes', `{c}__yes`, 'n_answered', `{c}__answered`)"
+        for c in columns)
+    long = per_year.select("ano_epi", F.expr(f"inline(array({structs}))"))
     return long.withColumn("share", F.try_divide(F.col("n_yes"), F.col("n_answered")).cast("double"))
 
 

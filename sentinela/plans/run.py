@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sentinela.functions.dates import lenient_date
-from sentinela.functions.text import clean_text
+from sentinela.functions.text import TOKENS, clean_text, sql_name
 from sentinela.functions.weeks import epi_week, epi_year
 from sentinela.operators.delay import curve_from_cells, snapshot_of
 from sentinela.operators.region import Region, region_from_members
@@ -100,14 +100,15 @@ def stage(notifications: DataFrame, region: Region, max_delay: int = MAX_DELAY)
     complete = F.col("_onset").isNotNull() & F.col("_entry").isNotNull()
     bounded = complete & delay.between(0, max_delay)
 
+    member = "(notifier_cod6 IS NOT NULL OR residence_cod6 IS NOT NULL)"
+
     def kept(c: str) -> Column:
         if c in derived:
-            value = derived[c]
-        elif c in SOURCE_COLUMNS and c not in _CODES:
-            value = clean_text(c)
-        else:
-            value = F.col(c)
-        return F.when(in_slice, value).alias(c)
+            return F.when(in_slice, derived[c]).alias(c)
+        n = sql_name(c)
+        value = (f"CASE WHEN {n} IN {TOKENS} THEN NULL ELSE {n} END"
+                 if c in SOURCE_COLUMNS and c not in _CODES else n)
+        return F.expr(f"CASE WHEN {member} THEN {value} END").alias(c)
 
     keyed = looked.select(
         "source_file",

@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sentinela.functions.text import clean_text
+from sentinela.functions.text import TOKENS, sql_name, sql_string
 from sentinela.schema import EXPECTED_YEARS, FILE_PREFIX, REQUIRED_COLUMNS, SOURCE_COLUMNS
 
 # One CSV field after a separating comma: a quoted field (doubled quotes
@@ -93,7 +93,8 @@ def headers(lines: DataFrame, file_col: str = "file_name",
         file_col, "header",
         F.size("header").alias("n_header"),
         F.forall(F.array(*[F.lit(c) for c in required]), lambda r: F.array_contains(F.col("header"), r)).alias("ok"),
-        *[F.array_position("header", c).cast("int").alias(f"pos__{c}") for c in SOURCE_COLUMNS],
+        *[F.expr(f"CAST(array_position(header, {sql_string(c)}) AS INT)").alias(f"pos__{c}")
+          for c in SOURCE_COLUMNS],
     )
 
 
@@ -127,8 +128,9 @@ def land_lines(lines: DataFrame, file_col: str = "file_name",
     joined = data.join(head, file_col).withColumn("n_fields", F.size("fields"))
 
     def value(c: str) -> Column:
-        pos = F.col(f"pos__{c}")
-        return clean_text(F.when(pos > 0, F.get(F.col("fields"), pos - 1))).alias(c)
+        # get() is null for an index outside the fields, so an absent column (position 0) is null.
+        field = f"get(fields, {sql_name('pos__' + c)} - 1)"
+        return F.expr(f"CASE WHEN {field} IN {TOKENS} THEN NULL ELSE {field} END").alias(c)
 
     rows = (
         joined.where(F.col("ok") & (F.col("n_fields") <= F.col("n_header")))
