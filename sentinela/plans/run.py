@@ -129,14 +129,10 @@ class Run:
 
     staged: DataFrame
     region: Region
+    cells: DataFrame
     maturity: int = MATURITY_DAYS
     max_delay: int = MAX_DELAY
 
-    @property
-    def cells(self) -> DataFrame:
-        return self.staged.groupBy("complete", "onset", "delay").agg(
-            F.sum("n").alias("n"), F.max("max_entry").alias("max_entry"))
-
     @property
     def snapshot(self) -> Column:
         return snapshot_of(self.cells)
@@ -216,7 +212,12 @@ def prepare_run(notifications: DataFrame, members: DataFrame, maturity: int = MA
     spark = staged.sparkSession
     path = f"{work_dir or run_dir(spark, 'surveillance_run')}/staged"
     staged.write.mode("errorifexists").parquet(path)
-    return Run(spark.read.parquet(path), region, maturity, max_delay)
+    landed = spark.read.parquet(path)
+    # The histogram cells are bounded by calendar days x delays, so they are kept in memory
+    # for the guards, the curve and the summary; a lost block is recomputed from the staged table.
+    cells = landed.groupBy("complete", "onset", "delay").agg(
+        F.sum("n").alias("n"), F.max("max_entry").alias("max_entry")).persist()
+    return Run(landed, region, cells, maturity, max_delay)
 
 
 SUMMARY_SCHEMA = "national_rows bigint, slice_rows bigint, snapshot string, n_base bigint, silent_members bigint"
@@ -259,4 +260,5 @@ def surveillance_run(notifications: DataFrame, members: DataFrame, out_dir: str
     silent = sorted(r["nome"] for r in run.silent_members.collect())
     log.info("members without any notification: %d %s", len(silent), ", ".join(silent))
     spark = run.staged.sparkSession
+    run.cells.unpersist()
     return spark.createDataFrame([tuple(figures)], SUMMARY_SCHEMA)
