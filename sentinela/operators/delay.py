@@ -61,17 +61,40 @@ def snapshot_of(cells: DataFrame) -> Column:
     return cells.agg(F.max("max_entry")).scalar()
 
 
-def delay_histogram_of(cells: DataFrame, snapshot: Column, group_cols: Sequence[str] = (),
-                       maturity: int = MATURITY_DAYS) -> DataFrame:
-    """Mature rows per (groups, delay); non-mature cells count zero.
+def with_snapshot(cells: DataFrame) -> DataFrame:
+    """The cells plus ``_snapshot``, the latest entry date over all of them.
 
-    Maturity is applied inside the sum rather than as a filter, so the
-    optimizer cannot push the test (and the snapshot subquery) below the
-    cell aggregation, where it would run once per input row.
+    The snapshot is the one-row global aggregate of the same cells, joined
+    back by broadcast: both sides share the cells' exchange, so the input is
+    scanned once, and the broadcast side is a single row by construction.
     """
-    mature = F.col("delay").isNotNull() & (F.datediff(snapshot, F.col("onset")) >= maturity)
+    # Both sides read n and max_entry (a row count is never negative), so column
+    # pruning leaves the two cell aggregations identical and their exchange is reused.
+    snap = cells.agg(F.when(F.sum("n") >= 0, F.max("max_entry")).alias("_snapshot"))
+    return cells.withColumn("_key", F.lit(0)).join(
+        F.broadcast(snap.withColumn("_key", F.lit(0))), "_key").drop("_key")
+
+
+def delay_histogram_of(cells: DataFrame, snapshot: Column | None = None, group_cols: Sequence[str] = (),
+                       maturity: int = MATURITY_DAYS, keep: Column | None = None) -> DataFrame:
+    """Mature rows per (groups, delay), with the snapshot as ``_snapshot``; non-mature cells count zero.
+
+    ``snapshot`` defaults to the latest entry date over all cells; ``keep``
+    restricts which cells count.  Both are applied inside the sum rather than
+    as filters, so the optimizer cannot push them below the cell aggregation,
+    where they would run once per input row and stop the snapshot branch from
+    sharing that aggregation.
+    """
+    cells = with_snapshot(cells) if snapshot is None else cells.withColumn("_snapshot", snapshot)
+    # A cell inside the delay bounds always has an entry date; testing it keeps
+    # max_entry in this branch's cell aggregation (see with_snapshot).
+    mature = (F.col("delay").isNotNull() & F.col("max_entry").isNotNull()
+              & (F.datediff(F.col("_snapshot"), F.col("onset")) >= maturity))
+    if keep is not None:
+        mature = mature & keep
     return cells.groupBy(*group_cols, "delay").agg(
-        F.sum(F.when(mature, F.col("n")).otherwise(F.lit(0))).cast("bigint").alias("n"))
+        F.sum(F.when(mature, F.col("n")).otherwise(F.lit(0))).cast("bigint").alias("n"),
+        F.max("_snapshot").alias("_snapshot"))
 
 
 def dense_curve(hist: DataFrame, group_cols: Sequence[str] = (), max_delay: int = MAX_DELAY) -> DataFrame:
@@ -83,16 +106,18 @@ def dense_curve(hist: DataFrame, group_cols: Sequence[str] = (), max_delay: int
     Without groups there is always one group, so an empty cohort yields 201
     rows with n_base 0 and a null f.
     """
-    packed = hist.groupBy(*group_cols).agg(F.collect_list(F.struct("delay", "n")).alias("_h"))
+    carried = [F.max("_snapshot").alias("_snapshot")] if "_snapshot" in hist.columns else []
+    packed = hist.groupBy(*group_cols).agg(F.collect_list(F.struct("delay", "n")).alias("_h"), *carried)
     zero = F.lit(0).cast("bigint")
 
     def total(keep) -> Column:
         return F.aggregate(F.filter("_h", keep), zero, lambda acc, x: acc + x["n"])
 
-    grid = packed.select(*group_cols, "_h", F.explode(F.sequence(F.lit(0), F.lit(max_delay))).alias("dias"))
+    extra = ["_snapshot"] if carried else []
+    grid = packed.select(*group_cols, "_h", *extra, F.explode(F.sequence(F.lit(0), F.lit(max_delay))).alias("dias"))
     dias = F.col("dias")
     return grid.select(
-        *group_cols,
+        *group_cols, *extra,
         dias.cast("int").alias("dias"),
         total(lambda x: x["delay"] == dias).alias("n"),
         total(lambda x: x["delay"] <= dias).alias("cum"),
@@ -110,19 +135,20 @@ def curve_cells(notifications: DataFrame, max_delay: int = MAX_DELAY) -> DataFra
     return delay_cells(delay_pairs(notifications), max_delay=max_delay)
 
 
-def curve_from_cells(cells: DataFrame, snapshot: Column, maturity: int = MATURITY_DAYS,
+def curve_from_cells(cells: DataFrame, snapshot: Column | None = None, maturity: int = MATURITY_DAYS,
                      max_delay: int = MAX_DELAY, require: bool = True) -> DataFrame:
     """The national curve (dias, f, n_base, snapshot) from cells.
 
-    With ``require`` an empty cohort fails the query; without it the curve
-    has n_base 0 and null shares.
+    ``snapshot`` defaults to the latest entry date over all cells.  With
+    ``require`` an empty cohort fails the query; without it the curve has
+    n_base 0 and null shares.
     """
     hist = delay_histogram_of(cells, snapshot, maturity=maturity)
     curve = dense_curve(hist, max_delay=max_delay)
     if require:
         curve = require_cohort(curve)
     return curve.select(
-        "dias", "f", "n_base", F.date_format(snapshot, "yyyy-MM-dd").alias("snapshot"))
+        "dias", "f", "n_base", F.date_format("_snapshot", "yyyy-MM-dd").alias("snapshot"))
 
 
 def national_delay_curve(notifications: DataFrame, maturity: int = MATURITY_DAYS,
@@ -134,7 +160,7 @@ def national_delay_curve(notifications: DataFrame, maturity: int = MATURITY_DAYS
     mature.
     """
     cells = curve_cells(notifications, max_delay)
-    snap = F.lit(snapshot).cast("date") if snapshot else snapshot_of(cells)
+    snap = F.lit(snapshot).cast("date") if snapshot else None
     return curve_from_cells(cells, snap, maturity, max_delay)
 
 
@@ -155,20 +181,24 @@ def delay_histogram(notifications: DataFrame, maturity: int = MATURITY_DAYS,
                     max_delay: int = MAX_DELAY) -> DataFrame:
     """Mature national cases per exact delay, 201 rows, zeros included."""
     cells = curve_cells(notifications, max_delay)
-    hist = delay_histogram_of(cells, snapshot_of(cells), maturity=maturity)
+    hist = delay_histogram_of(cells, maturity=maturity)
     return dense_curve(hist, max_delay=max_delay).select("dias", "n")
 
 
 def cohort_size(notifications: DataFrame, maturity: int = MATURITY_DAYS, max_delay: int = MAX_DELAY,
                 small: int = 1000) -> DataFrame:
     """Rows surviving each cohort filter, and whether the cohort is usable."""
-    cells = curve_cells(notifications, max_delay)
-    snap = snapshot_of(cells)
-    mature = F.col("delay").isNotNull() & (F.datediff(snap, F.col("onset")) >= maturity)
+    cells = with_snapshot(curve_cells(notifications, max_delay))
+    mature = (F.col("delay").isNotNull() & F.col("max_entry").isNotNull()
+              & (F.datediff(F.col("_snapshot"), F.col("onset")) >= maturity))
+
+    def total(cond: Column) -> Column:
+        return F.coalesce(F.sum(F.when(cond, F.col("n")).otherwise(0)), F.lit(0)).cast("bigint")
+
     sizes = cells.agg(
-        F.sum(F.when(F.col("complete"), F.col("n")).otherwise(0)).cast("bigint").alias("n_complete"),
-        F.sum(F.when(F.col("delay").isNotNull(), F.col("n")).otherwise(0)).cast("bigint").alias("n_in_bounds"),
-        F.sum(F.when(mature, F.col("n")).otherwise(0)).cast("bigint").alias("n_mature"),
+        total(F.col("complete")).alias("n_complete"),
+        total(F.col("delay").isNotNull()).alias("n_in_bounds"),
+        total(mature).alias("n_mature"),
     )
     return sizes.withColumn(
         "status",
@@ -193,7 +223,7 @@ def delay_quantiles(notifications: DataFrame, maturity: int = MATURITY_DAYS,
                     max_delay: int = MAX_DELAY) -> DataFrame:
     """Median, 90th and 95th percentile delays (smallest d with F(d) >= q) and the mean."""
     cells = curve_cells(notifications, max_delay)
-    hist = delay_histogram_of(cells, snapshot_of(cells), maturity=maturity)
+    hist = delay_histogram_of(cells, maturity=maturity)
     curve = require_cohort(dense_curve(hist, max_delay=max_delay))
 
     def first_day(q: float) -> Column:
@@ -217,9 +247,9 @@ def grouped_delay_curve(notifications: DataFrame, group: Column, name: str,
     """
     pairs = delay_pairs(notifications, keep=[group.alias(name)])
     cells = delay_cells(pairs, group_cols=[name], max_delay=max_delay)
-    hist = delay_histogram_of(cells, snapshot_of(cells), [name], maturity)
+    hist = delay_histogram_of(cells, None, [name], maturity, keep=F.col(name).isNotNull())
     curve = dense_curve(hist, [name], max_delay)
-    return curve.where(F.col(name).isNotNull() & (F.col("n_base") > 0)).select(name, "dias", "f", "n_base")
+    return curve.where(F.col("n_base") > 0).select(name, "dias", "f", "n_base")
 
 
 def delay_outliers_report(notifications: DataFrame, max_delay: int = MAX_DELAY) -> DataFrame:

@@ -76,3 +76,11 @@ def test_plans_broadcast_the_region_and_stay_on_the_jvm(spark):
         assert "Python" not in plan and "ArrowEval" not in plan and "CartesianProduct" not in plan
     plan = jobs.regional_slice(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_curve_reads_the_national_table_once(spark):
+    for name in ("national_delay_curve", "delay_curve_by_state", "cohort_size"):
+        df = getattr(jobs, name)(spark, data_dir("sf0.001"))
+        df.collect()
+        final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        assert final.count("FileScan parquet") == 1, name
