@@ -39,6 +39,7 @@ from sentinela.schema import MATURITY_DAYS, MAX_DELAY, SLICE_COLUMNS, SMALL_COHO
 from sentinela.session import run_dir
 from sentinela.sources.sinks import write_curve, write_slice
 from sentinela.sources.tables import with_source_columns
+from sentinela.sqlparts import SLICE_CTE_SQL, cohort_ctes
 
 log = logging.getLogger("sentinela.run")
 
@@ -262,3 +263,16 @@ def surveillance_run(notifications: DataFrame, members: DataFrame, out_dir: str
     spark = run.staged.sparkSession
     run.cells.unpersist()
     return spark.createDataFrame([tuple(figures)], SUMMARY_SCHEMA)
+
+
+# Expected-result SQL: the run's summary row.
+SURVEILLANCE_RUN_SQL = f"""
+WITH {SLICE_CTE_SQL}, {cohort_ctes()}
+SELECT CAST((SELECT count(*) FROM notifications) AS BIGINT) AS national_rows,
+       CAST((SELECT count(*) FROM s) AS BIGINT) AS slice_rows,
+       strftime((SELECT snap_day FROM snap), '%Y-%m-%d') AS snapshot,
+       CAST((SELECT count(*) FROM cohort) AS BIGINT) AS n_base,
+       CAST((SELECT count(*) FROM region_members m WHERE NOT EXISTS (
+         SELECT 1 FROM notifications n WHERE n.ID_MUNICIP = m.cod6 OR n.ID_MN_RESI = m.cod6)) AS BIGINT)
+         AS silent_members
+"""

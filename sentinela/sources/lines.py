@@ -247,3 +247,28 @@ def write_landed(landed: DataFrame, path: str, file_col: str = "file_name") -> N
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(file_col)
      .parquet(path))
+
+
+_FOLDER_SQL = "CASE WHEN strpos(file_name, '/') > 0 THEN regexp_extract(file_name, '^(.*)/[^/]*$', 1) ELSE '' END"
+_NAME_SQL = "regexp_extract(file_name, '([^/]*)$', 1)"
+
+# Expected-result SQL: matching files per folder, and folders without any.
+FILE_DISCOVERY_SQL = f"""
+WITH f AS (SELECT file_name, count(*) AS n_lines FROM extract_lines GROUP BY 1),
+m AS (SELECT {_FOLDER_SQL} AS folder, {_NAME_SQL} AS name, n_lines,
+             regexp_full_match({_NAME_SQL}, '(?s)CHIKBR.*\\.csv') AS matches FROM f)
+SELECT folder, name, CAST(n_lines AS BIGINT) AS n_lines FROM m WHERE matches
+UNION ALL
+SELECT folder, NULL, CAST(0 AS BIGINT) FROM m GROUP BY folder HAVING NOT bool_or(matches)
+"""
+
+# Expected-result SQL: expected years 2021-2026 without their yearly file, per folder.
+MISSING_YEARS_SQL = f"""
+WITH names AS (SELECT DISTINCT {_FOLDER_SQL} AS folder, {_NAME_SQL} AS name FROM extract_lines),
+expected AS (
+  SELECT folder, y AS year, printf('CHIKBR%02d.csv', y % 100) AS expected_name
+  FROM (SELECT DISTINCT folder FROM names), range(2021, 2027) t(y)
+)
+SELECT folder, CAST(year AS INTEGER) AS year, expected_name FROM expected e
+WHERE NOT EXISTS (SELECT 1 FROM names n WHERE n.folder = e.folder AND n.name = e.expected_name)
+"""
