@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sentinela.functions.dates import lenient_date
 from sentinela.functions.text import sql_name, sql_string
-from sentinela.operators.delay import curve_cells, curve_from_cells, snapshot_of
+from sentinela.operators.delay import curve_cells, curve_from_cells
 from sentinela.operators.region import region_from_members, slice_rows
 from sentinela.schema import COMORBIDITY_COLUMNS, LAB_COLUMNS, MATURITY_DAYS, MAX_DELAY, SYMPTOM_COLUMNS
 from sentinela.sqlparts import SLICE_CTE_SQL, cohort_ctes
@@ -66,44 +66,54 @@ def incidence_per_100k(notifications: DataFrame, members: DataFrame) -> DataFram
     )
 
 
-def _curve_and_snapshot(notifications: DataFrame, maturity: int, max_delay: int) -> tuple[DataFrame, Column]:
-    cells = curve_cells(notifications, max_delay)
-    snap = snapshot_of(cells)
-    return curve_from_cells(cells, snap, maturity, max_delay), snap
+def _national_curve(notifications: DataFrame, maturity: int, max_delay: int) -> DataFrame:
+    """The 201-row national curve with its snapshot as a date column ``snap``.
+
+    Its rows carry the snapshot, so joining regional counts to them needs no
+    separate snapshot query over the national table.
+    """
+    curve = curve_from_cells(curve_cells(notifications, max_delay), None, maturity, max_delay)
+    return F.broadcast(curve.select("dias", "f", F.col("snapshot").cast("date").alias("snap")))
 
 
 def nowcast_daily_onsets(notifications: DataFrame, members: DataFrame, maturity: int = MATURITY_DAYS,
                          max_delay: int = MAX_DELAY) -> DataFrame:
-    """Regional cases per recent onset day, scaled up by the share not yet entered."""
-    curve, snap = _curve_and_snapshot(notifications, maturity, max_delay)
-    onset = lenient_date("DT_SIN_PRI")
+    """Regional cases per recent onset day, scaled up by the share not yet entered.
+
+    Onset-day counts (at most one row per calendar day) meet the 201 broadcast
+    curve rows where the onset's age equals ``dias``, which keeps exactly the
+    onsets within the delay cap of the snapshot.
+    """
+    curve = _national_curve(notifications, maturity, max_delay)
     daily = (
         _slice(notifications, members)
-        .select(onset.alias("onset"))
-        .where(F.col("onset").between(F.date_sub(snap, max_delay), snap))
+        .select(lenient_date("DT_SIN_PRI").alias("onset"))
+        .where(F.col("onset").isNotNull())
         .groupBy("onset").agg(F.count(F.lit(1)).alias("observed"))
-        .withColumn("age", F.datediff(snap, F.col("onset")))
-    )
-    return (
-        daily.join(F.broadcast(curve.select(F.col("dias").alias("age"), "f")), "age", "left")
-        .select("onset", "observed", F.col("age").cast("int").alias("age"), "f",
-                F.when(F.col("f") != 0, F.col("observed") / F.col("f")).alias("nowcast"))
     )
+    joined = daily.join(curve, F.datediff(curve["snap"], daily["onset"]) == curve["dias"])
+    return joined.select(
+        "onset", "observed", F.col("dias").cast("int").alias("age"), "f",
+        F.when(F.col("f") != 0, F.col("observed") / F.col("f")).alias("nowcast"))
 
 
 def nowcast_weekly_region(notifications: DataFrame, members: DataFrame, maturity: int = MATURITY_DAYS,
                           max_delay: int = MAX_DELAY) -> DataFrame:
-    """Regional cases per onset week, each weighted by 1 / F(age), age capped at the delay cap."""
-    curve, snap = _curve_and_snapshot(notifications, maturity, max_delay)
-    onset = lenient_date("DT_SIN_PRI")
-    cells = (
+    """Regional cases per onset week, each weighted by 1 / F(age), age capped at the delay cap.
+
+    Counts per (week, onset day) meet the broadcast curve row of their capped
+    age; onsets after the snapshot have a negative age and meet none.
+    """
+    curve = _national_curve(notifications, maturity, max_delay)
+    per_day = (
         _slice(notifications, members)
-        .select(F.col("ANO_EPI").alias("ano_epi"), F.col("SE").alias("se"), onset.alias("onset"))
-        .where(F.col("ano_epi").isNotNull() & (F.col("onset") <= snap))
-        .withColumn("age", F.least(F.datediff(snap, F.col("onset")), F.lit(max_delay)))
-        .groupBy("ano_epi", "se", "age").agg(F.count(F.lit(1)).alias("observed"))
+        .select(F.col("ANO_EPI").alias("ano_epi"), F.col("SE").alias("se"),
+                lenient_date("DT_SIN_PRI").alias("onset"))
+        .where(F.col("ano_epi").isNotNull() & F.col("onset").isNotNull())
+        .groupBy("ano_epi", "se", "onset").agg(F.count(F.lit(1)).alias("observed"))
     )
-    weighted = cells.join(F.broadcast(curve.select(F.col("dias").alias("age"), "f")), "age", "left")
+    age = F.least(F.datediff(curve["snap"], per_day["onset"]), F.lit(max_delay))
+    weighted = per_day.join(curve, age == curve["dias"])
     weight = F.when(F.col("f") != 0, F.col("observed") / F.col("f"))
     return weighted.groupBy("ano_epi", "se").agg(
         F.sum("observed").cast("bigint").alias("observed"),
