@@ -106,3 +106,15 @@ def test_split_csv_line_edge_cases(spark):
     # An unterminated quote is kept as written rather than swallowing the rest of the line.
     odd = spark.createDataFrame([('a,"b,c',)], "line string").select(L.split_csv_line("line")).first()[0]
     assert odd == ["a", '"b', "c"]
+
+
+def test_rerun_lands_each_file_once(spark, scratch):
+    el = read_extract_lines(spark, data_dir("sf0.001"))
+    landed = L.extract_landing(el)
+    target = f"{scratch}/landed"
+    L.write_landed(landed, target)
+    first = spark.read.parquet(target).count()
+    # A rerun after a stop rewrites the same files' partitions instead of adding to them.
+    L.write_landed(landed.where(landed.file_name.endswith("CHIKBR22.csv")), target)
+    L.write_landed(landed, target)
+    assert spark.read.parquet(target).count() == first == landed.count()
