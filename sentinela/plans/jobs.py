@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sentinela.operators import approx, audit, delay, quality, region, reports
 from sentinela.plans import endtoend, run
 from sentinela.session import run_dir
-from sentinela.sources import archives, lines
+from sentinela.sources import archives, lines, versions
 from sentinela.sources.tables import (
     read_archives,
     read_extract_lines,
@@ -346,7 +346,7 @@ def streaming_weekly_counts(spark: SparkSession, folder: str) -> DataFrame:
         _stream_of(spark, folder, "notifications"), read_region_members(spark, folder),
         f"{base}/table", f"{base}/checkpoint")
     query.awaitTermination()
-    return spark.read.parquet(f"{base}/table")
+    return versions.read_latest(spark, f"{base}/table")
 
 
 def incremental_delay_curve(spark: SparkSession, folder: str) -> DataFrame:
@@ -354,7 +354,7 @@ def incremental_delay_curve(spark: SparkSession, folder: str) -> DataFrame:
     query = streams.stream_delay_curve(
         _stream_of(spark, folder, "notifications"), f"{base}/table", f"{base}/checkpoint")
     query.awaitTermination()
-    return spark.read.parquet(f"{base}/table")
+    return versions.read_latest(spark, f"{base}/table")
 
 
 def archive_stream_landing(spark: SparkSession, folder: str) -> DataFrame:

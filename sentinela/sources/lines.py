@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from sentinela.functions.text import TOKENS, sql_name, sql_string
 from sentinela.schema import EXPECTED_YEARS, FILE_PREFIX, REQUIRED_COLUMNS, SOURCE_COLUMNS
+from sentinela.sources.versions import new_version
 
 # One CSV field after a separating comma: a quoted field (doubled quotes
 # inside) that ends the line or is followed by a comma, else any run of
@@ -237,16 +238,16 @@ def extract_quarantine(lines: DataFrame) -> DataFrame:
     return land_lines(yearly_files(lines)).quarantine
 
 
-def write_landed(landed: DataFrame, path: str, file_col: str = "file_name") -> None:
-    """Write landed rows partitioned by file.
+def write_landed(landed: DataFrame, path: str, file_col: str = "file_name") -> str:
+    """Write landed rows, partitioned by file, into a new version folder under ``path``; return it.
 
-    With dynamic partition overwrite, rerunning after a stop replaces each
-    file's partition, so every file is landed exactly once.
+    Readers take the latest complete version (``versions.read_latest``), so a
+    rerun after a stop yields a table in which every file is landed exactly
+    once, and no earlier output is deleted.
     """
-    (landed.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(file_col)
-     .parquet(path))
+    target = new_version(path)
+    landed.write.mode("errorifexists").partitionBy(file_col).parquet(target)
+    return target
 
 
 _FOLDER_SQL = "CASE WHEN strpos(file_name, '/') > 0 THEN regexp_extract(file_name, '^(.*)/[^/]*$', 1) ELSE '' END"

@@ -1,9 +1,10 @@
 """CSV outputs: the ordered regional slice and the delay curve.
 
 Values are written as they are: no trimming, quotes escaped by doubling,
-empty text written as an empty field.  ``mode("overwrite")`` replaces the
-previous output only when the write job runs, and jobs call these writers
-only after every guard has passed.
+empty text written as an empty field.  Each write lands in a fresh version
+folder (see :mod:`sentinela.sources.versions`), so an earlier output is
+replaced for readers only once the new one is complete, and nothing is
+deleted; jobs call these writers only after every guard has passed.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sentinela.sources.versions import new_version
+
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -24,8 +27,8 @@ CSV_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, order: Sequence[Column | str] = (), single_file: bool = True) -> None:
-    """Write ``df`` as CSV ordered by ``order``.
+def write_csv(df: DataFrame, path: str, order: Sequence[Column | str] = (), single_file: bool = True) -> str:
+    """Write ``df`` as CSV ordered by ``order`` into a new version folder under ``path``; return it.
 
     ``single_file`` produces one file, as downstream consumers expect; the
     final merge of sorted ranges then runs in one task.  Without it the
@@ -37,14 +40,16 @@ def write_csv(df: DataFrame, path: str, order: Sequence[Column | str] = (), sing
         out = out.orderBy(*order)
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    target = new_version(path)
+    out.write.mode("errorifexists").options(**CSV_OPTIONS).csv(target)
+    return target
 
 
-def write_slice(sliced: DataFrame, path: str, single_file: bool = True) -> None:
+def write_slice(sliced: DataFrame, path: str, single_file: bool = True) -> str:
     """The slice sorted by epidemiological year, then week, as text, nulls last."""
-    write_csv(sliced, path, [F.col("ANO_EPI").asc_nulls_last(), F.col("SE").asc_nulls_last()], single_file)
+    return write_csv(sliced, path, [F.col("ANO_EPI").asc_nulls_last(), F.col("SE").asc_nulls_last()], single_file)
 
 
-def write_curve(curve: DataFrame, path: str) -> None:
+def write_curve(curve: DataFrame, path: str) -> str:
     """The 201-row curve ordered by dias, in one file."""
-    write_csv(curve, path, ["dias"], single_file=True)
+    return write_csv(curve, path, ["dias"], single_file=True)

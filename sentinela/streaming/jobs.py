@@ -30,6 +30,7 @@ from sentinela.operators.reports import weekly_counts
 from sentinela.schema import MATURITY_DAYS, MAX_DELAY, SLICE_COLUMNS, SOURCE_COLUMNS
 from sentinela.sources.archives import archive_audit, archive_lines, source_file_of
 from sentinela.sources.lines import land_lines
+from sentinela.sources.versions import new_version
 
 
 def _trigger(writer, available_now: bool, interval: str | None):
@@ -53,7 +54,7 @@ def stream_weekly_counts(stream: DataFrame, members: DataFrame, sink: str, check
     counts = weekly_counts(slice_rows(stream, region_from_members(members)), "residence")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink)
+        batch.write.mode("errorifexists").parquet(new_version(sink, batch_id))
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
@@ -75,7 +76,7 @@ def stream_delay_curve(stream: DataFrame, sink: str, checkpoint: str, maturity:
         try:
             curve = curve_from_cells(kept, snapshot_of(kept), maturity, max_delay, require=False)
             if (curve.agg(F.max("n_base")).first()[0] or 0) > 0:
-                curve.coalesce(1).write.mode("overwrite").parquet(sink)
+                curve.coalesce(1).write.mode("errorifexists").parquet(new_version(sink, batch_id))
         finally:
             kept.unpersist()
 
@@ -103,29 +104,34 @@ def stream_archive_landing(stream: DataFrame, table: str, log_path: str, checkpo
                            available_now: bool = True, interval: str | None = None) -> StreamingQuery:
     """Land arriving deliveries so each year holds its latest valid delivery.
 
-    Per micro-batch: audit the arrived archives; find years whose latest
-    valid delivery (modified, then path) is now one of them; unpack only
-    those archives into ``table`` under their own partition (rewritten
-    whole on a retried batch); then append the audits to ``log_path``.
-    Readers take the current table from :func:`current_landed`.
+    Per micro-batch attempt: audit the arrived archives; find years whose
+    latest valid delivery (modified, then path) is now one of them; unpack
+    only those archives into a fresh ``attempt=`` folder of ``table``; then
+    append the audits to ``log_path``, naming the attempt that holds each
+    freshly landed delivery.  Rows of an attempt that never reached the log
+    are ignored by :func:`current_landed`, so a retried batch neither loses
+    nor doubles lines, and nothing is ever deleted.
     """
 
     def land(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        attempt = new_version("", batch_id).rsplit("=", 1)[1]
         arrived = batch.persist()
         try:
             audits = archive_audit(arrived).persist()
             previous = _read_log(spark, log_path)
-            known = audits if previous is None else previous.select(*audits.columns).unionByName(audits)
-            winners = _current(known)
-            fresh = winners.join(audits.select("path"), "path", "left_semi").select("path")
+            columns = audits.columns
+            known = audits if previous is None else previous.select(*columns).unionByName(audits)
+            fresh = _current(known).join(audits.select("path"), "path", "left_semi").select("path")
             chosen = arrived.join(F.broadcast(fresh), "path", "left_semi")
             rows = land_lines(archive_lines(chosen), file_col="path").rows
             (rows.withColumn("source_file", source_file_of("path"))
-             .withColumn("delivery", F.sha2(F.col("path"), 256))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("delivery").parquet(table))
-            audits.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(log_path)
+             .write.mode("errorifexists").parquet(f"{table.rstrip('/')}/attempt={attempt}"))
+            fresh_paths = fresh.withColumn("_fresh", F.lit(True))
+            (audits.join(F.broadcast(fresh_paths), "path", "left")
+             .withColumn("attempt", F.when(F.col("_fresh"), F.lit(attempt)))
+             .drop("_fresh").withColumn("batch_id", F.lit(batch_id))
+             .write.mode("append").parquet(log_path))
             audits.unpersist()
         finally:
             arrived.unpersist()
@@ -135,15 +141,20 @@ def stream_archive_landing(stream: DataFrame, table: str, log_path: str, checkpo
 
 
 def current_landed(spark: SparkSession, table: str, log_path: str) -> DataFrame:
-    """Rows of each year's latest valid delivery, as recorded in the delivery log."""
+    """Rows of each year's latest valid delivery, from the attempt the delivery log names."""
     columns = ["path", "source_file", "line_no", *SOURCE_COLUMNS]
+    empty = spark.createDataFrame([], ", ".join(f"{c} {'bigint' if c == 'line_no' else 'string'}"
+                                                for c in columns))
     audits = _read_log(spark, log_path)
     if audits is None:
-        return spark.createDataFrame([], ", ".join(f"{c} {'bigint' if c == 'line_no' else 'string'}"
-                                                   for c in columns))
+        return empty
+    schema = ", ".join(f"`{c}` {'bigint' if c == 'line_no' else 'string'}"
+                       for c in ["path", "line_no", *SOURCE_COLUMNS, "source_file", "attempt"])
+    try:
+        rows = spark.read.schema(schema).parquet(table)
+    except AnalysisException:
+        return empty
     current = _current(audits.dropDuplicates(["path"])).select("path")
-    rows = _read_log(spark, table)
-    if rows is None:
-        return spark.createDataFrame([], ", ".join(f"{c} {'bigint' if c == 'line_no' else 'string'}"
-                                                   for c in columns))
-    return rows.join(F.broadcast(current), "path", "left_semi").select(*columns)
+    landed_by = audits.where(F.col("attempt").isNotNull()).groupBy("path").agg(F.max("attempt").alias("attempt"))
+    chosen = landed_by.join(current, "path", "left_semi")
+    return rows.join(F.broadcast(chosen), ["path", "attempt"], "left_semi").select(*columns)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import os
 import re
 from collections import defaultdict
 
@@ -12,6 +13,7 @@ import pytest
 from sentinela.schema import REQUIRED_COLUMNS, SOURCE_COLUMNS, MISSING_TOKENS
 from sentinela.sources import lines as L
 from sentinela.sources.tables import read_extract_lines
+from sentinela.sources.versions import read_latest
 from tests.conftest import data_dir
 from tests.oracle import same_rows, spark_rows
 
@@ -112,9 +114,10 @@ def test_rerun_lands_each_file_once(spark, scratch):
     el = read_extract_lines(spark, data_dir("sf0.001"))
     landed = L.extract_landing(el)
     target = f"{scratch}/landed"
-    L.write_landed(landed, target)
-    first = spark.read.parquet(target).count()
-    # A rerun after a stop rewrites the same files' partitions instead of adding to them.
+    first_version = L.write_landed(landed, target)
+    first = read_latest(spark, target).count()
+    # A rerun after a stop writes a new complete version; readers see each file once.
     L.write_landed(landed.where(landed.file_name.endswith("CHIKBR22.csv")), target)
     L.write_landed(landed, target)
-    assert spark.read.parquet(target).count() == first == landed.count()
+    assert read_latest(spark, target).count() == first == landed.count()
+    assert os.path.exists(first_version)

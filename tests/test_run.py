@@ -67,8 +67,8 @@ def test_whole_run_writes_sorted_outputs(spark, scratch):
                                  work_dir=f"{scratch}/work").first()
     assert summary.asDict() == {"national_rows": 11, "slice_rows": 8, "snapshot": "2026-07-12",
                                 "n_base": 6, "silent_members": 1}
-    slice_files = glob.glob(f"{scratch}/out/regional_slice/*.csv")
-    curve_files = glob.glob(f"{scratch}/out/delay_curve/*.csv")
+    slice_files = glob.glob(f"{scratch}/out/regional_slice/version=*/*.csv")
+    curve_files = glob.glob(f"{scratch}/out/delay_curve/version=*/*.csv")
     assert len(slice_files) == 1 and len(curve_files) == 1
     back = spark.read.option("header", True).csv(slice_files[0])
     keys = [(r["ANO_EPI"], r["SE"]) for r in back.collect()]

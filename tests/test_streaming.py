@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sentinela.operators import delay, region, reports
 from sentinela.sources import archives as A
 from sentinela.sources.tables import read_archives, read_notifications, read_region_members
+from sentinela.sources.versions import read_latest
 from sentinela.streaming import jobs as S
 from tests.conftest import data_dir
 from tests.oracle import same_rows, spark_rows
@@ -55,9 +56,9 @@ def test_slice_counts_and_curve_match_batch_after_restart(spark, scratch, tables
     run_all()
     same_rows(spark_rows(spark.read.parquet(f"{scratch}/slice"))[1],
               spark_rows(region.regional_slice(notifications, members))[1])
-    same_rows(spark_rows(spark.read.parquet(f"{scratch}/weekly"))[1],
+    same_rows(spark_rows(read_latest(spark, f"{scratch}/weekly"))[1],
               spark_rows(reports.weekly_counts_by_residence(notifications, members))[1])
-    same_rows(spark_rows(spark.read.parquet(f"{scratch}/curve"))[1],
+    same_rows(spark_rows(read_latest(spark, f"{scratch}/curve"))[1],
               spark_rows(delay.national_delay_curve(notifications))[1])
 
 
