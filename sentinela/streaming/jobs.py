@@ -122,6 +122,7 @@ def stream_archive_landing(stream: DataFrame, table: str, log_path: str, checkpo
             previous = _read_log(spark, log_path)
             columns = audits.columns
             known = audits if previous is None else previous.select(*columns).unionByName(audits)
+            # At most one current delivery per two-digit year, so the broadcast sides below are bounded.
             fresh = _current(known).join(audits.select("path"), "path", "left_semi").select("path")
             chosen = arrived.join(F.broadcast(fresh), "path", "left_semi")
             rows = land_lines(archive_lines(chosen), file_col="path").rows
@@ -156,5 +157,6 @@ def current_landed(spark: SparkSession, table: str, log_path: str) -> DataFrame:
         return empty
     current = _current(audits.dropDuplicates(["path"])).select("path")
     landed_by = audits.where(F.col("attempt").isNotNull()).groupBy("path").agg(F.max("attempt").alias("attempt"))
+    # One current delivery per two-digit year: a bounded broadcast.
     chosen = landed_by.join(current, "path", "left_semi")
     return rows.join(F.broadcast(chosen), ["path", "attempt"], "left_semi").select(*columns)
