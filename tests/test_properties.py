@@ -84,3 +84,19 @@ def test_curve_reads_the_national_table_once(spark):
         df.collect()
         final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
         assert final.count("FileScan parquet") == 1, name
+
+
+def test_no_job_plans_a_cartesian_product_or_row_python(spark):
+    import inspect
+    folder = data_dir("sf0.001")
+    eager = {"surveillance_run", "streaming_regional_slice", "streaming_weekly_counts", "incremental_delay_curve",
+             "archive_stream_landing"}
+    zip_jobs = {"archive_audit", "archive_extract", "latest_delivery_merge", "delivery_status_by_year",
+                "delivery_version_diff", "delivery_regional_slice", "delivery_delay_curve"}
+    for name, job in inspect.getmembers(jobs, inspect.isfunction):
+        if name.startswith("_") or job.__module__ != jobs.__name__ or name in eager:
+            continue
+        plan = job(spark, folder)._jdf.queryExecution().executedPlan().toString()
+        assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan, name
+        if name not in zip_jobs:
+            assert "MapInPandas" not in plan and "ArrowEvalPython" not in plan, name
