@@ -6,9 +6,11 @@ catch-all cell otherwise, each with a row count and the latest entry date.
 Partial aggregation runs before the shuffle, so the shuffled data is
 bounded by calendar days x 201 delays x groups, whatever the row count or
 skew.  The snapshot (latest entry date over all rows, before any filter)
-is a scalar subquery over the cells; the cohort, histogram and running sum
-then run on at most a few hundred thousand rows, and the cumulative window
-on 201 rows per group.
+is the one-row aggregate of the same cells, broadcast back onto them; both
+sides share the cell exchange, so the table is scanned once.  The cohort
+and histogram then run on at most a few hundred thousand cells, and each
+group's 201-row curve is read from its packed histogram (at most 202
+entries) without a join or a window.
 """
 
 from __future__ import annotations
