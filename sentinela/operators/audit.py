@@ -56,6 +56,7 @@ def file_modal_year_of(sliced: DataFrame) -> DataFrame:
 
 
 def file_modal_year(notifications: DataFrame, members: DataFrame) -> DataFrame:
+    """Per file with slice rows: their count and most frequent notification year."""
     return file_modal_year_of(_slice(notifications, members))
 
 
@@ -72,6 +73,7 @@ def year_mismatch_of(sliced: DataFrame) -> DataFrame:
 
 
 def year_mismatch(notifications: DataFrame, members: DataFrame) -> DataFrame:
+    """Per file: slice rows whose onset year differs from the modal notification year."""
     return year_mismatch_of(_slice(notifications, members))
 
 
@@ -130,6 +132,7 @@ def codes_present(notifications: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def cases_by_epi_year_of(sliced: DataFrame) -> DataFrame:
+    """Slice rows per non-null epidemiological year."""
     return (
         sliced.where(F.col("ANO_EPI").isNotNull())
         .groupBy(F.col("ANO_EPI").alias("ano_epi"))
@@ -143,6 +146,7 @@ def cases_by_epi_year(notifications: DataFrame, members: DataFrame) -> DataFrame
 
 
 def slice_size_of(sliced: DataFrame) -> DataFrame:
+    """Slice size and status ('empty' stops a run)."""
     return sliced.agg(F.count(F.lit(1)).alias("slice_rows")).withColumn(
         "status", F.when(F.col("slice_rows") == 0, F.lit("empty")).otherwise(F.lit("ok")))
 

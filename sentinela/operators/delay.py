@@ -134,6 +134,7 @@ def require_cohort(curve: DataFrame, message: str = "no mature case: the delay c
 
 
 def curve_cells(notifications: DataFrame, max_delay: int = MAX_DELAY) -> DataFrame:
+    """Histogram cells of all national rows."""
     return delay_cells(delay_pairs(notifications), max_delay=max_delay)
 
 

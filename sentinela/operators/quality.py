@@ -97,6 +97,7 @@ def code_format_audit(notifications: DataFrame) -> DataFrame:
 
 
 def epi_week_class(c: str = "SEM_PRI"):
+    """'missing', 'valid' (YYYY and week 01..53), 'short' (four characters) or 'other'."""
     col = F.col(c)
     return (
         F.when(is_missing(col), F.lit("missing"))
@@ -127,6 +128,7 @@ def onset_week_consistency(notifications: DataFrame) -> DataFrame:
 
 
 def national_counts_by_state_year(notifications: DataFrame) -> DataFrame:
+    """National rows per notifying state (missing as null) and notification year."""
     return (
         notifications.groupBy(clean_text("SG_UF_NOT").alias("sg_uf_not"), F.col("NU_ANO").alias("nu_ano"))
         .agg(F.count(F.lit(1)).alias("n"))

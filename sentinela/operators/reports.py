@@ -43,10 +43,12 @@ def weekly_counts(sliced: DataFrame, role: str = "residence") -> DataFrame:
 
 
 def weekly_counts_by_residence(notifications: DataFrame, members: DataFrame) -> DataFrame:
+    """Slice rows per member of residence and epidemiological week."""
     return weekly_counts(_slice(notifications, members), "residence")
 
 
 def weekly_counts_by_notifier(notifications: DataFrame, members: DataFrame) -> DataFrame:
+    """Slice rows per notifying member and epidemiological week."""
     return weekly_counts(_slice(notifications, members), "notifier")
 
 
@@ -149,6 +151,7 @@ def residence_notifier_flows(notifications: DataFrame, members: DataFrame) -> Da
 
 
 def classification_breakdown(notifications: DataFrame, members: DataFrame) -> DataFrame:
+    """Slice rows per epidemiological year and final classification, nulls grouped."""
     return (
         _slice(notifications, members)
         .groupBy(F.col("ANO_EPI").alias("ano_epi"), F.col("CLASSI_FIN").alias("classi_fin"))

@@ -97,6 +97,7 @@ def _extract_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def with_year(df: DataFrame, prefix: str = FILE_PREFIX) -> DataFrame:
+    """Add the delivery year taken from the archive path."""
     return df.withColumn("year", year_from_name("path", prefix))
 
 
@@ -113,6 +114,7 @@ def archive_lines(archives: DataFrame, spread: bool = True) -> DataFrame:
 
 
 def source_file_of(path_col: str = "path", prefix: str = FILE_PREFIX) -> F.Column:
+    """The stable yearly file name of an archive path, whatever its member is called."""
     digits = F.regexp_extract(F.regexp_extract(F.col(path_col), r"([^/]*)$", 1), prefix + r"([0-9]{2})", 1)
     return F.concat(F.lit(prefix), digits, F.lit(".csv"))
 

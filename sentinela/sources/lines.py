@@ -76,6 +76,7 @@ def year_from_name(path: Column | str, prefix: str = FILE_PREFIX) -> Column:
 
 
 def expected_file_name(year: Column, prefix: str = FILE_PREFIX) -> Column:
+    """The yearly file name of a year: prefix, two-digit year, .csv."""
     return F.format_string(prefix + "%02d.csv", year % 100)
 
 

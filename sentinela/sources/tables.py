@@ -19,18 +19,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_notifications(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed national notification table."""
     return read_table(spark, folder, "notifications")
 
 
 def read_region_members(spark: SparkSession, folder: str) -> DataFrame:
+    """The region dimension (cod6, cod7, nome, uf, populacao, fonte)."""
     return read_table(spark, folder, "region_members")
 
 
 def read_extract_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw lines of delivered CSV files (file_name, line_no, line)."""
     return read_table(spark, folder, "extract_lines")
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored ZIP deliveries (path, modified, length, content)."""
     return read_table(spark, folder, "archives")
 
 

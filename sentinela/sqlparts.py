@@ -24,6 +24,7 @@ def clean(col: str) -> str:
 
 
 def missing(col: str) -> str:
+    """True when the text is null or a missing token."""
     return f"({col} IS NULL OR {col} IN {TOKENS_SQL})"
 
 
@@ -61,10 +62,9 @@ s AS (
   WHERE mn.cod6 IS NOT NULL OR mr.cod6 IS NOT NULL
 )"""
 
-# Onset and entry dates of all rows (p), the snapshot (snap) and the mature
-# cohort with its delay (cohort), over a relation named by the caller.
 def cohort_ctes(source: str = "notifications", extra: str = "", where: str = "TRUE",
                 snapshot: str | None = None) -> str:
+    """CTEs p (dates of all rows), snap (the snapshot) and cohort (mature rows with their delay)."""
     snap = (f"SELECT DATE '{snapshot}' AS snap_day" if snapshot else "SELECT max(entry) AS snap_day FROM p")
     extra_sel = (extra + ", ") if extra else ""
     return f"""
