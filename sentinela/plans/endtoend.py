@@ -7,15 +7,20 @@ agree whatever the input format.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sentinela.operators.audit import flag_members
 from sentinela.operators.delay import national_delay_curve
 from sentinela.operators.region import region_from_members, slice_rows
-from sentinela.schema import SLICE_COLUMNS
-from sentinela.sources.archives import latest_delivery_merge
-from sentinela.sources.lines import extract_landing, yearly_files
+from sentinela.plans.run import RunFailed, surveillance_run
+from sentinela.schema import SLICE_COLUMNS, SOURCE_COLUMNS
+from sentinela.sources.archives import archive_audit, latest_delivery_merge
+from sentinela.sources.lines import extract_landing, layout_check, yearly_files
+
+log = logging.getLogger("sentinela.run")
 
 
 def extract_regional_slice(lines: DataFrame, members: DataFrame) -> DataFrame:
@@ -55,3 +60,33 @@ def delivery_delay_curve(archives: DataFrame) -> DataFrame:
     """The national delay curve over each year's current valid delivery."""
     return national_delay_curve(latest_delivery_merge(archives))
 
+
+
+def extract_run(lines: DataFrame, members: DataFrame, out_dir: str | None, work_dir: str | None = None,
+                max_reported: int = 1000) -> DataFrame:
+    """The whole run from raw lines: every yearly file must have the required columns.
+
+    The header check runs first, on the header lines alone; any file lacking
+    a required column stops the run before a data line is read or an output
+    written.  Otherwise the landed rows (``source_file`` = the raw file name)
+    go through :func:`sentinela.plans.run.surveillance_run`.
+    """
+    failures = layout_check(lines).limit(max_reported).collect()
+    if failures:
+        named = ", ".join(f"{r['file_name']} lacks {r['missing_column']}" for r in failures)
+        raise RunFailed(f"required columns absent: {named}")
+    landed = extract_landing(lines).select(F.col("file_name").alias("source_file"), *SOURCE_COLUMNS)
+    return surveillance_run(landed, members, out_dir, work_dir=work_dir)
+
+
+def delivery_run(archives: DataFrame, members: DataFrame, out_dir: str | None,
+                 work_dir: str | None = None) -> DataFrame:
+    """The whole run over each year's current valid ZIP delivery.
+
+    Every archive is audited first and the statuses are logged; invalid
+    deliveries are skipped, never fatal.
+    """
+    for row in archive_audit(archives).groupBy("status").count().collect():
+        log.info("deliveries %s: %d", row["status"], row["count"])
+    landed = latest_delivery_merge(archives).select("source_file", *SOURCE_COLUMNS)
+    return surveillance_run(landed, members, out_dir, work_dir=work_dir)

@@ -117,3 +117,28 @@ def test_delivery_jobs_agree_with_the_merge(spark):
     con.execute(f"CREATE VIEW region_members AS SELECT * FROM read_parquet('{folder}/region_members.parquet')")
     assert_matches(endtoend.delivery_regional_slice(archives, members), region.REGIONAL_SLICE_SQL, con)
     assert_matches(endtoend.delivery_delay_curve(archives), delay.NATIONAL_DELAY_CURVE_SQL, con)
+
+
+def test_extract_run_checks_every_file_first(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from sentinela.plans.run import RunFailed
+    from sentinela.sources import lines as L
+    folder = data_dir(FOLDER)
+    el, members = read_extract_lines(spark, folder), read_region_members(spark, folder)
+    assert L.layout_check(el).count() > 0
+    with pytest.raises(RunFailed):
+        endtoend.extract_run(el, members, f"{scratch}/out", work_dir=f"{scratch}/w0")
+    bad = [r["file_name"] for r in L.layout_check(el).collect()]
+    good = el.where(~F.col("file_name").isin(*bad))
+    summary = endtoend.extract_run(good, members, f"{scratch}/out", work_dir=f"{scratch}/w1").first()
+    assert summary["national_rows"] == L.extract_landing(good).count()
+    assert summary["slice_rows"] == endtoend.extract_regional_slice(good, members).count()
+
+
+def test_delivery_run_matches_the_merge(spark, scratch):
+    folder = data_dir("sf0.01")
+    archives, members = read_archives(spark, folder), read_region_members(spark, folder)
+    summary = endtoend.delivery_run(archives, members, None, work_dir=f"{scratch}/w").first()
+    assert summary["national_rows"] == A.latest_delivery_merge(archives).count()
+    assert summary["slice_rows"] == endtoend.delivery_regional_slice(archives, members).count()
