@@ -117,3 +117,25 @@ def test_expand_counts_splits_large_groups(spark):
     got = R.expand_counts(df, chunk=4)
     assert sorted((r["k"], c) for r, c in [(r, 1) for r in got.collect()]) == sorted(
         [("a", 1)] * 25 + [("b", 1)] * 3 + [("c", 1)])
+
+
+def test_slice_parts_in_name_order_are_sorted(spark, scratch):
+    from sentinela.plans import jobs
+    from sentinela.sources.sinks import write_slice
+    from tests.conftest import data_dir
+    sliced = jobs.regional_slice(spark, data_dir("sf0.01"))
+    # Keep the sorted ranges apart; adaptive execution would merge such small ones into one part.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        target = write_slice(sliced.repartition(5), f"{scratch}/parts", single_file=False)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    parts = sorted(glob.glob(f"{target}/part-*.csv"))
+    assert len(parts) > 1
+    keys = []
+    for part in parts:
+        keys += [(r["ANO_EPI"], r["SE"]) for r in spark.read.option("header", True).csv(part).collect()]
+    assert len(keys) == sliced.count()
+    # An empty week text (from a four-character week) is written as an empty field and reads back as null.
+    keys = [(y, "" if w is None and y is not None else w) for y, w in keys]
+    assert keys == sorted(keys, key=lambda k: (k[0] is None, k[0] or "", k[1] is None, k[1] or ""))
