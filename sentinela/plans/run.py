@@ -237,32 +237,34 @@ def surveillance_run(notifications: DataFrame, members: DataFrame, out_dir: str
     writing when the slice or the mature cohort is empty, warns on a small
     cohort, then writes ``<out_dir>/regional_slice`` (one CSV sorted by
     ANO_EPI then SE, nulls last) and ``<out_dir>/delay_curve`` (one CSV
-    ordered by dias), replacing earlier outputs.  Per-file funnels, year
+    ordered by dias), each as a new version that replaces the earlier one
+    for readers (``sources.versions.read_latest``).  Per-file funnels, year
     mismatches and silent members are logged.  With ``out_dir`` None the
     guards and reports run but no output is written.  The staged table goes
     to ``work_dir`` (default: a fresh folder under the shared folder).
     """
     run = prepare_run(notifications, members, maturity, max_delay, work_dir=work_dir)
-    figures = run.summary.first()
-    if not figures["slice_rows"]:
-        raise RunFailed("the regional slice is empty; has the municipality code format changed?")
-    if not figures["n_base"]:
-        raise RunFailed("no mature case: the delay curve has no cohort; load earlier years")
-    if figures["n_base"] < small_cohort:
-        log.warning("only %d mature cases; F(d) may be unstable", figures["n_base"])
-    curve = run.curve
-    if out_dir:
-        write_curve(curve, f"{out_dir}/delay_curve")
-        write_slice(run.regional_slice, f"{out_dir}/regional_slice")
-    for row in run.file_funnel.orderBy("source_file").collect():
-        log.info("%s: %d national -> %d regional", row["source_file"], row["national_rows"], row["regional_rows"])
-    for row in run.year_mismatch.where("mismatches > 0").orderBy("source_file").collect():
-        log.info("%s: %d cases with ANO_EPI != %s", row["source_file"], row["mismatches"], row["modal_year"])
-    silent = sorted(r["nome"] for r in run.silent_members.collect())
-    log.info("members without any notification: %d %s", len(silent), ", ".join(silent))
-    spark = run.staged.sparkSession
-    run.cells.unpersist()
-    return spark.createDataFrame([tuple(figures)], SUMMARY_SCHEMA)
+    try:
+        figures = run.summary.first()
+        if not figures["slice_rows"]:
+            raise RunFailed("the regional slice is empty; has the municipality code format changed?")
+        if not figures["n_base"]:
+            raise RunFailed("no mature case: the delay curve has no cohort; load earlier years")
+        if figures["n_base"] < small_cohort:
+            log.warning("only %d mature cases; F(d) may be unstable", figures["n_base"])
+        if out_dir:
+            write_curve(run.curve, f"{out_dir}/delay_curve")
+            write_slice(run.regional_slice, f"{out_dir}/regional_slice")
+        for row in run.file_funnel.orderBy("source_file").collect():
+            log.info("%s: %d national -> %d regional", row["source_file"], row["national_rows"],
+                     row["regional_rows"])
+        for row in run.year_mismatch.where("mismatches > 0").orderBy("source_file").collect():
+            log.info("%s: %d cases with ANO_EPI != %s", row["source_file"], row["mismatches"], row["modal_year"])
+        silent = sorted(str(r["nome"]) for r in run.silent_members.collect())
+        log.info("members without any notification: %d %s", len(silent), ", ".join(silent))
+    finally:
+        run.cells.unpersist()
+    return run.staged.sparkSession.createDataFrame([tuple(figures)], SUMMARY_SCHEMA)
 
 
 # Expected-result SQL: the run's summary row.
