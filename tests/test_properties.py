@@ -100,3 +100,13 @@ def test_no_job_plans_a_cartesian_product_or_row_python(spark):
         assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan, name
         if name not in zip_jobs:
             assert "MapInPandas" not in plan and "ArrowEvalPython" not in plan, name
+
+
+def test_whole_run_stages_from_one_read(spark):
+    from sentinela.operators.region import region_from_members
+    from sentinela.plans.run import stage
+    folder = data_dir("sf0.001")
+    staged = stage(read_notifications(spark, folder), region_from_members(read_region_members(spark, folder)))
+    plan = staged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("notifications.parquet") == 1
+    assert "SortMergeJoin" not in plan and "CartesianProduct" not in plan
