@@ -99,30 +99,45 @@ def nowcast_daily_onsets(notifications: DataFrame, members: DataFrame, maturity:
         F.when(F.col("f") != 0, F.col("observed") / F.col("f")).alias("nowcast"))
 
 
-def nowcast_weekly_region(notifications: DataFrame, members: DataFrame, maturity: int = MATURITY_DAYS,
-                          max_delay: int = MAX_DELAY) -> DataFrame:
-    """Regional cases per onset week, each weighted by 1 / F(age), age capped at the delay cap.
-
-    Counts per (week, onset day) meet the broadcast curve row of their capped
-    age; onsets after the snapshot have a negative age and meet none.
-    """
+def _nowcast_weekly(notifications: DataFrame, members: DataFrame, keys: Sequence[Column],
+                    maturity: int, max_delay: int) -> DataFrame:
     curve = _national_curve(notifications, maturity, max_delay)
     per_day = (
         _slice(notifications, members)
-        .select(F.col("ANO_EPI").alias("ano_epi"), F.col("SE").alias("se"),
+        .select(*keys, F.col("ANO_EPI").alias("ano_epi"), F.col("SE").alias("se"),
                 lenient_date("DT_SIN_PRI").alias("onset"))
         .where(F.col("ano_epi").isNotNull() & F.col("onset").isNotNull())
-        .groupBy("ano_epi", "se", "onset").agg(F.count(F.lit(1)).alias("observed"))
     )
+    group = [c for c in per_day.columns if c != "onset"]
+    per_day = per_day.groupBy(*group, "onset").agg(F.count(F.lit(1)).alias("observed"))
     age = F.least(F.datediff(curve["snap"], per_day["onset"]), F.lit(max_delay))
     weighted = per_day.join(curve, age == curve["dias"])
     weight = F.when(F.col("f") != 0, F.col("observed") / F.col("f"))
-    return weighted.groupBy("ano_epi", "se").agg(
+    return weighted.groupBy(*group).agg(
         F.sum("observed").cast("bigint").alias("observed"),
         F.when(F.count_if(weight.isNull()) > 0, F.lit(None)).otherwise(F.sum(weight)).cast("double").alias("nowcast"),
     )
 
 
+def nowcast_weekly_region(notifications: DataFrame, members: DataFrame, maturity: int = MATURITY_DAYS,
+                          max_delay: int = MAX_DELAY) -> DataFrame:
+    """Regional cases per onset week, each weighted by 1 / F(age), age capped at the delay cap.
+
+    Counts per (week, onset day) meet the broadcast curve row of their capped
+    age; onsets after the snapshot have a negative age and meet none.
+    """
+    return _nowcast_weekly(notifications, members, [], maturity, max_delay)
+
+
+def nowcast_weekly_by_residence(notifications: DataFrame, members: DataFrame, maturity: int = MATURITY_DAYS,
+                                max_delay: int = MAX_DELAY) -> DataFrame:
+    """The weekly nowcast per member of residence (slice rows whose residence is a member)."""
+    nowcast = _nowcast_weekly(
+        notifications, members,
+        [F.col("residence_cod6").alias("cod6"), F.col("MUN_RESI_NOME").alias("nome")], maturity, max_delay)
+    return nowcast.where(F.col("cod6").isNotNull())
+
+
 def reporting_triangle(notifications: DataFrame, members: DataFrame, max_delay: int = MAX_DELAY) -> DataFrame:
     """Slice rows per onset week and whole weeks of entry delay."""
     delay = F.datediff(lenient_date("DT_DIGITA"), lenient_date("DT_SIN_PRI"))
@@ -462,3 +477,17 @@ SELECT ano_epi, se, CAST(n AS BIGINT) AS n, CAST(n_years AS INTEGER) AS n_years,
             WHEN n > q1 THEN 'safety' ELSE 'success' END AS zone
 FROM hist
 """
+
+
+NOWCAST_WEEKLY_BY_RESIDENCE_SQL = f"""
+WITH {SLICE_CTE_SQL}, {_CURVE_CTE},
+rows_ AS (
+  SELECT residence_cod6 AS cod6, MUN_RESI_NOME AS nome, ANO_EPI AS ano_epi, SE AS se,
+         least(snap_day - {sql_date('DT_SIN_PRI')}, 200) AS age
+  FROM s CROSS JOIN snap
+  WHERE residence_cod6 IS NOT NULL AND ANO_EPI IS NOT NULL AND {sql_date('DT_SIN_PRI')} <= snap_day
+)
+SELECT cod6, nome, ano_epi, se, count(*) AS observed,
+       CASE WHEN count(*) FILTER (WHERE f IS NULL OR f = 0) > 0 THEN NULL ELSE sum(1.0 / f) END AS nowcast
+FROM rows_ LEFT JOIN curve ON curve.dias = rows_.age GROUP BY cod6, nome, ano_epi, se
+"""

@@ -184,6 +184,11 @@ def nowcast_weekly_region(spark: SparkSession, folder: str) -> DataFrame:
     return reports.nowcast_weekly_region(*_nm(spark, folder))
 
 
+def nowcast_weekly_by_residence(spark: SparkSession, folder: str) -> DataFrame:
+    """The weekly nowcast per member of residence."""
+    return reports.nowcast_weekly_by_residence(*_nm(spark, folder))
+
+
 def reporting_triangle(spark: SparkSession, folder: str) -> DataFrame:
     """Slice rows per onset week and whole weeks of entry delay."""
     return reports.reporting_triangle(*_nm(spark, folder))
