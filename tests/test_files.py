@@ -81,3 +81,17 @@ def test_header_fields(spark, tmp_path):
     path.write_text('﻿NU_ANO,"ID,X",NU_ANO\n2025,a,b\n', encoding="utf-8")
     assert FS.read_header(spark, str(path)) == ["NU_ANO", "ID,X", "NU_ANO"]
     assert os.path.exists(path)
+
+
+def test_parse_modes(spark, tmp_path):
+    # A made-up yearly file with one short and one over-long line.
+    folder = tmp_path / "lote"
+    folder.mkdir()
+    (folder / "CHIKBR25.csv").write_text(
+        "NU_ANO,ID_MUNICIP,ID_MN_RESI,SEM_PRI\n2025,530010,530010,202510\n2025,530010\n2025,1,2,3,4\n",
+        encoding="utf-8")
+    rows = FS.read_yearly_csv(spark, str(folder)).orderBy("SEM_PRI").collect()
+    assert len(rows) == 3
+    assert [r["SEM_PRI"] for r in rows] == [None, "202510", "3"]
+    with pytest.raises(Exception):
+        FS.read_yearly_csv(spark, str(folder), mode="FAILFAST").collect()
