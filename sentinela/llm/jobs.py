@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentinela.llm import language, mixing, rules, simhash
+from sentinela.llm import bpe, language, mixing, neighbours, ngrams, packing, pii, resampling, rules, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -43,3 +45,46 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash over 4-word shingles and its group of near copies."""
     found = simhash.near_duplicates(_table(spark, folder, "documents"), shingle=4, max_bits=4)
     return found.select(F.col("id").alias("doc_id"), simhash.as_hex("fingerprint").alias("fingerprint"), "component_id")
+
+
+def vocabulary() -> bytes:
+    """The multilingual byte-level vocabulary in the folder that TOKENIZER_DIR names."""
+    return bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded and decoded again: token count and digests of the ids and of the decoded bytes."""
+    words = vocabulary()
+    encoded = bpe.encode(_table(spark, folder, "documents").select("doc_id", "text"), words)
+    found = bpe.digests(bpe.decode_rows(encoded, words))
+    return found.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and digest of the pattern spans, and all spans."""
+    docs = _table(spark, folder, "documents")
+    found = pii.personal_data(docs, pii.fit_field(docs))
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone",
+                        F.sha2(F.col("base").cast("binary"), 256).alias("base_sha256"), "spans")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector, by inner product."""
+    return neighbours.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def document_backoff_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document's words are, judged by the rest of the corpus."""
+    return ngrams.backoff_scores(_table(spark, folder, "documents"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as token ids in rows of 2,048."""
+    return packing.pack_documents(_table(spark, folder, "documents"), vocabulary())
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's importance weight and whether it is drawn; as large a share is drawn as of labelled texts is good."""
+    labels = _table(spark, folder, "labels").withColumn("good", (F.col("quality") == 1) & (F.col("toxic") == 0))
+    share = labels.agg(F.avg(F.col("good").cast("int"))).first()[0] or 0.0
+    return resampling.resample(_table(spark, folder, "documents"), labels.where("good"), share)
