@@ -50,7 +50,7 @@ def sources_mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """(doc_id, source, lang, ids): every document's token ids as little-endian 32-bit numbers."""
-    return bpe.encode(docs.select("doc_id", "source", "lang", "text"), jobs.vocabulary()).drop("text")
+    return bpe.encode(docs.select("doc_id", "source", "lang", "text"), jobs.vocabulary())
 
 
 STAGES = [

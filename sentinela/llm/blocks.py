@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 
 
-def _cut(batches: Iterator[pa.RecordBatch], text: str, limit: int) -> Iterator[pa.Table]:
+def cut(batches: Iterator[pa.RecordBatch], text: str, limit: int) -> Iterator[pa.Table]:
     """Rows regrouped so that their texts fill about ``limit`` bytes; a longer text stands alone."""
     held, size = [], 0
     for batch in batches:
@@ -30,7 +30,7 @@ def _cut(batches: Iterator[pa.RecordBatch], text: str, limit: int) -> Iterator[p
         yield pa.Table.from_batches(held)
 
 
-def _write(table: pa.Table) -> bytes:
+def write(table: pa.Table) -> bytes:
     """Rows as one compressed Arrow stream."""
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
@@ -44,16 +44,20 @@ def unpack(block: bytes) -> pa.Table:
         return rows.read_all()
 
 
+def named(block: bytes) -> int:
+    """A name made from the content, so a block built again after a lost executor keeps it."""
+    return xxhash.xxh64_intdigest(block) - 2**63
+
+
 def text_blocks(df: DataFrame, text: str, limit: int) -> DataFrame:
     """(block: long, rows: binary): the rows of ``df`` in blocks of about ``limit`` bytes of ``text``, which has no null.
 
-    A block is named by a hash of its content, so a block that is built again
-    after a lost executor keeps its name.  The result is partitioned by block.
+    The result is partitioned by block.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _cut(batches, text, limit):
-            rows = _write(table)
-            yield pa.RecordBatch.from_pydict({"block": [xxhash.xxh64_intdigest(rows) - 2**63], "rows": [rows]})
+        for table in cut(batches, text, limit):
+            rows = write(table)
+            yield pa.RecordBatch.from_pydict({"block": [named(rows)], "rows": [rows]})
 
     return df.mapInArrow(pack, "block long, rows binary").repartition("block")

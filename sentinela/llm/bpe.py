@@ -1,11 +1,12 @@
 """Byte-level BPE encoding and decoding of a corpus, each distinct word encoded once.
 
 Texts are split into pre-tokens by the vocabulary's pattern.  Consecutive
-documents travel in blocks of about ``BLOCK`` characters; each block asks for
-the distinct pre-tokens in it, a shuffle by pre-token brings all requests for
-one together, it is encoded once, and the ids go back to the blocks that asked.
-There every document puts them in the order of its positions.  A frequent word
-costs one request per block, however often it occurs.
+documents travel in blocks of about ``BLOCK`` bytes of text, which hold their
+distinct pre-tokens once and, for every position, the number of the one there.
+A shuffle by pre-token brings the requests of all blocks for it together, it is
+encoded once, and its ids go back to the blocks that asked.  There they are put
+in the order of the positions.  A frequent word costs one request per block,
+however often it occurs.
 
 Ids are stored as little-endian 32-bit numbers in one binary value per text.
 """
@@ -15,7 +16,8 @@ from __future__ import annotations
 import base64
 import functools
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -26,11 +28,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sentinela.llm.blocks import text_blocks, unpack
+from sentinela.llm.blocks import cut, named, unpack, write
 
 #: How the byte-level vocabularies split a text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK = 16 << 20
+#: Requests that a task answers before it sends the answers off.
+ANSWERS = 1_000_000
 
 
 def read_vocabulary(path: str) -> bytes:
@@ -50,60 +54,115 @@ def word_bpe(vocabulary: bytes) -> tiktoken.Encoding:
 
 
 class WordEncoder(dict):
-    """Ids of single pre-tokens as bytes; those that aren't known yet are encoded when first asked for."""
+    """Ids of single pre-tokens as bytes, encoded when first asked for."""
 
-    vocabulary: bytes
+    def __init__(self, vocabulary: bytes):
+        super().__init__()
+        self.vocabulary = vocabulary
 
     def __missing__(self, word: str) -> bytes:
         ids = self[word] = np.array(word_bpe(self.vocabulary).encode_ordinary(word), "<u4").tobytes()
         return ids
 
 
-def word_encoder(vocabulary: bytes, known: Iterable[tuple[str, bytes]] = ()) -> WordEncoder:
-    encoder = WordEncoder(known)
-    encoder.vocabulary = vocabulary
-    return encoder
+class Numbers(dict):
+    """Numbers words in the order of their first use."""
+
+    def __missing__(self, word: str) -> int:
+        number = self[word] = len(self)
+        return number
+
+
+def number_words(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Distinct pre-tokens from the most to the least frequent, the number at every position, positions per text."""
+    split, numbers = regex.compile(PATTERN).findall, Numbers()
+    found = [np.fromiter(map(numbers.__getitem__, split(t)), np.uint32) for t in texts]
+    places = np.concatenate(found or [np.zeros(0, np.uint32)])
+    order = np.argsort(-np.bincount(places, minlength=len(numbers)), kind="stable")
+    rank = np.empty(len(order), "<u4")
+    rank[order] = np.arange(len(order))
+    words = list(numbers)
+    return [words[i] for i in order], rank[places], np.array([len(f) for f in found], np.int64)
+
+
+def join_ids(places: np.ndarray, sizes: np.ndarray, ids: list[bytes]) -> pa.Array:
+    """One binary value per text: the ids of the words at its positions, in order."""
+    lengths = np.array([len(i) // 4 for i in ids], np.int64)
+    flat = np.frombuffer(b"".join(ids), "<u4")
+    starts = np.cumsum(lengths) - lengths
+    used = lengths[places]
+    ends = np.concatenate([[0], np.cumsum(used)])
+    joined = flat[np.repeat(starts[places] - ends[:-1], used) + np.arange(ends[-1])]
+    offsets = 4 * ends[np.concatenate([[0], np.cumsum(sizes)])]
+    return pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(joined)])
 
 
 def encode(df: DataFrame, vocabulary: bytes, text: str = "text", ids: str = "ids") -> DataFrame:
-    """Every row of ``df`` with its text's token ids in a binary column ``ids`` (replacing one of that name).
+    """Every row of ``df`` with its text replaced by token ids in a binary column ``ids``.
 
     A null or empty text gives an empty value.  Repeated rows stay repeated.
     No special tokens are recognised: their strings are ordinary text.
     """
-    others = [c for c in df.columns if c.lower() != ids.lower()]
+    others = [c for c in df.columns if c.lower() not in (ids.lower(), text.lower())]
     rows = df.select(*[F.col(f"`{c}`") for c in others], F.coalesce(F.col(text), F.lit("")).alias("__text"))
     schema = T.StructType(rows.schema.fields[:-1]).add(ids, "binary")
-    split = regex.compile(PATTERN).findall
-
-    def ask(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for block, packed in zip(frame["block"], frame["rows"], strict=True):
-                words: set[str] = set()
-                for t in unpack(packed)["__text"]:
-                    words.update(split(t.as_py()))
-                yield pd.DataFrame({"word": list(words), "block": block})
-
-    def answer(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            frame["ids"] = list(map(word_encoder(vocabulary).__getitem__, frame["word"]))
-            yield frame
 
-    def assemble(blocks: pa.Table, words: pa.Table) -> pa.Table:
-        encoder = word_encoder(vocabulary, zip(words["word"].to_pylist(), words["ids"].to_pylist(), strict=True))
-        parts = []
-        for packed in blocks["rows"]:
-            table = unpack(packed.as_py())
-            found = [b"".join(map(encoder.__getitem__, split(t.as_py()))) for t in table["__text"]]
-            parts.append(table.drop_columns("__text").append_column(ids, pa.array(found, pa.binary())))
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in cut(batches, "__text", BLOCK):
+            words, places, sizes = number_words(table["__text"].to_pylist())
+            # Byte by byte, the high bytes of the numbers, mostly 0, compress to little.
+            planes = pa.compress(places.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+            rest = write(table.drop_columns("__text").append_column("__size", pa.array(sizes)))
+            listed = write(pa.table({"word": pa.array(words, pa.string())}))
+            yield pa.RecordBatch.from_pydict({
+                "block": [named(listed + planes + rest)], "words": [listed], "places": [planes], "rows": [rest]})
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, listed in zip(batch["block"].to_pylist(), batch["words"], strict=True):
+                words = unpack(listed.as_py())["word"].combine_chunks()
+                yield pa.RecordBatch.from_arrays(
+                    [words, pa.array(np.full(len(words), block)), pa.array(np.arange(len(words), dtype=np.int32))],
+                    ["word", "block", "number"])
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, held = WordEncoder(vocabulary), []
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                found = pa.array(map(encoder.__getitem__, batch["word"].to_pylist()), pa.binary())
+                held.append(pa.table([batch["block"], batch["number"], found], ["block", "number", "ids"]))
+            if held and (batch is None or sum(map(len, held)) >= ANSWERS):
+                # One compressed value for each block, instead of a row for each word.
+                table = pa.concat_tables(held).sort_by([("block", "ascending"), ("number", "ascending")])
+                blocks = table["block"].to_numpy()
+                starts = np.flatnonzero(np.r_[True, blocks[1:] != blocks[:-1]])
+                packed = [write(table.slice(start, size).select(["number", "ids"]).combine_chunks())
+                          for start, size in zip(starts, np.diff([*starts, len(blocks)]), strict=True)]
+                yield pa.RecordBatch.from_pydict({"block": blocks[starts], "answers": packed})
+                encoder.clear()
+                held = []
+
+    def assemble(blocks: pa.Table, answers: pa.Table) -> pa.Table:
+        known: dict[int, bytes] = {}
+        for packed in answers["answers"].to_pylist():
+            table = unpack(packed)
+            known.update(zip(table["number"].to_pylist(), table["ids"].to_pylist(), strict=True))
+        encoder, parts = WordEncoder(vocabulary), []
+        for block in blocks.to_pylist():
+            words, rest = unpack(block["words"])["word"].to_pylist(), unpack(block["rows"])
+            found = [known[i] if i in known else encoder[w] for i, w in enumerate(words)]
+            sizes = rest["__size"].to_numpy()
+            places = pa.decompress(block["places"], 4 * int(sizes.sum()), "zstd", asbytes=True)
+            places = np.frombuffer(places, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+            column = join_ids(places, sizes, found).cast(pa.binary())
+            parts.append(rest.drop_columns("__size").append_column(ids, column))
         return pa.concat_tables(parts)
 
-    blocks = text_blocks(rows, "__text", BLOCK)
-    words = (blocks.mapInPandas(ask, "word string, block long")
-             .groupBy("word").agg(F.collect_list("block").alias("blocks"))
-             .mapInPandas(answer, "word string, blocks array<long>, ids binary")
-             .select(F.explode("blocks").alias("block"), "word", "ids"))
-    return blocks.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(assemble, schema)
+    blocks = rows.mapInArrow(pack, "block long, words binary, places binary, rows binary").repartition("block")
+    # Both uses of the blocks read all columns, so that they share one shuffle.
+    answers = (blocks.mapInArrow(ask, "word string, block long, number int")
+               .repartition("word").mapInArrow(answer, "block long, answers binary"))
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(assemble, schema)
 
 
 @functools.lru_cache(maxsize=2)
@@ -138,17 +197,25 @@ def decode_rows(df: DataFrame, vocabulary: bytes, ids: str = "ids", text: str =
     return rows.mapInPandas(restore, T.StructType(rows.schema.fields[:-1]).add(text, "binary"))
 
 
-def digests(df: DataFrame, ids: str = "ids", text: str = "text") -> DataFrame:
-    """``df`` without ids and text but with ``n_tokens`` and SHA-256 digests of the decimal ids and of the text."""
-    others = [c for c in df.columns if c not in (ids, text)]
-    rows = df.select(*[F.col(f"`{c}`") for c in others], F.sha2(text, 256).alias("decoded_sha256"),
-                     (F.length(ids) / 4).cast("long").alias("n_tokens"), F.col(ids).alias("__ids"))
+def digests(df: DataFrame, vocabulary: bytes, ids: str = "ids") -> DataFrame:
+    """``df`` with the ids replaced by ``n_tokens`` and SHA-256 digests of the decimal ids and of the decoded bytes."""
+    others = [c for c in df.columns if c != ids]
+    rows = df.select(*[F.col(f"`{c}`") for c in others], F.col(ids).alias("__ids"))
+    schema = T.StructType(rows.schema.fields[:-1])
+    for name, kind in (("n_tokens", "long"), ("ids_sha256", "string"), ("decoded_sha256", "string")):
+        schema = schema.add(name, kind)
 
     def digest(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            frame["ids_sha256"] = [
-                hashlib.sha256(",".join(map(str, np.frombuffer(i, "<u4").tolist())).encode()).hexdigest()
-                for i in frame.pop("__ids")]
+            table = token_bytes(vocabulary)
+            decimal = [str(i) for i in range(len(table))]
+            found = []
+            for packed in frame.pop("__ids"):
+                numbers = np.frombuffer(packed, "<u4").tolist()
+                listed = ",".join(map(decimal.__getitem__, numbers)).encode()
+                found.append((len(numbers), hashlib.sha256(listed).hexdigest(),
+                              hashlib.sha256(decode(packed, table)).hexdigest()))
+            frame[["n_tokens", "ids_sha256", "decoded_sha256"]] = found
             yield frame
 
-    return rows.mapInPandas(digest, T.StructType(rows.schema.fields[:-1]).add("ids_sha256", "string"))
+    return rows.mapInPandas(digest, schema)

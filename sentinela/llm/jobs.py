@@ -56,8 +56,7 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded and decoded again: token count and digests of the ids and of the decoded bytes."""
     words = vocabulary()
     encoded = bpe.encode(_table(spark, folder, "documents").select("doc_id", "text"), words)
-    found = bpe.digests(bpe.decode_rows(encoded, words))
-    return found.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+    return bpe.digests(encoded, words)
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:

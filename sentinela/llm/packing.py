@@ -13,11 +13,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sentinela.llm.batches import by_size
-from sentinela.llm.bpe import PATTERN, WordEncoder, word_encoder
+from sentinela.llm.bpe import PATTERN, WordEncoder
 
 LENGTH = 2048
 #: Bytes of text whose documents are packed together.
@@ -105,13 +106,11 @@ def pack_documents(
     ``doc_offsets[i]`` of it.  Null and empty texts have no tokens and appear
     in no row; repeated rows are packed as often as they occur.
     """
-    import regex
-
     rows = df.select(F.col(key).cast("long").alias("k"), F.coalesce(F.col(text), F.lit("")).alias("t"))
     split = regex.compile(PATTERN).findall
 
     def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder: WordEncoder = word_encoder(vocabulary)
+        encoder = WordEncoder(vocabulary)
         for frame in by_size(frames, "t", WINDOW):
             if len(encoder) > REMEMBERED:
                 encoder.clear()
