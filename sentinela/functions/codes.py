@@ -37,8 +37,8 @@ def code_format_class(c: Column | str) -> Column:
     stripped = strip_space(c)
     return (
         F.when(is_missing(c), F.lit("missing"))
-        .when(c.rlike(r"^[0-9]{6}$"), F.lit("six_digits"))
-        .when(c.rlike(r"^[0-9]{7}$"), F.lit("seven_digits"))
-        .when(stripped.rlike(r"^[0-9]{6,7}$"), F.lit("padded"))
+        .when(c.rlike(r"^[0-9]{6}\z"), F.lit("six_digits"))
+        .when(c.rlike(r"^[0-9]{7}\z"), F.lit("seven_digits"))
+        .when(stripped.rlike(r"^[0-9]{6,7}\z"), F.lit("padded"))
         .otherwise(F.lit("other"))
     )

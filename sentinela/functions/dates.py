@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sentinela.functions.text import sql_name, sql_string
 from sentinela.schema import MAX_DATE, MIN_DATE
 
-ISO_DATE_REGEX = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+ISO_DATE_REGEX = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -33,7 +33,7 @@ def lenient_date(
     Spark has; another ``pattern`` (with a matching ``shape``) goes through
     the pattern parser.
     """
-    if isinstance(c, str) and "\\" not in shape:
+    if isinstance(c, str):
         n = sql_name(c)
         shaped = f"CASE WHEN {n} RLIKE {sql_string(shape)} THEN {n} END"
         parsed = (f"try_to_date({shaped}, {sql_string(pattern)})" if pattern

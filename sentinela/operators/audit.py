@@ -159,8 +159,8 @@ def slice_size(notifications: DataFrame, members: DataFrame) -> DataFrame:
 def region_dimension_audit(members: DataFrame) -> DataFrame:
     """One row per problem of a region dimension; none for a clean one."""
     cod6, cod7 = F.col("cod6"), F.col("cod7")
-    good_cod6 = F.coalesce(cod6.rlike(r"^[0-9]{6}$"), F.lit(False))
-    good_cod7 = F.coalesce(cod7.rlike(r"^[0-9]{7}$") & (F.substring(cod7, 1, 6) == cod6), F.lit(False))
+    good_cod6 = F.coalesce(cod6.rlike(r"^[0-9]{6}\z"), F.lit(False))
+    good_cod7 = F.coalesce(cod7.rlike(r"^[0-9]{7}\z") & (F.substring(cod7, 1, 6) == cod6), F.lit(False))
     any_null = F.lit(False)
     for c in members.columns:
         any_null = any_null | F.col(c).isNull()

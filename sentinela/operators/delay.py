@@ -128,9 +128,8 @@ def dense_curve(hist: DataFrame, group_cols: Sequence[str] = (), max_delay: int
 
 
 def require_cohort(curve: DataFrame, message: str = "no mature case: the delay curve has no cohort") -> DataFrame:
-    """Fail at execution when the cohort is empty, instead of writing nulls."""
-    return curve.withColumn(
-        "f", F.when(F.col("n_base") == 0, F.raise_error(F.lit(message))).otherwise(F.col("f")))
+    """Fail at execution when the cohort is empty, whichever columns are read."""
+    return curve.where(F.when(F.col("n_base") == 0, F.raise_error(F.lit(message)).cast("boolean")).otherwise(True))
 
 
 def curve_cells(notifications: DataFrame, max_delay: int = MAX_DELAY) -> DataFrame:

@@ -101,7 +101,7 @@ def epi_week_class(c: str = "SEM_PRI"):
     col = F.col(c)
     return (
         F.when(is_missing(col), F.lit("missing"))
-        .when(col.rlike(r"^[0-9]{4}(0[1-9]|[1-4][0-9]|5[0-3])$"), F.lit("valid"))
+        .when(col.rlike(r"^[0-9]{4}(0[1-9]|[1-4][0-9]|5[0-3])\z"), F.lit("valid"))
         .when(F.length(col) == 4, F.lit("short"))
         .otherwise(F.lit("other"))
     )
@@ -118,7 +118,7 @@ def epi_week_validity(notifications: DataFrame) -> DataFrame:
 def onset_week_consistency(notifications: DataFrame) -> DataFrame:
     """Per file: whether the supplied onset week matches the week of the onset date."""
     onset = lenient_date("DT_SIN_PRI")
-    checked = notifications.where(onset.isNotNull() & F.col("SEM_PRI").rlike(r"^[0-9]{6}$"))
+    checked = notifications.where(onset.isNotNull() & F.col("SEM_PRI").rlike(r"^[0-9]{6}\z"))
     agree = F.col("SEM_PRI") == epi_week_of(onset)
     return (
         checked.groupBy("source_file")

@@ -62,7 +62,8 @@ def region_from_members(members: DataFrame, max_broadcast_rows: int = DEFAULT_MA
     """Check a region dimension and decide how it is joined.
 
     At most ``max_broadcast_rows + 1`` codes reach the driver: enough to
-    prove the dimension small, or to find that it is not.
+    prove the dimension small, or to find that it is not.  A code may occur
+    once; null codes match nothing and may repeat.
     """
     cols = [F.col("cod6"), F.col("nome"), F.col("uf")]
     cols.append(F.col("populacao").cast("bigint") if "populacao" in members.columns
@@ -70,9 +71,9 @@ def region_from_members(members: DataFrame, max_broadcast_rows: int = DEFAULT_MA
     dim = members.select(*cols)
     probe = [r[0] for r in dim.select("cod6").limit(max_broadcast_rows + 1).collect()]
     if len(probe) <= max_broadcast_rows:
-        if len(set(probe)) != len(probe):
-            raise ValueError("region dimension repeats a cod6; lookups would multiply rows")
         codes = tuple(c for c in probe if c is not None)
+        if len(set(codes)) != len(codes):
+            raise ValueError("region dimension repeats a cod6; lookups would multiply rows")
         return Region(dim, codes)
     stats = dim.agg(F.count("cod6").alias("n"), F.count_distinct("cod6").alias("d")).first()
     if stats["n"] != stats["d"]:

@@ -256,7 +256,7 @@ def outcome_breakdown(notifications: DataFrame, members: DataFrame) -> DataFrame
 def age_band(coded_age: Column | str) -> Column:
     """Ten-year band of a coded age: unit digit then value; 4 = years, 1-3 = under a year."""
     c = F.col(coded_age) if isinstance(coded_age, str) else coded_age
-    well_formed = F.coalesce(c.rlike(r"^[0-9]{4}$"), F.lit(False))
+    well_formed = F.coalesce(c.rlike(r"^[0-9]{4}\z"), F.lit(False))
     unit = F.substring(c, 1, 1)
     years = F.when(unit == "4", F.substring(c, 2, 3).cast("int")).when(unit.isin("1", "2", "3"), F.lit(0))
     decade = F.floor(years / 10).cast("int")
@@ -417,7 +417,9 @@ def endemic_channel(notifications: DataFrame, members: DataFrame, min_years: int
     year and week (four-digit year, week 01..53) the slice count ``n`` is set
     against the quartiles (linear interpolation) of that week's counts in all
     earlier years present in the slice, zero-filled for years without a case
-    that week.  ``zone`` is 'epidemic' above the third quartile, 'alert' above
+    that week.  Only weeks that exist count: week 53 only in years with 53
+    Wednesdays, and no week that begins after the data snapshot (the latest
+    entry date).  ``zone`` is 'epidemic' above the third quartile, 'alert' above
     the median, 'safety' above the first quartile and 'success' otherwise;
     null with fewer than ``min_years`` earlier years.
 
@@ -425,8 +427,8 @@ def endemic_channel(notifications: DataFrame, members: DataFrame, min_years: int
     so the grid is built from one row of two arrays rather than a cross join,
     and each week's history is a window over at most one row per year.
     """
-    valid = (F.col("ANO_EPI").rlike(r"^[0-9]{4}$")
-             & F.col("SE").rlike(r"^(0[1-9]|[1-4][0-9]|5[0-3])$"))
+    valid = (F.col("ANO_EPI").rlike(r"^[0-9]{4}\z")
+             & F.col("SE").rlike(r"^(0[1-9]|[1-4][0-9]|5[0-3])\z"))
     weekly = (
         _slice(notifications, members).where(valid)
         .groupBy(F.col("ANO_EPI").alias("ano_epi"), F.col("SE").alias("se"))
@@ -437,7 +439,14 @@ def endemic_channel(notifications: DataFrame, members: DataFrame, min_years: int
         .select(F.explode("_years").alias("ano_epi"), "_weeks")
         .select("ano_epi", F.explode("_weeks").alias("se"))
     )
-    dense = grid.join(weekly, ["ano_epi", "se"], "left").withColumn("n", F.coalesce("n", F.lit(0)).cast("bigint"))
+    new_year = F.make_date(F.col("ano_epi").cast("int"), F.lit(1), F.lit(1))
+    first_wednesday = F.date_add(new_year, F.pmod(F.lit(4) - F.dayofweek(new_year), F.lit(7)))
+    wednesday = F.date_add(first_wednesday, 7 * (F.col("se").cast("int") - 1))
+    snapshot = notifications.agg(F.max(lenient_date("DT_DIGITA")).alias("_snapshot"))
+    # One row: a bounded broadcast.
+    begun = (grid.where(F.year(wednesday) == F.col("ano_epi").cast("int"))
+             .join(F.broadcast(snapshot), F.date_sub(wednesday, 3) <= F.col("_snapshot")).drop("_snapshot"))
+    dense = begun.join(weekly, ["ano_epi", "se"], "left").withColumn("n", F.coalesce("n", F.lit(0)).cast("bigint"))
     earlier = Window.partitionBy("se").orderBy("ano_epi").rowsBetween(Window.unboundedPreceding, -1)
     with_history = dense.select(
         "ano_epi", "se", "n",
@@ -461,7 +470,14 @@ weekly AS (
   WHERE regexp_full_match(ANO_EPI, '[0-9]{{4}}') AND regexp_full_match(SE, '0[1-9]|[1-4][0-9]|5[0-3]')
   GROUP BY ALL
 ),
-grid AS (SELECT y.ano_epi, w.se FROM (SELECT DISTINCT ano_epi FROM weekly) y, (SELECT DISTINCT se FROM weekly) w),
+snap AS (SELECT max({sql_date('DT_DIGITA')}) AS day FROM notifications),
+jan AS (SELECT DISTINCT ano_epi, make_date(CAST(ano_epi AS INTEGER), 1, 1) AS first FROM weekly),
+grid AS (
+  SELECT ano_epi, se
+  FROM (SELECT ano_epi, se, first + CAST((10 - dayofweek(first)) % 7 + 7 * (CAST(se AS INTEGER) - 1) AS INTEGER) AS wed
+        FROM jan, (SELECT DISTINCT se FROM weekly)), snap
+  WHERE year(wed) = CAST(ano_epi AS INTEGER) AND wed - 3 <= snap.day
+),
 dense AS (SELECT grid.ano_epi, grid.se, coalesce(weekly.n, 0) AS n FROM grid LEFT JOIN weekly USING (ano_epi, se)),
 hist AS (
   SELECT ano_epi, se, n,

@@ -395,13 +395,15 @@ def surveillance_run(spark: SparkSession, folder: str) -> DataFrame:
 
 # Streams ------------------------------------------------------------------------
 
-def _stream_of(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``name`` of ``folder`` read as a stream of its files, one file per batch."""
+def _stream_of(spark: SparkSession, folder: str, name: str, files_per_batch: int = 200) -> DataFrame:
+    """The table ``name`` of ``folder``, one file or a folder of part files, read as a stream of its files.
+
+    The path is given as a pattern that only the table matches: a stream
+    takes a single file in that form only.
+    """
     schema = read_table(spark, folder, name).schema
-    return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", f"{name}.parquet")
-            .option("maxFilesPerTrigger", 1)
-            .parquet(folder))
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+            .parquet(f"{folder}/{name}.parque[t]"))
 
 
 def streaming_regional_slice(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,16 +30,15 @@ CSV_OPTIONS = {
 def write_csv(df: DataFrame, path: str, order: Sequence[Column | str] = (), single_file: bool = True) -> str:
     """Write ``df`` as CSV ordered by ``order`` into a new version folder under ``path``; return it.
 
-    ``single_file`` produces one file, as downstream consumers expect; the
-    final merge of sorted ranges then runs in one task.  Without it the
+    ``single_file`` produces one file, as downstream consumers expect, sorted
+    by the one task that writes it.  Without it the
     rows are range-partitioned and each part file holds one ordered range,
     so parts read in name order are globally sorted.
     """
-    out = df
+    out = df.repartition(1) if single_file else df
     if order:
-        out = out.orderBy(*order)
-    if single_file:
-        out = out.coalesce(1)
+        # A single partition is sorted in place: merged partitions need not keep the order they had.
+        out = out.sortWithinPartitions(*order) if single_file else out.orderBy(*order)
     target = new_version(path)
     out.write.mode("errorifexists").options(**CSV_OPTIONS).csv(target)
     return target

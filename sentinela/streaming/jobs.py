@@ -93,10 +93,16 @@ def _current(audits: DataFrame) -> DataFrame:
 
 
 def _read_log(spark: SparkSession, path: str) -> DataFrame | None:
-    """A Parquet table written by an earlier batch, or None before the first one."""
+    """A Parquet table written by an earlier batch, or None before the first one.
+
+    Any other failure to read it is an error: without its log a stream could
+    take an older delivery for the current one.
+    """
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
