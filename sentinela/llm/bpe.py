@@ -3,8 +3,9 @@
 Texts are split into pre-tokens by the vocabulary's pattern.  Consecutive
 documents travel in blocks of about ``BLOCK`` bytes of text, which hold their
 distinct pre-tokens once and, for every position, the number of the one there.
-A shuffle by pre-token brings the requests of all blocks for it together, it is
-encoded once, and its ids go back to the blocks that asked.  There they are put
+A shuffle by pre-token (in compressed lists, one for each block and part of the
+shuffle) brings the requests of all blocks for it together, it is encoded once,
+and its ids go back to the blocks that asked.  There they are put
 in the order of the positions.  A frequent word costs one request per block,
 however often it occurs.
 
@@ -16,8 +17,9 @@ from __future__ import annotations
 import base64
 import functools
 import hashlib
+import zlib
+from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -33,8 +35,6 @@ from sentinela.llm.blocks import cut, named, unpack, write
 #: How the byte-level vocabularies split a text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK = 16 << 20
-#: Requests that a task answers before it sends the answers off.
-ANSWERS = 1_000_000
 
 
 def read_vocabulary(path: str) -> bytes:
@@ -61,7 +61,7 @@ class WordEncoder(dict):
         self.vocabulary = vocabulary
 
     def __missing__(self, word: str) -> bytes:
-        ids = self[word] = np.array(word_bpe(self.vocabulary).encode_ordinary(word), "<u4").tobytes()
+        ids = self[word] = array("I", word_bpe(self.vocabulary).encode_ordinary(word)).tobytes()
         return ids
 
 
@@ -85,16 +85,19 @@ def number_words(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
     return [words[i] for i in order], rank[places], np.array([len(f) for f in found], np.int64)
 
 
-def join_ids(places: np.ndarray, sizes: np.ndarray, ids: list[bytes]) -> pa.Array:
-    """One binary value per text: the ids of the words at its positions, in order."""
-    lengths = np.array([len(i) // 4 for i in ids], np.int64)
-    flat = np.frombuffer(b"".join(ids), "<u4")
-    starts = np.cumsum(lengths) - lengths
-    used = lengths[places]
-    ends = np.concatenate([[0], np.cumsum(used)])
-    joined = flat[np.repeat(starts[places] - ends[:-1], used) + np.arange(ends[-1])]
-    offsets = 4 * ends[np.concatenate([[0], np.cumsum(sizes)])]
-    return pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(joined)])
+class Pieces:
+    """Byte strings by number, and their joins for arrays of numbers."""
+
+    def __init__(self, pieces: list[bytes], width: int = 1):
+        self.lengths = np.array([len(p) for p in pieces], np.int64) // width
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.flat = np.frombuffer(b"".join(pieces), f"<u{width}")
+
+    def join(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The joined pieces, and where each number's piece starts (one more entry for the end)."""
+        used = self.lengths[numbers]
+        ends = np.concatenate([[0], np.cumsum(used)])
+        return self.flat[np.repeat(self.starts[numbers] - ends[:-1], used) + np.arange(ends[-1])], ends
 
 
 def encode(df: DataFrame, vocabulary: bytes, text: str = "text", ids: str = "ids") -> DataFrame:
@@ -106,6 +109,7 @@ def encode(df: DataFrame, vocabulary: bytes, text: str = "text", ids: str = "ids
     others = [c for c in df.columns if c.lower() not in (ids.lower(), text.lower())]
     rows = df.select(*[F.col(f"`{c}`") for c in others], F.coalesce(F.col(text), F.lit("")).alias("__text"))
     schema = T.StructType(rows.schema.fields[:-1]).add(ids, "binary")
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in cut(batches, "__text", BLOCK):
@@ -120,27 +124,24 @@ def encode(df: DataFrame, vocabulary: bytes, text: str = "text", ids: str = "ids
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, listed in zip(batch["block"].to_pylist(), batch["words"], strict=True):
-                words = unpack(listed.as_py())["word"].combine_chunks()
-                yield pa.RecordBatch.from_arrays(
-                    [words, pa.array(np.full(len(words), block)), pa.array(np.arange(len(words), dtype=np.int32))],
-                    ["word", "block", "number"])
+                words = unpack(listed.as_py())
+                part = np.fromiter((zlib.crc32(w.encode()) % parts for w in words["word"].to_pylist()), np.int64)
+                order = np.argsort(part, kind="stable")
+                words = words.append_column("number", pa.array(np.arange(len(words), dtype=np.int32))).take(order)
+                cuts = np.searchsorted(part[order], np.arange(parts + 1))
+                found = np.flatnonzero(np.diff(cuts))
+                asked = [write(words.slice(cuts[i], cuts[i + 1] - cuts[i]).combine_chunks()) for i in found]
+                yield pa.RecordBatch.from_pydict(
+                    {"part": found, "block": np.full(len(found), block), "asked": pa.array(asked, pa.binary())})
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, held = WordEncoder(vocabulary), []
-        for batch in chain(batches, [None]):
-            if batch is not None:
-                found = pa.array(map(encoder.__getitem__, batch["word"].to_pylist()), pa.binary())
-                held.append(pa.table([batch["block"], batch["number"], found], ["block", "number", "ids"]))
-            if held and (batch is None or sum(map(len, held)) >= ANSWERS):
-                # One compressed value for each block, instead of a row for each word.
-                table = pa.concat_tables(held).sort_by([("block", "ascending"), ("number", "ascending")])
-                blocks = table["block"].to_numpy()
-                starts = np.flatnonzero(np.r_[True, blocks[1:] != blocks[:-1]])
-                packed = [write(table.slice(start, size).select(["number", "ids"]).combine_chunks())
-                          for start, size in zip(starts, np.diff([*starts, len(blocks)]), strict=True)]
-                yield pa.RecordBatch.from_pydict({"block": blocks[starts], "answers": packed})
-                encoder.clear()
-                held = []
+        encoder = WordEncoder(vocabulary)
+        for batch in batches:
+            for block, asked in zip(batch["block"].to_pylist(), batch["asked"], strict=True):
+                words = unpack(asked.as_py())
+                found = pa.array(list(map(encoder.__getitem__, words["word"].to_pylist())), pa.binary())
+                yield pa.RecordBatch.from_pydict({
+                    "block": [block], "answers": [write(pa.table([words["number"], found], ["number", "ids"]))]})
 
     def assemble(blocks: pa.Table, answers: pa.Table) -> pa.Table:
         known: dict[int, bytes] = {}
@@ -154,14 +155,17 @@ def encode(df: DataFrame, vocabulary: bytes, text: str = "text", ids: str = "ids
             sizes = rest["__size"].to_numpy()
             places = pa.decompress(block["places"], 4 * int(sizes.sum()), "zstd", asbytes=True)
             places = np.frombuffer(places, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
-            column = join_ids(places, sizes, found).cast(pa.binary())
+            joined, ends = Pieces(found, 4).join(places)
+            offsets = 4 * ends[np.concatenate([[0], np.cumsum(sizes)])]
+            column = pa.Array.from_buffers(
+                pa.large_binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(joined)]).cast(pa.binary())
             parts.append(rest.drop_columns("__size").append_column(ids, column))
         return pa.concat_tables(parts)
 
     blocks = rows.mapInArrow(pack, "block long, words binary, places binary, rows binary").repartition("block")
     # Both uses of the blocks read all columns, so that they share one shuffle.
-    answers = (blocks.mapInArrow(ask, "word string, block long, number int")
-               .repartition("word").mapInArrow(answer, "block long, answers binary"))
+    answers = (blocks.mapInArrow(ask, "part long, block long, asked binary")
+               .repartition("part").mapInArrow(answer, "block long, answers binary"))
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(assemble, schema)
 
 
@@ -197,6 +201,13 @@ def decode_rows(df: DataFrame, vocabulary: bytes, ids: str = "ids", text: str =
     return rows.mapInPandas(restore, T.StructType(rows.schema.fields[:-1]).add(text, "binary"))
 
 
+@functools.lru_cache(maxsize=2)
+def _digest_tables(vocabulary: bytes) -> tuple[Pieces, Pieces]:
+    """What each id stands for, and its decimal digits with a comma."""
+    tokens = token_bytes(vocabulary)
+    return Pieces(tokens), Pieces([b"%d," % i for i in range(len(tokens))])
+
+
 def digests(df: DataFrame, vocabulary: bytes, ids: str = "ids") -> DataFrame:
     """``df`` with the ids replaced by ``n_tokens`` and SHA-256 digests of the decimal ids and of the decoded bytes."""
     others = [c for c in df.columns if c != ids]
@@ -207,14 +218,13 @@ def digests(df: DataFrame, vocabulary: bytes, ids: str = "ids") -> DataFrame:
 
     def digest(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            table = token_bytes(vocabulary)
-            decimal = [str(i) for i in range(len(table))]
+            tokens, decimal = _digest_tables(vocabulary)
             found = []
             for packed in frame.pop("__ids"):
-                numbers = np.frombuffer(packed, "<u4").tolist()
-                listed = ",".join(map(decimal.__getitem__, numbers)).encode()
+                numbers = np.frombuffer(packed, "<u4")
+                listed = decimal.join(numbers)[0][:-1]
                 found.append((len(numbers), hashlib.sha256(listed).hexdigest(),
-                              hashlib.sha256(decode(packed, table)).hexdigest()))
+                              hashlib.sha256(tokens.join(numbers)[0]).hexdigest()))
             frame[["n_tokens", "ids_sha256", "decoded_sha256"]] = found
             yield frame
 
