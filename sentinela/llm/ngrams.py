@@ -27,7 +27,9 @@ from sentinela.llm.words import Words, mix
 
 ORDER = 3
 BACKOFF = 0.4
-BLOCK = 8 << 20
+BLOCK = 3 << 20
+#: Hash bits kept: among 3e13 different n-grams fewer than one in 2,000 shares its hash.
+HASH_BITS = 56
 #: Words of the corpus for each partition of the count tables, and the least number of partitions.
 PARTITION_WORDS = 2_000_000
 MIN_PARTITIONS = 64
@@ -36,16 +38,17 @@ MIN_PARTITIONS = 64
 def grams(words: Words, order: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each n up to ``order`` the hashes of all n-grams and the word each ends at."""
     found = [words.windows(n) for n in range(1, order + 1)]
-    return [(h + np.uint64(n), at + n - 1) for n, (h, at) in enumerate(found, 1)]
+    return [(mix(h + np.uint64(n)) >> np.uint64(64 - HASH_BITS), at + n - 1) for n, (h, at) in enumerate(found, 1)]
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """Sorted 64-bit numbers as differences, most significant bytes first, which compress well."""
-    return np.diff(values, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+def _pack(numbers: np.ndarray) -> bytes:
+    """64-bit numbers byte by byte, so that bytes which are mostly 0 compress to little."""
+    return pa.compress(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
 
 
-def _values(planes: bytes) -> np.ndarray:
-    return np.cumsum(np.frombuffer(planes, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel(), dtype=np.uint64)
+def _unpack(packed: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 8 * size, "zstd", asbytes=True), np.uint8)
+    return planes.reshape(8, size).T.copy().view("<u8").ravel()
 
 
 def score_words(words: Words, found: list, counts: list[np.ndarray], total: int) -> np.ndarray:
@@ -71,7 +74,7 @@ def backoff_scores(df: DataFrame, key: str = "doc_id", text: str = "text", order
     rows = df.select(F.col(key), F.coalesce(F.col(text), F.lit("")).alias("__text"))
     total = rows.agg(F.sum(F.regexp_count("__text", F.lit(r"[^\x20\x09-\x0D]+")))).first()[0] or 0
     parts = max(MIN_PARTITIONS, total // PARTITION_WORDS)
-    edges = np.array([part * 2**64 // parts for part in range(1, parts)], np.uint64)
+    edges = np.array([part * 2**HASH_BITS // parts for part in range(1, parts)], np.uint64)
     schema = T.StructType([rows.schema[key], *T.StructType.fromDDL(
         "n_words long, log_score double, perplexity double").fields])
 
@@ -86,24 +89,22 @@ def backoff_scores(df: DataFrame, key: str = "doc_id", text: str = "text", order
                 hashes, counts = np.unique(hashes, return_counts=True)
                 cuts = [0, *np.searchsorted(hashes, edges), len(hashes)]
                 yield pd.DataFrame([
-                    (part, block, _planes(hashes[a:b]), counts[a:b].astype(np.uint32).tobytes())
+                    (part, block, b - a, _pack(np.diff(hashes[a:b], prepend=np.uint64(0))), _pack(counts[a:b]))
                     for part, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a],
-                    columns=["part", "block", "grams", "counts"])
+                    columns=["part", "block", "size", "grams", "counts"])
 
     def add(group: pd.DataFrame) -> pd.DataFrame:
-        asked = [_values(g) for g in group["grams"]]
-        counts = np.concatenate([np.frombuffer(c, np.uint32) for c in group["counts"]])
+        asked = [np.cumsum(_unpack(g, n), dtype=np.uint64) for g, n in zip(group["grams"], group["size"], strict=True)]
+        counts = np.concatenate([_unpack(c, n) for c, n in zip(group["counts"], group["size"], strict=True)])
         _, place = np.unique(np.concatenate(asked), return_inverse=True)
         totals = np.bincount(place, counts)[place].astype(np.uint64)
-        ends = np.cumsum([len(a) for a in asked])
-        answers = [part.view(np.uint8).reshape(-1, 8).T.tobytes() for part in np.split(totals, ends[:-1])]
-        return pd.DataFrame({"block": group["block"], "part": group["part"], "totals": answers})
+        answers = [_pack(part) for part in np.split(totals, np.cumsum(group["size"])[:-1])]
+        return pd.DataFrame({"block": group["block"], "part": group["part"], "size": group["size"], "totals": answers})
 
     def score(blocks: pa.Table, answers: pa.Table) -> pa.Table:
         # Blocks of the same documents share a name and get the same answer each.
-        by_part = dict(zip(answers["part"].to_pylist(), answers["totals"].to_pylist(), strict=True))
-        totals = [np.frombuffer(by_part[part], np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
-                  for part in sorted(by_part)]
+        by_part = {a["part"]: a for a in answers.to_pylist()}
+        totals = [_unpack(by_part[part]["totals"], by_part[part]["size"]) for part in sorted(by_part)]
         totals = np.concatenate(totals or [np.zeros(0, np.uint64)]).astype(float)
         out = []
         for packed in blocks["rows"].slice(0, 1).to_pylist() * len(blocks):
@@ -123,6 +124,6 @@ def backoff_scores(df: DataFrame, key: str = "doc_id", text: str = "text", order
         return pa.concat_tables(out)
 
     blocks = text_blocks(rows, "__text", BLOCK)
-    answers = (blocks.mapInPandas(ask, "part long, block long, grams binary, counts binary")
-               .groupBy("part").applyInPandas(add, "block long, part long, totals binary"))
+    answers = (blocks.mapInPandas(ask, "part long, block long, size long, grams binary, counts binary")
+               .groupBy("part").applyInPandas(add, "block long, part long, size long, totals binary"))
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
