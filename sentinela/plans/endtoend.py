@@ -62,8 +62,8 @@ def delivery_delay_curve(archives: DataFrame) -> DataFrame:
 
 
 
-def extract_run(lines: DataFrame, members: DataFrame, out_dir: str | None, work_dir: str | None = None,
-                max_reported: int = 1000) -> DataFrame:
+def extract_run(lines: DataFrame, members: DataFrame, out_dir: str | None,
+                work_dir: str | None = None) -> DataFrame:
     """The whole run from raw lines: every yearly file must have the required columns.
 
     The header check runs first, on the header lines alone; any file lacking
@@ -71,7 +71,7 @@ def extract_run(lines: DataFrame, members: DataFrame, out_dir: str | None, work_
     written.  Otherwise the landed rows (``source_file`` = the raw file name)
     go through :func:`sentinela.plans.run.surveillance_run`.
     """
-    failures = layout_check(lines).limit(max_reported).collect()
+    failures = layout_check(lines).collect()
     if failures:
         named = ", ".join(f"{r['file_name']} lacks {r['missing_column']}" for r in failures)
         raise RunFailed(f"required columns absent: {named}")
