@@ -19,7 +19,7 @@ import functools
 import hashlib
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -49,8 +49,12 @@ def ranks_of(vocabulary: bytes) -> dict[bytes, int]:
 
 @functools.lru_cache(maxsize=2)
 def word_bpe(vocabulary: bytes) -> tiktoken.Encoding:
-    """Merges the bytes of single pre-tokens; built once in each Python process."""
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks_of(vocabulary), special_tokens={})
+    """Merges the bytes of single pre-tokens; built once in each Python process.
+
+    Its pattern takes whatever it is given as one pre-token: looking for
+    ``PATTERN`` again would overflow its stack on a very long run of white space.
+    """
+    return tiktoken.Encoding("ranks", pat_str=r"(?s).+", mergeable_ranks=ranks_of(vocabulary), special_tokens={})
 
 
 class WordEncoder(dict):
@@ -60,8 +64,13 @@ class WordEncoder(dict):
         super().__init__()
         self.vocabulary = vocabulary
 
+    @functools.cached_property
+    def encode(self) -> Callable[[str], list[int]]:
+        """Kept here because looking it up by vocabulary compares whole vocabularies, which costs more than a word."""
+        return word_bpe(self.vocabulary).encode_ordinary
+
     def __missing__(self, word: str) -> bytes:
-        ids = self[word] = array("I", word_bpe(self.vocabulary).encode_ordinary(word)).tobytes()
+        ids = self[word] = array("I", self.encode(word)).tobytes()
         return ids
 
 
