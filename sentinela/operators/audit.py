@@ -41,18 +41,16 @@ def _slice(notifications: DataFrame, members: DataFrame) -> DataFrame:
     return slice_rows(notifications, region_from_members(members))
 
 
+def _modal(n: str, year: str = "NU_ANO") -> Column:
+    """The most frequent non-null year of a group, ties to the smallest: the least (-count, year)."""
+    return F.min(F.when(F.col(year).isNotNull(), F.struct((-F.col(n)).alias("n"), F.col(year).alias("year"))))
+
+
 def file_modal_year_of(sliced: DataFrame) -> DataFrame:
     """Per file with slice rows: n_slice and the most frequent NU_ANO (ties to the smallest)."""
     per_year = sliced.groupBy("source_file", "NU_ANO").agg(F.count(F.lit(1)).alias("n"))
-    rank = Window.partitionBy("source_file").orderBy(F.col("n").desc(), F.col("NU_ANO").asc())
-    modal = (
-        per_year.where(F.col("NU_ANO").isNotNull())
-        .withColumn("_r", F.row_number().over(rank))
-        .where(F.col("_r") == 1)
-        .select("source_file", F.col("NU_ANO").alias("modal_year"))
-    )
-    sizes = per_year.groupBy("source_file").agg(F.sum("n").cast("bigint").alias("n_slice"))
-    return sizes.join(modal, "source_file", "left").select("source_file", "n_slice", "modal_year")
+    return per_year.groupBy("source_file").agg(
+        F.sum("n").cast("bigint").alias("n_slice"), _modal("n").getField("year").alias("modal_year"))
 
 
 def file_modal_year(notifications: DataFrame, members: DataFrame) -> DataFrame:
@@ -62,14 +60,16 @@ def file_modal_year(notifications: DataFrame, members: DataFrame) -> DataFrame:
 
 def year_mismatch_of(sliced: DataFrame) -> DataFrame:
     """Per file with a modal year: slice rows whose ANO_EPI is null or differs from it."""
-    per_epi = sliced.groupBy("source_file", "ANO_EPI").agg(F.count(F.lit(1)).alias("n"))
-    modal = file_modal_year_of(sliced).where(F.col("modal_year").isNotNull())
-    differs = F.col("ANO_EPI").isNull() | (F.col("ANO_EPI") != F.col("modal_year"))
-    return (
-        per_epi.join(modal.select("source_file", "modal_year"), "source_file")
-        .groupBy("source_file", "modal_year")
-        .agg(F.sum(F.when(differs, F.col("n")).otherwise(0)).cast("bigint").alias("mismatches"))
+    per_years = sliced.groupBy("source_file", "NU_ANO", "ANO_EPI").agg(F.count(F.lit(1)).alias("n"))
+    # A file has few different years, so its windows are small.
+    found = (
+        per_years.withColumn("_year_n", F.sum("n").over(Window.partitionBy("source_file", "NU_ANO")))
+        .withColumn("modal_year", _modal("_year_n").over(Window.partitionBy("source_file")).getField("year"))
+        .where(F.col("modal_year").isNotNull())
     )
+    differs = F.col("ANO_EPI").isNull() | (F.col("ANO_EPI") != F.col("modal_year"))
+    return found.groupBy("source_file", "modal_year").agg(
+        F.sum(F.when(differs, F.col("n")).otherwise(0)).cast("bigint").alias("mismatches"))
 
 
 def year_mismatch(notifications: DataFrame, members: DataFrame) -> DataFrame:

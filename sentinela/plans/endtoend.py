@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from sentinela.operators.audit import flag_members
 from sentinela.operators.delay import national_delay_curve
 from sentinela.operators.region import region_from_members, slice_rows
-from sentinela.plans.run import RunFailed, surveillance_run
+from sentinela.plans.run import surveillance_run
 from sentinela.schema import SLICE_COLUMNS, SOURCE_COLUMNS
 from sentinela.sources.archives import archive_audit, latest_delivery_merge
-from sentinela.sources.lines import extract_landing, layout_check, yearly_files
+from sentinela.sources.lines import extract_landing, extract_quarantine, layout_check, yearly_files
+from sentinela.sources.versions import new_version
 
 log = logging.getLogger("sentinela.run")
 
@@ -64,17 +65,19 @@ def delivery_delay_curve(archives: DataFrame) -> DataFrame:
 
 def extract_run(lines: DataFrame, members: DataFrame, out_dir: str | None,
                 work_dir: str | None = None) -> DataFrame:
-    """The whole run from raw lines: every yearly file must have the required columns.
+    """The whole run from raw lines of yearly files.
 
-    The header check runs first, on the header lines alone; any file lacking
-    a required column stops the run before a data line is read or an output
-    written.  Otherwise the landed rows (``source_file`` = the raw file name)
-    go through :func:`sentinela.plans.run.surveillance_run`.
+    Files lacking a required column are left out and over-long lines are set
+    aside.  Both are reported, as tables ``<out_dir>/skipped_files`` (file and
+    missing column) and ``<out_dir>/quarantine``, and the number of skipped
+    files is logged.  The landed rows (``source_file`` = the raw file name) go
+    through :func:`sentinela.plans.run.surveillance_run`.
     """
-    failures = layout_check(lines).collect()
-    if failures:
-        named = ", ".join(f"{r['file_name']} lacks {r['missing_column']}" for r in failures)
-        raise RunFailed(f"required columns absent: {named}")
+    skipped = layout_check(lines)
+    log.info("files left out for lack of a required column: %d", skipped.select("file_name").distinct().count())
+    if out_dir:
+        skipped.write.parquet(new_version(f"{out_dir}/skipped_files"))
+        extract_quarantine(lines).write.parquet(new_version(f"{out_dir}/quarantine"))
     landed = extract_landing(lines).select(F.col("file_name").alias("source_file"), *SOURCE_COLUMNS)
     return surveillance_run(landed, members, out_dir, work_dir=work_dir)
 

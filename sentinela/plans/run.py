@@ -1,25 +1,20 @@
 """The whole surveillance run: national rows to the regional slice and the delay curve.
 
-Plan.  The national table is read once.  That single pass maps every row
-to a group key and aggregates:
+Plan.  The national table is read once and staged in the shared folder:
 
-* a regional row keeps its 49 slice columns in the key, so identical
-  regional rows collapse into one group with a multiplicity;
-* any other row keeps only (file, complete, onset day, delay), the cell
-  of the delay histogram.
+* a regional row keeps its slice columns;
+* any other row keeps only what the delay curve and the reports need: its
+  file, its onset day and its delay.  Its other columns are null, which
+  Parquet stores in next to nothing.
 
-Partial aggregation runs inside each scan task, so what crosses the
-network is the slice (a few percent of rows, deduplicated) plus a bounded
-set of cells, however skewed the files or municipalities are.  The staged
-result is checkpointed to the shared folder: lineage is cut, a lost
-executor never forces a second read of the input, and both outputs and
-every report come from the same read.
+Staging needs no shuffle, so it is as even as the input's files, however
+often a row is repeated and however skewed files or municipalities are.  The
+staged table cuts lineage: a lost executor never forces a second read of the
+input, and both outputs and every report come from the same read.
 
 Guards run on the staged table before anything is written: a missing
 required column, an empty slice or an empty mature cohort stops the run
-with the previous outputs untouched.  Repeated regional rows are expanded
-back from their multiplicity in bounded chunks, so a group of copies
-holding a third of the table still spreads over many tasks.
+with the previous outputs untouched.
 """
 
 from __future__ import annotations
@@ -27,49 +22,30 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sentinela.functions.dates import lenient_date
 from sentinela.functions.text import TOKENS, clean_text, sql_name
 from sentinela.functions.weeks import epi_week, epi_year
+from sentinela.operators.audit import year_mismatch_of
 from sentinela.operators.delay import curve_from_cells, snapshot_of
 from sentinela.operators.region import Region, region_from_members
 from sentinela.schema import MATURITY_DAYS, MAX_DELAY, SLICE_COLUMNS, SMALL_COHORT, SOURCE_COLUMNS
 from sentinela.session import run_dir
 from sentinela.sources.sinks import write_curve, write_slice
 from sentinela.sources.tables import with_source_columns
+from sentinela.sources.versions import new_version
 from sentinela.sqlparts import SLICE_CTE_SQL, cohort_ctes
 
 log = logging.getLogger("sentinela.run")
 
-EXPAND_CHUNK = 1_000_000
 _GROUP_COLS = ("notifier_cod6", "residence_cod6")
 _CODES = ("ID_MUNICIP", "ID_MN_RESI")
 
 
-def expand_counts(df: DataFrame, count_col: str = "n", chunk: int = EXPAND_CHUNK) -> DataFrame:
-    """Repeat each row ``count_col`` times, dropping that column.
-
-    Rows repeated at most ``chunk`` times expand in place.  Larger counts
-    are first cut into chunks that are spread over partitions, so no task
-    emits more than about ``chunk`` copies of one row at a time.
-    """
-    n = F.col(count_col)
-    cols = [c for c in df.columns if c != count_col]
-    small = df.where(n <= chunk).select(*cols, F.explode(F.sequence(F.lit(1), n)).alias("_copy"))
-    big = (
-        df.where(n > chunk)
-        .withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((n - 1) / chunk).cast("long"))))
-        .withColumn("_size", F.least(n - F.col("_chunk") * chunk, F.lit(chunk)))
-        .repartition("_chunk", *cols)
-        .select(*cols, F.explode(F.sequence(F.lit(1), F.col("_size"))).alias("_copy"))
-    )
-    return small.unionByName(big).drop("_copy")
-
-
 def stage(notifications: DataFrame, region: Region, max_delay: int = MAX_DELAY) -> DataFrame:
-    """One pass over the national rows into slice groups and delay cells (see module docs).
+    """Every national row with what the slice, the curve and the reports need of it (see module docs).
 
     Only the two code columns are cleaned before the member lookups; the
     other source columns are cleaned for regional rows alone.
@@ -111,17 +87,15 @@ def stage(notifications: DataFrame, region: Region, max_delay: int = MAX_DELAY)
                  if c in SOURCE_COLUMNS and c not in _CODES else n)
         return F.expr(f"CASE WHEN {member} THEN {value} END").alias(c)
 
-    keyed = looked.select(
+    return looked.select(
         "source_file",
         in_slice.alias("in_slice"),
         complete.alias("complete"),
         F.when(bounded, F.col("_onset")).alias("onset"),
         F.when(bounded, delay).alias("delay"),
-        "_entry",
+        F.col("_entry").alias("entry"),
         *[kept(c) for c in (*SLICE_COLUMNS, *_GROUP_COLS)],
     )
-    keys = [c for c in keyed.columns if c != "_entry"]
-    return keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.max("_entry").alias("max_entry"))
 
 
 @dataclass(frozen=True)
@@ -150,46 +124,38 @@ class Run:
         return F.coalesce(unchecked.agg(F.max("n_base")).scalar(), F.lit(0)).cast("bigint")
 
     @property
-    def slice_groups(self) -> DataFrame:
+    def slice_rows(self) -> DataFrame:
         return self.staged.where("in_slice")
 
     @property
     def regional_slice(self) -> DataFrame:
-        return expand_counts(self.slice_groups.select(*SLICE_COLUMNS, "n"))
+        return self.slice_rows.select(*SLICE_COLUMNS)
 
     @property
     def file_funnel(self) -> DataFrame:
         return self.staged.groupBy("source_file").agg(
-            F.sum("n").cast("bigint").alias("national_rows"),
-            F.sum(F.when(F.col("in_slice"), F.col("n")).otherwise(0)).cast("bigint").alias("regional_rows"))
+            F.count(F.lit(1)).alias("national_rows"), F.count_if("in_slice").alias("regional_rows"))
 
     @property
     def year_mismatch(self) -> DataFrame:
-        per_year = self.slice_groups.groupBy("source_file", "NU_ANO").agg(F.sum("n").alias("c"))
-        rank = Window.partitionBy("source_file").orderBy(F.col("c").desc(), F.col("NU_ANO").asc())
-        modal = (per_year.where(F.col("NU_ANO").isNotNull()).withColumn("_r", F.row_number().over(rank))
-                 .where("_r = 1").select("source_file", F.col("NU_ANO").alias("modal_year")))
-        per_epi = self.slice_groups.groupBy("source_file", "ANO_EPI").agg(F.sum("n").alias("c"))
-        differs = F.col("ANO_EPI").isNull() | (F.col("ANO_EPI") != F.col("modal_year"))
-        return per_epi.join(modal, "source_file").groupBy("source_file", "modal_year").agg(
-            F.sum(F.when(differs, F.col("c")).otherwise(0)).cast("bigint").alias("mismatches"))
+        return year_mismatch_of(self.slice_rows)
 
     @property
     def silent_members(self) -> DataFrame:
-        seen = (self.slice_groups.select(F.explode(F.array("notifier_cod6", "residence_cod6")).alias("cod6"))
+        seen = (self.slice_rows.select(F.explode(F.array("notifier_cod6", "residence_cod6")).alias("cod6"))
                 .where(F.col("cod6").isNotNull()).distinct())
         return self.region.members.join(seen, "cod6", "left_anti").select("cod6", "nome", "uf")
 
     @property
     def cases_by_epi_year(self) -> DataFrame:
-        return (self.slice_groups.where(F.col("ANO_EPI").isNotNull())
-                .groupBy(F.col("ANO_EPI").alias("ano_epi")).agg(F.sum("n").cast("bigint").alias("n")))
+        return (self.slice_rows.where(F.col("ANO_EPI").isNotNull())
+                .groupBy(F.col("ANO_EPI").alias("ano_epi")).agg(F.count(F.lit(1)).alias("n")))
 
     @property
     def summary(self) -> DataFrame:
         return self.staged.agg(
-            F.sum("n").cast("bigint").alias("national_rows"),
-            F.sum(F.when(F.col("in_slice"), F.col("n")).otherwise(0)).cast("bigint").alias("slice_rows"),
+            F.count(F.lit(1)).alias("national_rows"),
+            F.count_if("in_slice").alias("slice_rows"),
         ).select(
             "national_rows",
             "slice_rows",
@@ -217,7 +183,7 @@ def prepare_run(notifications: DataFrame, members: DataFrame, maturity: int = MA
     # The histogram cells are bounded by calendar days x delays, so they are kept in memory
     # for the guards, the curve and the summary; a lost block is recomputed from the staged table.
     cells = landed.groupBy("complete", "onset", "delay").agg(
-        F.sum("n").alias("n"), F.max("max_entry").alias("max_entry")).persist()
+        F.count(F.lit(1)).alias("n"), F.max("entry").alias("max_entry")).persist()
     return Run(landed, region, cells, maturity, max_delay)
 
 
@@ -238,9 +204,10 @@ def surveillance_run(notifications: DataFrame, members: DataFrame, out_dir: str
     cohort, then writes ``<out_dir>/regional_slice`` (one CSV sorted by
     ANO_EPI then SE, nulls last) and ``<out_dir>/delay_curve`` (one CSV
     ordered by dias), each as a new version that replaces the earlier one
-    for readers (``sources.versions.read_latest``).  Per-file funnels, year
-    mismatches and silent members are logged.  With ``out_dir`` None the
-    guards and reports run but no output is written.  The staged table goes
+    for readers (``sources.versions.read_latest``).  The per-file reports
+    ``<out_dir>/file_funnel`` and ``<out_dir>/year_mismatch`` are written as
+    tables in the same way, and silent members are logged.  With ``out_dir``
+    None the guards run but nothing is written.  The staged table goes
     to ``work_dir`` (default: a fresh folder under the shared folder).
     """
     run = prepare_run(notifications, members, maturity, max_delay, work_dir=work_dir)
@@ -255,11 +222,8 @@ def surveillance_run(notifications: DataFrame, members: DataFrame, out_dir: str
         if out_dir:
             write_curve(run.curve, f"{out_dir}/delay_curve")
             write_slice(run.regional_slice, f"{out_dir}/regional_slice")
-        for row in run.file_funnel.orderBy("source_file").collect():
-            log.info("%s: %d national -> %d regional", row["source_file"], row["national_rows"],
-                     row["regional_rows"])
-        for row in run.year_mismatch.where("mismatches > 0").orderBy("source_file").collect():
-            log.info("%s: %d cases with ANO_EPI != %s", row["source_file"], row["mismatches"], row["modal_year"])
+            run.file_funnel.write.parquet(new_version(f"{out_dir}/file_funnel"))
+            run.year_mismatch.write.parquet(new_version(f"{out_dir}/year_mismatch"))
         silent = sorted(str(r["nome"]) for r in run.silent_members.collect())
         log.info("members without any notification: %d %s", len(silent), ", ".join(silent))
     finally:

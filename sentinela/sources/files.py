@@ -19,6 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentinela.schema import FILE_PREFIX, REQUIRED_COLUMNS
+from sentinela.sources.lines import split_csv_line
+
+#: Holds the text of lines whose number of fields differs from the header's.
+MISFIT = "__misfit_line"
 
 
 def list_yearly_files(spark: SparkSession, folder: str, prefix: str = FILE_PREFIX) -> list[str]:
@@ -69,8 +73,9 @@ def read_yearly_csv(spark: SparkSession, folder: str, prefix: str = FILE_PREFIX,
 
     Every value is text and ``source_file`` names the file.  Raises when there
     is no file or a file lacks a required column, before any row is read.
-    ``mode`` is the CSV parse mode: PERMISSIVE pads short lines and truncates
-    long ones; FAILFAST rejects both.
+    ``mode`` is the CSV parse mode: PERMISSIVE pads short lines and leaves out
+    lines with more fields than the header (:func:`over_long_lines` has
+    them); FAILFAST rejects both.
     """
     paths = list_yearly_files(spark, folder, prefix)
     if not paths:
@@ -83,11 +88,17 @@ def read_yearly_csv(spark: SparkSession, folder: str, prefix: str = FILE_PREFIX,
     parts = []
     for header, members in groups.items():
         names = list(dict.fromkeys(header))
-        schema = ", ".join(f"`{n}` string" for n in _unique_names(header))
+        columns = _unique_names(header)
+        schema = ", ".join(f"`{n}` string" for n in [*columns, MISFIT])
+        # A misfit line that fills the last column has too many fields; one that doesn't may have.
+        short = F.col(f"`{columns[-1]}`").isNull() & (F.size(split_csv_line(MISFIT)) <= len(header))
         df = (spark.read.schema(schema)
               .options(header="true", escape='"', quote='"', mode=mode, enforceSchema="true",
+                       # With pruned columns the reader no longer compares a line's width with the header's.
+                       columnNameOfCorruptRecord=MISFIT, columnPruning="false",
                        ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
-              .csv(members))
+              .csv(members)
+              .where(F.col(MISFIT).isNull() | short))
         kept = [F.col(f"`{n}`").alias(n) for n in names]
         parts.append(df.select(F.col("_metadata.file_name").alias("source_file"), *kept))
     out = parts[0]
@@ -96,6 +107,17 @@ def read_yearly_csv(spark: SparkSession, folder: str, prefix: str = FILE_PREFIX,
     return out
 
 
+def over_long_lines(spark: SparkSession, folder: str, prefix: str = FILE_PREFIX) -> DataFrame:
+    """Lines of yearly files with more fields than their header: (source_file, n_fields, n_header, line)."""
+    out = spark.createDataFrame([], "source_file string, n_fields int, n_header int, line string")
+    for header, members in layouts(spark, list_yearly_files(spark, folder, prefix)).items():
+        lines = spark.read.text(members).select(
+            F.col("_metadata.file_name").alias("source_file"), F.size(split_csv_line("value")).alias("n_fields"),
+            F.lit(len(header)).alias("n_header"), F.col("value").alias("line"))
+        out = out.union(lines.where("n_fields > n_header"))
+    return out
+
+
 def _unique_names(header: Sequence[str]) -> list[str]:
     """Header names made unique the way dataframe readers do (later repeats get .1, .2, ...)."""
     seen: dict[str, int] = {}

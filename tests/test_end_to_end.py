@@ -119,21 +119,18 @@ def test_delivery_jobs_agree_with_the_merge(spark):
     assert_matches(endtoend.delivery_delay_curve(archives), delay.NATIONAL_DELAY_CURVE_SQL, con)
 
 
-def test_extract_run_checks_every_file_first(spark, scratch):
-    from pyspark.sql import functions as F
-
-    from sentinela.plans.run import RunFailed
+def test_extract_run_reports_and_skips_files_without_required_columns(spark, scratch):
     from sentinela.sources import lines as L
+    from sentinela.sources.versions import read_latest
     folder = data_dir(FOLDER)
     el, members = read_extract_lines(spark, folder), read_region_members(spark, folder)
-    assert L.layout_check(el).count() > 0
-    with pytest.raises(RunFailed):
-        endtoend.extract_run(el, members, f"{scratch}/out", work_dir=f"{scratch}/w0")
-    bad = [r["file_name"] for r in L.layout_check(el).collect()]
-    good = el.where(~F.col("file_name").isin(*bad))
-    summary = endtoend.extract_run(good, members, f"{scratch}/out", work_dir=f"{scratch}/w1").first()
-    assert summary["national_rows"] == L.extract_landing(good).count()
-    assert summary["slice_rows"] == endtoend.extract_regional_slice(good, members).count()
+    bad = {r["file_name"] for r in L.layout_check(el).collect()}
+    summary = endtoend.extract_run(el, members, f"{scratch}/out", work_dir=f"{scratch}/w").first()
+    assert bad and {r["file_name"] for r in read_latest(spark, f"{scratch}/out/skipped_files").collect()} == bad
+    assert not bad & {r["source_file"] for r in read_latest(spark, f"{scratch}/out/file_funnel").collect()}
+    assert read_latest(spark, f"{scratch}/out/quarantine").count() == L.extract_quarantine(el).count()
+    assert summary["national_rows"] == L.extract_landing(el).count()
+    assert summary["slice_rows"] == endtoend.extract_regional_slice(el, members).count()
 
 
 def test_delivery_run_matches_the_merge(spark, scratch):

@@ -91,7 +91,9 @@ def test_parse_modes(spark, tmp_path):
         "NU_ANO,ID_MUNICIP,ID_MN_RESI,SEM_PRI\n2025,530010,530010,202510\n2025,530010\n2025,1,2,3,4\n",
         encoding="utf-8")
     rows = FS.read_yearly_csv(spark, str(folder)).orderBy("SEM_PRI").collect()
-    assert len(rows) == 3
-    assert [r["SEM_PRI"] for r in rows] == [None, "202510", "3"]
+    assert [r["SEM_PRI"] for r in rows] == [None, "202510"]
+    assert FS.read_yearly_csv(spark, str(folder)).count() == 2
+    assert [tuple(r) for r in FS.over_long_lines(spark, str(folder)).collect()] == [
+        ("CHIKBR25.csv", 5, 4, "2025,1,2,3,4")]
     with pytest.raises(Exception):
         FS.read_yearly_csv(spark, str(folder), mode="FAILFAST").collect()

@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 
 from sentinela.operators import audit, delay, region
 from sentinela.plans import run as R
+from sentinela.schema import SLICE_COLUMNS
+from sentinela.sources.tables import read_notifications, read_region_members
+from sentinela.sources.versions import read_latest
 from tests import fixtures as fx
+from tests.conftest import data_dir
 
 
 def test_slice_rules(spark):
@@ -74,6 +78,9 @@ def test_whole_run_writes_sorted_outputs(spark, scratch):
     keys = [(r["ANO_EPI"], r["SE"]) for r in back.collect()]
     assert keys == sorted(keys, key=lambda k: (k[0] is None, k[0] or "", k[1] is None, k[1] or ""))
     assert keys[-1] == (None, None) and back.count() == 8
+    funnel = read_latest(spark, f"{scratch}/out/file_funnel").collect()
+    assert sum(r["national_rows"] for r in funnel) == 11 and sum(r["regional_rows"] for r in funnel) == 8
+    assert {r["mismatches"] for r in read_latest(spark, f"{scratch}/out/year_mismatch").collect()} == {1}
     dias = [int(r["dias"]) for r in spark.read.option("header", True).csv(curve_files[0]).collect()]
     assert dias == list(range(201))
 
@@ -112,17 +119,31 @@ def test_repeated_rows_stay_repeated(spark):
     assert run.regional_slice.count() == 11
 
 
-def test_expand_counts_splits_large_groups(spark):
-    df = spark.createDataFrame([("a", 25), ("b", 3), ("c", 1)], "k string, n long")
-    got = R.expand_counts(df, chunk=4)
-    assert sorted((r["k"], c) for r, c in [(r, 1) for r in got.collect()]) == sorted(
-        [("a", 1)] * 25 + [("b", 1)] * 3 + [("c", 1)])
+def test_staging_moves_no_row_between_tasks(spark):
+    staged = R.stage(fx.notifications(spark), region.region_from_members(fx.members(spark)))
+    plan = staged._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan and "Aggregate" not in plan
+
+
+def test_whole_run_slice_equals_the_slice_job(spark):
+    folder = data_dir("sf0.01")
+    n, m = read_notifications(spark, folder), read_region_members(spark, folder)
+    got, expected = R.prepare_run(n, m).regional_slice, region.regional_slice(n, m).select(*SLICE_COLUMNS)
+    assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty() and not got.isEmpty()
+
+
+@pytest.mark.parametrize("report", [audit.file_modal_year, audit.year_mismatch])
+def test_year_reports_read_the_table_once(spark, report):
+    folder = data_dir("sf0.001")
+    found = report(read_notifications(spark, folder), read_region_members(spark, folder))
+    scans = [x for x in found._jdf.queryExecution().optimizedPlan().collectLeaves().mkString("\n").split("\n")
+             if "SEM_PRI" in x]
+    assert len(scans) == 1
 
 
 def test_slice_parts_in_name_order_are_sorted(spark, scratch):
     from sentinela.plans import jobs
     from sentinela.sources.sinks import write_slice
-    from tests.conftest import data_dir
     sliced = jobs.regional_slice(spark, data_dir("sf0.01"))
     # Keep the sorted ranges apart; adaptive execution would merge such small ones into one part.
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
