@@ -6,6 +6,9 @@ checks or unpacks each one with the standard library.  Everything else
 (parsing lines into columns, choosing current deliveries, comparing
 versions) runs on the JVM with the same plans as raw CSV lines.
 
+An archive's first line is read on its own, without unpacking the rest, so
+binding columns by header name needs no second decoding.
+
 Parallelism is per archive, since a deflate stream must be read in order;
 unpacked lines are emitted in bounded chunks and, for landing, spread over
 partitions by line key so one large archive does not keep all downstream
@@ -15,6 +18,7 @@ parsing in one task.
 from __future__ import annotations
 
 import io
+import itertools
 import zipfile
 from collections.abc import Iterator
 
@@ -30,6 +34,11 @@ LINES_SCHEMA = "path string, line_no bigint, line string"
 LINE_CHUNK = 20_000
 
 
+def csv_members(zf: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
+    """Non-directory members ending in .csv, any case."""
+    return [i for i in zf.infolist() if not i.is_dir() and i.filename.lower().endswith(".csv")]
+
+
 def audit_archive(content: bytes | None) -> tuple[str, int | None, str | None, int | None]:
     """(status, n_csv, member, csv_bytes) of one archive.
 
@@ -43,7 +52,7 @@ def audit_archive(content: bytes | None) -> tuple[str, int | None, str | None, i
         with zipfile.ZipFile(io.BytesIO(content)) as zf:
             if zf.testzip() is not None:
                 return "corrupt", None, None, None
-            csvs = [i for i in zf.infolist() if not i.is_dir() and i.filename.lower().endswith(".csv")]
+            csvs = csv_members(zf)
     except Exception:
         return "corrupt", None, None, None
     if len(csvs) != 1:
@@ -67,33 +76,44 @@ def _audit_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         })
 
 
-def _lines_of(path: str, content: bytes, member: str) -> Iterator[pd.DataFrame]:
-    nos: list[int] = []
-    texts: list[str] = []
-    with zipfile.ZipFile(io.BytesIO(content)) as zf, zf.open(member) as fh:
-        for no, raw in enumerate(fh, start=1):
-            if raw.endswith(b"\n"):
-                raw = raw[:-1]
-            if raw.endswith(b"\r"):
-                raw = raw[:-1]
-            text = raw.decode("utf-8", errors="replace")
-            if no == 1 and text.startswith("﻿"):
-                text = text[1:]
-            nos.append(no)
-            texts.append(text)
-            if len(nos) >= LINE_CHUNK:
-                yield pd.DataFrame({"path": path, "line_no": nos, "line": texts})
-                nos, texts = [], []
-    if nos:
-        yield pd.DataFrame({"path": path, "line_no": nos, "line": texts})
+def _text(raw: bytes, no: int) -> str:
+    """A physical line without its line end; the first one also without a byte-order mark."""
+    text = raw.removesuffix(b"\n").removesuffix(b"\r").decode("utf-8", errors="replace")
+    return text.removeprefix("\ufeff") if no == 1 else text
+
+
+def _lines_of(path: str, content: bytes) -> Iterator[pd.DataFrame]:
+    with zipfile.ZipFile(io.BytesIO(content)) as zf, zf.open(csv_members(zf)[0]) as fh:
+        numbered = enumerate(fh, start=1)
+        while chunk := [(path, no, _text(raw, no)) for no, raw in itertools.islice(numbered, LINE_CHUNK)]:
+            yield pd.DataFrame(chunk, columns=["path", "line_no", "line"])
 
 
 def _extract_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Lines of the valid archives among those given."""
+    for pdf in batches:
+        for path, content in zip(pdf["path"], pdf["content"]):
+            if audit_archive(content)[0] == "ok":
+                yield from _lines_of(path, content)
+
+
+def _extract_audited_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Lines of archives that are all known to be valid."""
     for pdf in batches:
         for path, content in zip(pdf["path"], pdf["content"]):
-            status, _, member, _ = audit_archive(content)
-            if status == "ok":
-                yield from _lines_of(path, content, member)
+            yield from _lines_of(path, content)
+
+
+def _first_line_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """First lines of archives that can be opened; damage further on is left to the audit."""
+    for pdf in batches:
+        for path, content in zip(pdf["path"], pdf["content"]):
+            try:
+                with zipfile.ZipFile(io.BytesIO(content or b"")) as zf, zf.open(csv_members(zf)[0]) as fh:
+                    first = _text(fh.readline(), 1)
+            except Exception:
+                continue
+            yield pd.DataFrame({"path": [path], "line_no": [1], "line": [first]})
 
 
 def with_year(df: DataFrame, prefix: str = FILE_PREFIX) -> DataFrame:
@@ -107,9 +127,13 @@ def archive_audit(archives: DataFrame, prefix: str = FILE_PREFIX) -> DataFrame:
     return with_year(audited, prefix)
 
 
-def archive_lines(archives: DataFrame, spread: bool = True) -> DataFrame:
-    """Physical lines (path, line_no, line) of the CSV member of every valid archive."""
-    lines = archives.select("path", "content").mapInPandas(_extract_batches, LINES_SCHEMA)
+def archive_lines(archives: DataFrame, spread: bool = True, audited: bool = False) -> DataFrame:
+    """Physical lines (path, line_no, line) of the CSV member of every valid archive.
+
+    ``audited`` says that all archives are known to be valid, which saves checking them again.
+    """
+    unpack = _extract_audited_batches if audited else _extract_batches
+    lines = archives.select("path", "content").mapInPandas(unpack, LINES_SCHEMA)
     return lines.repartition("path", "line_no") if spread else lines
 
 
@@ -119,17 +143,23 @@ def source_file_of(path_col: str = "path", prefix: str = FILE_PREFIX) -> F.Colum
     return F.concat(F.lit(prefix), digits, F.lit(".csv"))
 
 
-def land_archives(archives: DataFrame, prefix: str = FILE_PREFIX):
-    """Land the CSV member of every valid archive, bound by header name."""
-    landing = land_lines(archive_lines(archives), file_col="path")
+def land_archives(archives: DataFrame, prefix: str = FILE_PREFIX, audited: bool = False,
+                  delivered: DataFrame | None = None):
+    """Land the CSV member of every valid archive, bound by header name.
+
+    ``delivered`` may name a table that has these archives among others:
+    reading first lines there costs less than choosing the archives again.
+    """
+    first = (archives if delivered is None else delivered).select("path", "content").mapInPandas(_first_line_batches, LINES_SCHEMA)
+    landing = land_lines(archive_lines(archives, audited=audited), file_col="path", first_lines=first)
     rows = landing.rows.select(
         "path", source_file_of("path", prefix).alias("source_file"), "line_no", *SOURCE_COLUMNS)
     return rows, landing
 
 
-def archive_extract(archives: DataFrame, prefix: str = FILE_PREFIX) -> DataFrame:
+def archive_extract(archives: DataFrame, prefix: str = FILE_PREFIX, audited: bool = False) -> DataFrame:
     """Rows of every valid archive under the year's stable file name."""
-    return land_archives(archives, prefix)[0]
+    return land_archives(archives, prefix, audited)[0]
 
 
 def current_deliveries(audit: DataFrame) -> DataFrame:
@@ -152,7 +182,7 @@ def latest_delivery_merge(archives: DataFrame, prefix: str = FILE_PREFIX) -> Dat
     """
     current = current_deliveries(archive_audit(archives, prefix)).select("path")
     chosen = archives.join(F.broadcast(current), "path", "left_semi")
-    return archive_extract(chosen, prefix)
+    return land_archives(chosen, prefix, audited=True, delivered=archives)[0]
 
 
 def delivery_status_by_year(archives: DataFrame, prefix: str = FILE_PREFIX) -> DataFrame:

@@ -120,9 +120,14 @@ class Landing:
 
 
 def land_lines(lines: DataFrame, file_col: str = "file_name",
-               max_broadcast_files: int = DEFAULT_MAX_BROADCAST_FILES) -> Landing:
-    """Bind every data line of every file to the source columns by header name."""
-    head = headers(lines, file_col)
+               max_broadcast_files: int = DEFAULT_MAX_BROADCAST_FILES,
+               first_lines: DataFrame | None = None) -> Landing:
+    """Bind every data line of every file to the source columns by header name.
+
+    ``first_lines`` holds the files' first lines where they can be had for less than a pass over ``lines``.
+    """
+    first_lines = lines if first_lines is None else first_lines
+    head = headers(first_lines, file_col)
     if _small(head, max_broadcast_files):
         head = F.broadcast(head)
     data = lines.where(F.col("line_no") > 1).select(
@@ -140,7 +145,7 @@ def land_lines(lines: DataFrame, file_col: str = "file_name",
     )
     quarantine = joined.where(F.col("ok") & (F.col("n_fields") > F.col("n_header"))).select(
         file_col, "line_no", "n_fields", "n_header", "line")
-    layout = missing_required(lines, file_col)
+    layout = missing_required(first_lines, file_col)
     return Landing(rows, quarantine, layout)
 
 

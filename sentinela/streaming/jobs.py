@@ -28,8 +28,7 @@ from sentinela.operators.delay import curve_from_cells, delay_cells, delay_pairs
 from sentinela.operators.region import region_from_members, slice_rows
 from sentinela.operators.reports import weekly_counts
 from sentinela.schema import MATURITY_DAYS, MAX_DELAY, SLICE_COLUMNS, SOURCE_COLUMNS
-from sentinela.sources.archives import archive_audit, archive_lines, source_file_of
-from sentinela.sources.lines import land_lines
+from sentinela.sources.archives import archive_audit, archive_extract
 from sentinela.sources.versions import new_version
 
 
@@ -131,9 +130,8 @@ def stream_archive_landing(stream: DataFrame, table: str, log_path: str, checkpo
             # At most one current delivery per two-digit year, so the broadcast sides below are bounded.
             fresh = _current(known).join(audits.select("path"), "path", "left_semi").select("path")
             chosen = arrived.join(F.broadcast(fresh), "path", "left_semi")
-            rows = land_lines(archive_lines(chosen), file_col="path").rows
-            (rows.withColumn("source_file", source_file_of("path"))
-             .write.mode("errorifexists").parquet(f"{table.rstrip('/')}/attempt={attempt}"))
+            rows = archive_extract(chosen, audited=True)
+            rows.write.mode("errorifexists").parquet(f"{table.rstrip('/')}/attempt={attempt}")
             fresh_paths = fresh.withColumn("_fresh", F.lit(True))
             (audits.join(F.broadcast(fresh_paths), "path", "left")
              .withColumn("attempt", F.when(F.col("_fresh"), F.lit(attempt)))
