@@ -173,11 +173,12 @@ def pooled(net: ByteNetwork, texts: list[bytes]) -> np.ndarray:
 
 
 def training_sample(
-    df: DataFrame, text: str, lang: str, key: str, per_language: int
+    df: DataFrame, text: str, lang: str, key: str, per_language: int, piece: int = 2000
 ) -> list[tuple[bytes, str]]:
-    """About ``per_language`` labelled texts of each language, chosen by a hash of ``key``; 2,000 characters of each.
+    """About ``per_language`` labelled texts of each language, chosen by a hash of ``key``; ``piece`` characters of each.
 
-    Only rows that have both a text and a language are used.
+    The piece starts anywhere in the text, at a place that the hash decides, so
+    that later parts of long texts are learned too.  Only rows that have both a text and a language are used.
     """
     rows = df.select(F.col(key).alias("k"), F.col(text).alias("t"), F.col(lang).alias("l")).where(
         F.col(text).isNotNull() & F.col(lang).isNotNull())
@@ -186,8 +187,10 @@ def training_sample(
         return []
     share = F.coalesce(*[F.when(F.col("l") == name, F.lit(2.0 * per_language / n)) for name, n in counts.items()])
     chance = F.pmod(F.xxhash64(F.col("k").cast("string"), F.lit("language sample")), F.lit(1_000_003)) / 1_000_003
+    starts = F.greatest(F.length("t") - piece + 1, F.lit(1))
+    start = F.pmod(F.xxhash64(F.col("k").cast("string"), F.lit("language piece")), starts) + 1
     picked = (rows.where(chance < share)
-              .select("k", "l", F.substring("t", 1, 2000).cast("binary").alias("t"), chance.alias("c"))
+              .select("k", "l", F.substr("t", start.cast("int"), F.lit(piece)).cast("binary").alias("t"), chance.alias("c"))
               .orderBy("c", "k", "t").limit(2 * per_language * len(counts)))
     taken: dict[str, int] = {}
     samples = []
