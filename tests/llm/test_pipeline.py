@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.conftest import data_dir
 
@@ -15,3 +17,14 @@ def test_stages_keep_columns_and_change_rows(spark):
         counts.append(after.count())
         docs = after
     assert counts[0] > counts[1] > counts[2] == counts[3] > 0
+
+
+def test_token_ids_are_decoded_again(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "s", "en", "One two, ñ 3"), (2, "s", None, None), (3, None, "en", "")],
+                                 "doc_id long, source string, lang string, text string")
+    rows = corpus_pipeline.token_ids(spark, docs, "").collect()
+    assert len(rows) == 3 and all(r["round_trip"] for r in rows)
+    # An encoder that gets every text wrong.
+    encode = corpus_pipeline.bpe.encode
+    monkeypatch.setattr(corpus_pipeline.bpe, "encode", lambda df, words: encode(df.withColumn("text", F.lit("other")), words))
+    assert not any(r["round_trip"] for r in corpus_pipeline.token_ids(spark, docs, "").collect())
