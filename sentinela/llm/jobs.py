@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentinela.llm import bpe, language, mixing, neighbours, ngrams, packing, pii, resampling, rules, simhash
+from sentinela.llm import (
+    alignment,
+    bpe,
+    language,
+    mixing,
+    neighbours,
+    ngrams,
+    packing,
+    pages,
+    pii,
+    resampling,
+    rules,
+    simhash,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -87,3 +100,16 @@ def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
     labels = _table(spark, folder, "labels").withColumn("good", (F.col("quality") == 1) & (F.col("toxic") == 0))
     share = labels.agg(F.avg(F.col("good").cast("int"))).first()[0] or 0.0
     return resampling.resample(_table(spark, folder, "documents"), labels.where("good"), share)
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary fit together in every document."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return alignment.alignment_figures(docs, alignment.read_pair(*files))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages_read = _table(spark, folder, "pages").select("page_id", "url", "html")
+    return pages.main_texts(pages_read, pages.learn_weights()).withColumn("n_chars", F.length("text").cast("long"))
