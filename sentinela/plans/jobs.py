@@ -393,6 +393,18 @@ def surveillance_run(spark: SparkSession, folder: str) -> DataFrame:
     return run.surveillance_run(*_nm(spark, folder), out_dir=run_dir(spark, "surveillance_run"))
 
 
+def extract_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole run from raw yearly files, published to the shared folder; what became of each file."""
+    return endtoend.extract_run(read_extract_lines(spark, folder), read_region_members(spark, folder),
+                                f"{run_dir(spark, 'extract_run')}/outputs")
+
+
+def delivery_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole run from ZIP deliveries, published to the shared folder; what became of each archive."""
+    return endtoend.delivery_run(read_archives(spark, folder), read_region_members(spark, folder),
+                                 f"{run_dir(spark, 'delivery_run')}/outputs")
+
+
 # Streams ------------------------------------------------------------------------
 
 def _stream_of(spark: SparkSession, folder: str, name: str, files_per_batch: int = 200) -> DataFrame:

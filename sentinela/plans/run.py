@@ -22,7 +22,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from sentinela.functions.dates import lenient_date
@@ -33,6 +33,7 @@ from sentinela.operators.delay import curve_from_cells, snapshot_of
 from sentinela.operators.region import Region, region_from_members
 from sentinela.schema import MATURITY_DAYS, MAX_DELAY, SLICE_COLUMNS, SMALL_COHORT, SOURCE_COLUMNS
 from sentinela.session import run_dir
+from sentinela.sources.releases import publish
 from sentinela.sources.sinks import write_curve, write_slice
 from sentinela.sources.tables import with_source_columns
 from sentinela.sources.versions import new_version
@@ -194,6 +195,30 @@ class RunFailed(RuntimeError):
     """A guard stopped the run before any output was written."""
 
 
+def check_run(run: Run, small_cohort: int = SMALL_COHORT) -> Row:
+    """The run's summary row; fails on an empty slice or cohort and warns on a small cohort."""
+    figures = run.summary.first()
+    if not figures["slice_rows"]:
+        raise RunFailed("the regional slice is empty; has the municipality code format changed?")
+    if not figures["n_base"]:
+        raise RunFailed("no mature case: the delay curve has no cohort; load earlier years")
+    if figures["n_base"] < small_cohort:
+        log.warning("only %d mature cases; F(d) may be unstable", figures["n_base"])
+    return figures
+
+
+def write_outputs(run: Run, out_dir: str) -> dict[str, str]:
+    """Write slice, curve and per-file reports under ``out_dir``; name and folder of each, for :func:`publish`."""
+    written = {
+        "delay_curve": write_curve(run.curve, f"{out_dir}/delay_curve"),
+        "regional_slice": write_slice(run.regional_slice, f"{out_dir}/regional_slice"),
+    }
+    for name, report in (("file_funnel", run.file_funnel), ("year_mismatch", run.year_mismatch)):
+        written[name] = new_version(f"{out_dir}/{name}")
+        report.write.parquet(written[name])
+    return written
+
+
 def surveillance_run(notifications: DataFrame, members: DataFrame, out_dir: str | None,
                      maturity: int = MATURITY_DAYS, max_delay: int = MAX_DELAY,
                      small_cohort: int = SMALL_COHORT, work_dir: str | None = None) -> DataFrame:
@@ -201,34 +226,25 @@ def surveillance_run(notifications: DataFrame, members: DataFrame, out_dir: str
 
     Checks required columns, stages the national rows once, fails before
     writing when the slice or the mature cohort is empty, warns on a small
-    cohort, then writes ``<out_dir>/regional_slice`` (one CSV sorted by
-    ANO_EPI then SE, nulls last) and ``<out_dir>/delay_curve`` (one CSV
-    ordered by dias), each as a new version that replaces the earlier one
-    for readers (``sources.versions.read_latest``).  The per-file reports
-    ``<out_dir>/file_funnel`` and ``<out_dir>/year_mismatch`` are written as
-    tables in the same way, and silent members are logged.  With ``out_dir``
-    None the guards run but nothing is written.  The staged table goes
-    to ``work_dir`` (default: a fresh folder under the shared folder).
+    cohort, then writes ``regional_slice`` (one CSV sorted by ANO_EPI then SE,
+    nulls last), ``delay_curve`` (one CSV ordered by dias) and the per-file
+    tables ``file_funnel`` and ``year_mismatch`` under ``out_dir``.  All four
+    replace the earlier ones for readers at the same moment
+    (``sources.releases.read_published``).  Silent members are logged.  With
+    ``out_dir`` None the guards run but nothing is written.  The staged table
+    goes to ``work_dir`` (default: a fresh folder under the shared folder).
     """
     run = prepare_run(notifications, members, maturity, max_delay, work_dir=work_dir)
+    spark = run.staged.sparkSession
     try:
-        figures = run.summary.first()
-        if not figures["slice_rows"]:
-            raise RunFailed("the regional slice is empty; has the municipality code format changed?")
-        if not figures["n_base"]:
-            raise RunFailed("no mature case: the delay curve has no cohort; load earlier years")
-        if figures["n_base"] < small_cohort:
-            log.warning("only %d mature cases; F(d) may be unstable", figures["n_base"])
+        figures = check_run(run, small_cohort)
         if out_dir:
-            write_curve(run.curve, f"{out_dir}/delay_curve")
-            write_slice(run.regional_slice, f"{out_dir}/regional_slice")
-            run.file_funnel.write.parquet(new_version(f"{out_dir}/file_funnel"))
-            run.year_mismatch.write.parquet(new_version(f"{out_dir}/year_mismatch"))
+            publish(spark, out_dir, write_outputs(run, out_dir))
         silent = sorted(str(r["nome"]) for r in run.silent_members.collect())
         log.info("members without any notification: %d %s", len(silent), ", ".join(silent))
     finally:
         run.cells.unpersist()
-    return run.staged.sparkSession.createDataFrame([tuple(figures)], SUMMARY_SCHEMA)
+    return spark.createDataFrame([tuple(figures)], SUMMARY_SCHEMA)
 
 
 # Expected-result SQL: the run's summary row.

@@ -8,12 +8,17 @@ import zipfile
 import duckdb
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from sentinela.operators import delay, region
 from sentinela.plans import endtoend
+from sentinela.plans import run as run_plan
+from sentinela.plans.run import RunFailed
 from sentinela.schema import SOURCE_COLUMNS
 from sentinela.sources import archives as A
+from sentinela.sources.releases import published, read_published
 from sentinela.sources.tables import read_archives, read_extract_lines, read_region_members
+from sentinela.sources.versions import read_latest
 from tests.conftest import data_dir
 from tests.oracle import assert_matches, same_rows, spark_rows
 from tests.test_lines import PATTERN, fields, matching
@@ -119,23 +124,86 @@ def test_delivery_jobs_agree_with_the_merge(spark):
     assert_matches(endtoend.delivery_delay_curve(archives), delay.NATIONAL_DELAY_CURVE_SQL, con)
 
 
-def test_extract_run_reports_and_skips_files_without_required_columns(spark, scratch):
-    from sentinela.sources import lines as L
-    from sentinela.sources.versions import read_latest
+def test_extract_run_accounts_for_every_file(spark, scratch, landed_duck):
     folder = data_dir(FOLDER)
     el, members = read_extract_lines(spark, folder), read_region_members(spark, folder)
-    bad = {r["file_name"] for r in L.layout_check(el).collect()}
-    summary = endtoend.extract_run(el, members, f"{scratch}/out", work_dir=f"{scratch}/w").first()
-    assert bad and {r["file_name"] for r in read_latest(spark, f"{scratch}/out/skipped_files").collect()} == bad
-    assert not bad & {r["source_file"] for r in read_latest(spark, f"{scratch}/out/file_funnel").collect()}
-    assert read_latest(spark, f"{scratch}/out/quarantine").count() == L.extract_quarantine(el).count()
-    assert summary["national_rows"] == L.extract_landing(el).count()
-    assert summary["slice_rows"] == endtoend.extract_regional_slice(el, members).count()
-
-
-def test_delivery_run_matches_the_merge(spark, scratch):
-    folder = data_dir("sf0.01")
+    got = {r["file_name"]: r for r in endtoend.extract_run(el, members, f"{scratch}/out").collect()}
+    lines = pd.read_parquet(f"{folder}/extract_lines.parquet")
+    files: dict[str, dict[int, str]] = {}
+    for f, n, line in lines.itertuples(index=False):
+        files.setdefault(f, {})[int(n)] = line
+    landed = dict(landed_duck.execute("SELECT source_file, count(*) FROM notifications GROUP BY 1").fetchall())
+    sliced = endtoend.extract_regional_slice(el, members).count()
+    assert set(got) == set(matching(files))
+    for name, rows in matching(files).items():
+        row, header = got[name], fields(rows[1])
+        lacking = [c for c in ("ID_MUNICIP", "ID_MN_RESI", "NU_ANO", "SEM_PRI") if c not in header]
+        assert row["missing_columns"] == (",".join(lacking) or None)
+        assert (row["n_data_lines"], row["n_landed"]) == (len(rows) - 1, landed.get(name, 0))
+        if not lacking:
+            assert row["n_landed"] + row["n_quarantined"] == row["n_data_lines"]
+    assert any(r["missing_columns"] for r in got.values()) and any(r["n_quarantined"] for r in got.values())
+    assert sum(r["n_regional"] for r in got.values()) == sliced
+    assert read_published(spark, f"{scratch}/out", "landed").count() == sum(landed.values())
+    assert read_published(spark, f"{scratch}/out", "regional_slice", "csv", header="true").count() == sliced
+    assert read_published(spark, f"{scratch}/out", "delay_curve", "csv", header="true").count() == 201
+
+
+def test_a_stopped_extract_run_leaves_the_outputs_in_force(spark, scratch, monkeypatch):
+    folder, out = data_dir(FOLDER), f"{scratch}/out"
+    el, members = read_extract_lines(spark, folder), read_region_members(spark, folder)
+    endtoend.extract_run(el, members, out)
+    before = published(spark, out)
+    assert {"landed", "quarantine", "files", "regional_slice", "delay_curve"} <= set(before)
+    with pytest.raises(RunFailed, match="no file name"):
+        endtoend.extract_run(el.where("file_name like '%.bak'"), members, out)
+    with pytest.raises(RunFailed, match="slice is empty"):
+        endtoend.extract_run(el, members.withColumn("cod6", F.concat(F.lit("x"), "cod6")), out)
+    # The slice is written after the curve; if that fails, no reader sees the new curve either.
+    monkeypatch.setattr(run_plan, "write_slice", lambda *a: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        endtoend.extract_run(el, members, out)
+    assert published(spark, out) == before
+    monkeypatch.undo()
+    endtoend.extract_run(el, members, out)
+    after = published(spark, out)
+    assert set(after) == set(before) and not set(after.values()) & set(before.values())
+
+
+def test_delivery_run_accounts_for_every_archive(spark, scratch):
+    folder, out = data_dir("sf0.01"), f"{scratch}/out"
     archives, members = read_archives(spark, folder), read_region_members(spark, folder)
-    summary = endtoend.delivery_run(archives, members, None, work_dir=f"{scratch}/w").first()
-    assert summary["national_rows"] == A.latest_delivery_merge(archives).count()
-    assert summary["slice_rows"] == endtoend.delivery_regional_slice(archives, members).count()
+    got = {r["path"]: r for r in endtoend.delivery_run(archives, members, out).collect()}
+    pdf = pd.read_parquet(f"{folder}/archives.parquet")
+    status = {p: python_audit(c) for p, c in zip(pdf["path"], pdf["content"])}
+    year = {p: 2000 + int(p.rsplit("CHIKBR", 1)[1][:2]) for p in status}
+    latest = {}
+    for modified, path in sorted(zip(pdf["modified"], pdf["path"])):
+        if status[path] == "ok":
+            latest[year[path]] = path
+    merged = A.latest_delivery_merge(archives).groupBy("path").count().collect()
+    landed = {r["path"]: r["count"] for r in merged}
+    assert {p: (r["year"], r["status"], r["n_landed"]) for p, r in got.items()} == {
+        p: (year[p], s, landed.get(p, 0)) for p, s in status.items()}
+    assert {p: r["role"] for p, r in got.items()} == {
+        p: "current" if p in latest.values() else "superseded" if s == "ok" else "rejected" for p, s in status.items()}
+    assert sum(r["n_regional"] for r in got.values()) == endtoend.delivery_regional_slice(archives, members).count()
+
+
+def test_archive_statuses_outlast_a_failed_delivery_run(spark, scratch):
+    folder, out = data_dir("sf0.001"), f"{scratch}/out"
+    archives = read_archives(spark, folder).where("path not like '%CHIKBR23%'")
+    with pytest.raises(RunFailed, match="2023"):
+        endtoend.delivery_run(archives, read_region_members(spark, folder), out)
+    assert read_latest(spark, f"{out}/archive_status").count() == archives.count()
+    assert published(spark, out) == {}
+
+
+def test_a_current_delivery_without_a_required_column_stops_the_run(spark, scratch):
+    held = io.BytesIO()
+    with zipfile.ZipFile(held, "w") as zf:
+        zf.writestr("a.csv", "ID_MUNICIP,ID_MN_RESI,NU_ANO\n530010,530010,2025\n")
+    made = spark.createDataFrame([("x/CHIKBR25.csv.zip", pd.Timestamp("2026-01-01").to_pydatetime(), 1, held.getvalue())],
+                                 "path string, modified timestamp_ntz, length long, content binary")
+    with pytest.raises(RunFailed, match="SEM_PRI"):
+        endtoend.delivery_run(made, read_region_members(spark, data_dir("odd")), f"{scratch}/out", years=(2025,))
