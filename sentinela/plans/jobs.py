@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sentinela.operators import approx, audit, delay, quality, region, reports
+from sentinela.operators import approx, audit, delay, nowcast, quality, region, reports
 from sentinela.plans import endtoend, run
 from sentinela.session import run_dir
 from sentinela.sources import archives, lines, versions
@@ -184,6 +184,16 @@ def nowcast_weekly_region(spark: SparkSession, folder: str) -> DataFrame:
     return reports.nowcast_weekly_region(*_nm(spark, folder))
 
 
+def nowcast_weekly_interval(spark: SparkSession, folder: str) -> DataFrame:
+    """The weekly regional nowcast with its errors and a 95% range."""
+    return nowcast.nowcast_weekly_interval(*_nm(spark, folder))
+
+
+def nowcast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """What the nowcast would have said at past month ends, beside the cases finally entered."""
+    return nowcast.nowcast_backtest(*_nm(spark, folder))
+
+
 def nowcast_weekly_by_residence(spark: SparkSession, folder: str) -> DataFrame:
     """The weekly nowcast per member of residence."""
     return reports.nowcast_weekly_by_residence(*_nm(spark, folder))
