@@ -254,6 +254,46 @@ def grouped_delay_curve(notifications: DataFrame, group: Column, name: str,
     return curve.where(F.col("n_base") > 0).select(name, "dias", "f", "n_base")
 
 
+def truncation_corrected_curve(notifications: DataFrame, maturity: int = MATURITY_DAYS,
+                               max_delay: int = MAX_DELAY) -> DataFrame:
+    """The national curve beside one corrected for cases too young to show their longest delays.
+
+    A case can only show a delay up to its age, so cases younger than
+    ``max_delay`` days pull the plain curve towards short delays.  The
+    product-limit estimate for right-truncated data goes backwards in time:
+    of the cases ``at_risk`` for a delay s (delay at most s, age at least s) the
+    share with exactly that delay is compared only with cases that could
+    show it, and f(d) is the product of the complements over s > d.
+
+    ``at_risk(s)`` is the number of delays up to s less the number of ages under
+    s, so two histograms of at most ``max_delay`` + 1 numbers are all that is kept
+    of the notifications.  Execution fails when no case is mature.
+    """
+    cells = with_snapshot(curve_cells(notifications, max_delay))
+    age = F.datediff("_snapshot", "onset")
+    mature = F.col("delay").isNotNull() & F.col("max_entry").isNotNull() & (age >= maturity)
+    counted = cells.groupBy("delay", F.least(age, F.lit(max_delay)).alias("age")).agg(
+        F.sum(F.when(mature, F.col("n")).otherwise(0)).alias("n"), F.max("_snapshot").alias("_snapshot"))
+    packed = counted.agg(F.collect_list(F.struct("delay", "age", "n")).alias("counts"), F.max("_snapshot").alias("_snapshot"),
+                         F.sum("n").alias("n_base"))
+    days = F.sequence(F.lit(0), F.lit(max_delay))
+
+    def cases(keep) -> Column:
+        return F.aggregate(F.filter("counts", keep), F.lit(0).cast("bigint"), lambda total, c: total + c["n"])
+
+    steps = F.transform(days, lambda s: F.struct(
+        s.alias("s"), cases(lambda c: c["delay"] == s).alias("n"),
+        cases(lambda c: (c["delay"] <= s) & (c["age"] >= s)).alias("at_risk"), cases(lambda c: c["delay"] <= s).alias("up_to")))
+    curve = require_cohort(packed.select("n_base", "_snapshot", steps.alias("steps"))).select(
+        "n_base", "_snapshot", "steps", F.explode("steps").alias("d"))
+    share = F.aggregate(
+        F.filter("steps", lambda x: (x["s"] > F.col("d.s")) & (x["at_risk"] > 0)), F.lit(1.0),
+        lambda f, x: f * ((x["at_risk"] - x["n"]) / x["at_risk"]))
+    return curve.select(
+        F.col("d.s").alias("dias"), share.alias("f"), (F.col("d.up_to") / F.col("n_base")).alias("f_uncorrected"),
+        F.col("d.at_risk").alias("n_at_risk"), "n_base", F.date_format("_snapshot", "yyyy-MM-dd").alias("snapshot"))
+
+
 def delay_outliers_report(notifications: DataFrame, max_delay: int = MAX_DELAY) -> DataFrame:
     """Per file: rows lacking a date, entered before onset, beyond the cap, and usable."""
     pairs = delay_pairs(notifications, keep=["source_file"])
@@ -330,6 +370,22 @@ FROM grid
 DELAY_CURVE_BY_STATE_SQL = _grouped_curve_sql(sql_clean("SG_UF_NOT"), "sg_uf_not")
 DELAY_CURVE_BY_EPI_YEAR_SQL = _grouped_curve_sql(f"substr({sql_clean('SEM_PRI')}, 1, 4)", "ano_epi")
 
+# Expected-result SQL: the corrected curve, each factor counted from the cohort.
+TRUNCATION_CORRECTED_CURVE_SQL = f"""
+WITH {cohort_ctes()},
+r AS (
+  SELECT CAST(s.range AS INTEGER) AS s, count(*) FILTER (WHERE delay = s.range) AS n,
+         count(*) FILTER (WHERE delay <= s.range AND snap_day - onset >= s.range) AS at_risk,
+         count(*) FILTER (WHERE delay <= s.range) AS up_to, count(*) AS n_base
+  FROM cohort, snap, range(0, 201) s GROUP BY 1
+)
+SELECT d.s AS dias,
+       coalesce((SELECT product(1 - CAST(n AS DOUBLE) / at_risk) FROM r WHERE r.s > d.s AND at_risk > 0), 1) AS f,
+       CAST(up_to AS DOUBLE) / n_base AS f_uncorrected, at_risk AS n_at_risk, n_base,
+       strftime(snap_day, '%Y-%m-%d') AS snapshot
+FROM r d, snap
+"""
+
 DELAY_OUTLIERS_REPORT_SQL = f"""
 WITH d AS (
   SELECT source_file, {sql_date('DT_DIGITA')} - {sql_date('DT_SIN_PRI')} AS delay FROM notifications

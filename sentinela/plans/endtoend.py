@@ -8,16 +8,18 @@ agree whatever the input format.
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sentinela.operators.audit import flag_members
-from sentinela.operators.delay import national_delay_curve
+from sentinela.operators.delay import delay_cells, delay_pairs, dense_curve, national_delay_curve
 from sentinela.operators.region import region_from_members, slice_rows
 from sentinela.plans.run import Run, RunFailed, check_run, prepare_run, write_outputs
-from sentinela.schema import EXPECTED_YEARS, SLICE_COLUMNS, SOURCE_COLUMNS
+from sentinela.schema import EXPECTED_YEARS, MATURITY_DAYS, SLICE_COLUMNS, SOURCE_COLUMNS
 from sentinela.session import run_dir
 from sentinela.sources.archives import (
     archive_audit,
@@ -192,3 +194,63 @@ def delivery_run(archives: DataFrame, members: DataFrame, out_dir: str, years: S
     finally:
         run.cells.unpersist()
     return spark.read.parquet(outputs["archives"])
+
+
+def update_delivery_histograms(archives: DataFrame, store: str) -> None:
+    """Add to ``store`` the status of every archive it doesn't know yet, and the delay cells of the valid ones.
+
+    Cells (path, onset, delay, n, latest entry) are all that a delay curve needs
+    of a delivery: at most a year's days x 201 rows, whatever its size.  They are
+    written before the statuses, under the number of the attempt; cells of an
+    attempt that stopped in between have no status and are never read.
+    """
+    spark = archives.sparkSession
+    known = read_delivery_histograms(spark, store)
+    if known is not None:
+        archives = archives.join(known[0].select("path"), "path", "left_anti")
+    work = run_dir(spark, "delivery_histograms")
+    archive_audit(archives).write.parquet(work)
+    audit = spark.read.parquet(work)
+    attempt = F.lit(uuid.uuid4().hex)
+    valid = archives.join(audit.where("status = 'ok' and year is not null").select("path"), "path", "left_semi")
+    rows, _ = land_archives(valid, audited=True)
+    cells = delay_cells(delay_pairs(rows, keep=["path"]), group_cols=["path"])
+    cells.withColumn("attempt", attempt).write.mode("append").parquet(f"{store}/cells")
+    audit.select("path", "modified", "year", "status", attempt.alias("attempt")).write.mode("append").parquet(f"{store}/statuses")
+
+
+def read_delivery_histograms(spark: SparkSession, store: str) -> tuple[DataFrame, DataFrame] | None:
+    """(statuses, cells) of ``store``, or None while it is empty."""
+    try:
+        statuses = spark.read.parquet(f"{store}/statuses")
+    except AnalysisException:
+        return None
+    return statuses, spark.read.parquet(f"{store}/cells").join(statuses.select("path", "attempt"), ["path", "attempt"], "left_semi")
+
+
+def replaceable_delay_curve(archives: DataFrame, store: str) -> DataFrame:
+    """The national delay curve after every valid delivery: (path, year, modified, dias, f, n_base, snapshot).
+
+    Deliveries count in the order of their time, then path; each replaces the
+    rows of its year.  Only archives new to ``store`` are unpacked: every curve is
+    put together from the kept cells of the deliveries in force, which are those
+    whose successor for the same year had not arrived.  A delivery after which no
+    case is mature has no rows.
+    """
+    update_delivery_histograms(archives, store)
+    statuses, cells = read_delivery_histograms(archives.sparkSession, store)
+    # One row for each archive, so one task can number them.
+    valid = statuses.where("status = 'ok' and year is not null")
+    numbered = valid.withColumn("at", F.row_number().over(Window.orderBy("modified", "path")))
+    until = F.lead("at").over(Window.partitionBy("year").orderBy("at"))
+    last = F.max("at").over(Window.partitionBy())
+    in_force = numbered.withColumn("until", F.coalesce(until - 1, last)).select("path", F.explode(F.sequence("at", "until")).alias("at"))
+    dated = cells.join(in_force, "path")
+    snapshots = dated.groupBy("at").agg(F.max("max_entry").alias("_snapshot"))
+    mature = F.col("delay").isNotNull() & (F.datediff("_snapshot", "onset") >= MATURITY_DAYS)
+    hist = dated.join(snapshots, "at").groupBy("at", "delay").agg(
+        F.sum(F.when(mature, F.col("n")).otherwise(0)).alias("n"), F.max("_snapshot").alias("_snapshot"))
+    curves = dense_curve(hist, ["at"]).where("n_base > 0")
+    return curves.join(numbered, "at").select(
+        "path", F.col("year").cast("int").alias("year"), "modified", "dias", "f", "n_base",
+        F.date_format("_snapshot", "yyyy-MM-dd").alias("snapshot"))

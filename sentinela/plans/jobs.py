@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sentinela.operators import approx, audit, delay, nowcast, quality, region, reports
+from sentinela.operators import approx, audit, delay, nowcast, quality, region, reports, standard
 from sentinela.plans import endtoend, run
 from sentinela.session import run_dir
 from sentinela.sources import archives, lines, versions
@@ -137,6 +137,17 @@ def delay_curve_by_epi_year(spark: SparkSession, folder: str) -> DataFrame:
     return delay.delay_curve_by_epi_year(read_notifications(spark, folder))
 
 
+def truncation_corrected_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """The national delay curve, plain and corrected for cases too young to show their longest delays."""
+    return delay.truncation_corrected_curve(read_notifications(spark, folder))
+
+
+def standard_notifications(spark: SparkSession, folder: str) -> DataFrame:
+    """Every notification typed and checked, published to the shared folder with a report of failed checks."""
+    return standard.publish_standard_notifications(
+        read_notifications(spark, folder), f"{run_dir(spark, 'standard_notifications')}/outputs")
+
+
 def delay_outliers_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per file: rows with incomplete, negative, over-cap and usable delays."""
     return delay.delay_outliers_report(read_notifications(spark, folder))
@@ -415,6 +426,11 @@ def delivery_run(spark: SparkSession, folder: str) -> DataFrame:
                                  f"{run_dir(spark, 'delivery_run')}/outputs")
 
 
+def replaceable_delay_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """The national delay curve after every valid ZIP delivery."""
+    return endtoend.replaceable_delay_curve(read_archives(spark, folder), run_dir(spark, "replaceable_delay_curve"))
+
+
 # Streams ------------------------------------------------------------------------
 
 def _stream_of(spark: SparkSession, folder: str, name: str, files_per_batch: int = 200) -> DataFrame:

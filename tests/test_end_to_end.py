@@ -207,3 +207,27 @@ def test_a_current_delivery_without_a_required_column_stops_the_run(spark, scrat
                                  "path string, modified timestamp_ntz, length long, content binary")
     with pytest.raises(RunFailed, match="SEM_PRI"):
         endtoend.delivery_run(made, read_region_members(spark, data_dir("odd")), f"{scratch}/out", years=(2025,))
+
+
+def test_curves_after_each_delivery_equal_full_recounts(spark, scratch, monkeypatch):
+    archives = read_archives(spark, data_dir("sf0.001"))
+    order = [r["path"] for r in A.archive_audit(archives).where("status = 'ok'").orderBy("modified", "path").collect()]
+
+    def curves(df):
+        found: dict[str, list[tuple]] = {}
+        for r in endtoend.replaceable_delay_curve(df, f"{scratch}/store").collect():
+            found.setdefault(r["path"], []).append((r["dias"], r["f"], r["n_base"], r["snapshot"]))
+        return found
+
+    # Half of the deliveries arrive first; the second call unpacks only the others.
+    first = curves(archives.where(F.col("path").isin(*order[:6])))
+    unpacked = []
+    land = endtoend.land_archives
+    monkeypatch.setattr(endtoend, "land_archives", lambda df, **k: (unpacked.extend(r["path"] for r in df.select("path").collect()), land(df, **k))[1])
+    found = curves(archives)
+    # After the first delivery alone no case is mature, so it has no curve.
+    assert set(unpacked) == set(order[6:]) and set(found) == set(order[1:])
+    assert {p: sorted(c) for p, c in first.items()} == {p: sorted(found[p]) for p in first}
+    for at in (1, 5, len(order) - 1):
+        seen = archives.where(F.col("path").isin(*order[:at + 1]))
+        same_rows(found[order[at]], spark_rows(endtoend.delivery_delay_curve(seen))[1])
