@@ -43,7 +43,7 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     size = mixing.text_size("text")
     used = mixing.use_counts(docs, mix).select(
         "doc_id", F.col("source").alias("of"), size.alias("size"), (size * F.col("uses")).alias("taken"), "uses")
-    return (used.join(F.broadcast(mix.sources), F.col("of").eqNullSafe(F.col("source")))
+    return (used.join(mix.looked_up(mix.sources), F.col("of").eqNullSafe(F.col("source")))
             .select("doc_id", "size", "source_size", "target", "taken", "uses"))
 
 
