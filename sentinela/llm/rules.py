@@ -28,11 +28,15 @@ UPPER = bytes(range(65, 91))
 LOWER = bytes(range(97, 123))
 #: UTF-8 bytes that continue a character, so don't count as one.
 CONTINUED = bytes(range(0x80, 0xC0))
+#: Bytes of text judged at once.
+FRAME = 512 << 10
 WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+#: Columns that judging adds.
+ADDED = {**dict.fromkeys(COUNTS, "long"), "base_failed": "boolean", "quality": "double", "kept": "boolean"}
 #: Property, the value from which a text looks bad, the value up to which it looks good; between them the rule abstains.
 RULES = {
     "symbols per word": (0.25, 0.05),
@@ -152,7 +156,7 @@ def fit_rules(df: DataFrame, text: str = "text") -> dict[int, float]:
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(3 ** len(RULES), np.int64)
-        for frame in by_size(frames, "t", 2 << 20):
+        for frame in by_size(frames, "t", FRAME):
             np.add.at(total, _measured(frame["t"])[1], 1)
         found = np.flatnonzero(total)
         yield pd.DataFrame({"pattern": found, "n": total[found]})
@@ -169,15 +173,14 @@ def judge_quality(df: DataFrame, quality: dict[int, float], text: str = "text")
     as no words and fails the base rule (fewer than 10 words, or over 20% of
     words in repeated windows).  Repeated rows are judged alike.
     """
-    added = {**dict.fromkeys(COUNTS, "long"), "base_failed": "boolean", "quality": "double", "kept": "boolean"}
-    others = [c for c in df.columns if c.lower() not in added]
+    others = [c for c in df.columns if c.lower() not in ADDED]
     rows = df.select(*[F.col(f"`{c}`") for c in others], F.col(text).cast("binary").alias("__text"))
     schema = df.select(*[F.col(f"`{c}`") for c in others]).schema
-    for name, kind in added.items():
+    for name, kind in ADDED.items():
         schema = schema.add(name, kind)
 
     def judge(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in by_size(frames, "__text", 2 << 20):
+        for frame in by_size(frames, "__text", FRAME):
             counts, patterns = _measured(frame.pop("__text"))
             for name, column in zip(COUNTS, counts.T, strict=True):
                 frame[name] = column

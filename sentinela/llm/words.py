@@ -10,6 +10,8 @@ import numpy as np
 SPACES = b" \t\n\r\x0b\x0c"
 _SPACE = np.isin(np.arange(256), list(SPACES))
 _VALUES = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: Words are hashed in spans of about 2^SPAN_BITS bytes.
+SPAN_BITS = 19
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -50,13 +52,19 @@ class Words:
         self.bounds = np.searchsorted(self.starts, firsts)
         self.sizes = np.diff(self.bounds)
         self.owner = np.repeat(np.arange(len(texts)), self.sizes)
-        if not len(edges):
-            self.hashes = np.zeros(0, np.uint64)
-            return
-        up, down = _powers(max(22, len(codes).bit_length()))
-        terms = _VALUES[codes]
-        terms *= up[: len(codes)]
-        self.hashes = mix(np.add.reduceat(terms, edges)[::2] * down[self.starts])
+        self.hashes = np.empty(len(self.starts), np.uint64)
+        first = 0
+        while first < len(self.starts):
+            # A few words at a time, so that the numbers behind the hashes don't fill the memory for a very long text.
+            base = self.starts[first]
+            last = max(first + 1, int(np.searchsorted(self.ends, base + (1 << SPAN_BITS), "right")))
+            span = codes[base:self.ends[last - 1]]
+            up, down = _powers(max(SPAN_BITS, len(span).bit_length()))
+            terms = _VALUES[span]
+            terms *= up[: len(span)]
+            sums = np.add.reduceat(terms, edges[2 * first:2 * last - 1] - base)[::2]
+            self.hashes[first:last] = mix(sums * down[self.starts[first:last] - base])
+            first = last
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all runs of ``width`` words inside one text, and the word each starts at."""

@@ -28,3 +28,13 @@ def test_token_ids_are_decoded_again(spark, monkeypatch):
     encode = corpus_pipeline.bpe.encode
     monkeypatch.setattr(corpus_pipeline.bpe, "encode", lambda df, words: encode(df.withColumn("text", F.lit("other")), words))
     assert not any(r["round_trip"] for r in corpus_pipeline.token_ids(spark, docs, "").collect())
+
+
+def test_stages_keep_the_values_of_clashing_columns_and_empty_tables(spark):
+    docs = spark.read.parquet(f"{data_dir('odd')}/documents.parquet").limit(60)
+    for name in ("quality", "kept", "uses", "takes"):
+        docs = docs.withColumn(name, F.lit("own"))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns and stage(spark, docs.limit(0), "").isEmpty()
+        assert {tuple(r) for r in kept.select("quality", "kept", "uses", "takes").collect()} == {("own",) * 4}
