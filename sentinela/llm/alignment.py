@@ -123,17 +123,20 @@ class Tokens:
     exact: np.ndarray
 
     @classmethod
-    def of(cls, texts: list[str], found: list[list[int]], parts: list[int], table: list[bytes]) -> Tokens:
-        """``found`` has the ids of ``parts[i]`` pieces of text i, in order."""
+    def of(cls, texts: list[bytes], found: list[list[int]], parts: list[int], table: list[bytes], lossless: bool = False) -> Tokens:
+        """``found`` has the ids of ``parts[i]`` pieces of text i, in order.
+
+        ``lossless`` tokens stand for all bytes of a text by construction, so their number is proof enough.
+        """
         ids = np.fromiter(itertools.chain.from_iterable(found), np.int64)
         sizes = np.concatenate([[0], np.cumsum(np.fromiter(map(len, found), np.int64))])
         bounds = sizes[np.cumsum([0, *parts])]
-        given = b"".join(map(table.__getitem__, ids.tolist()))
+        given = b"" if lossless else b"".join(map(table.__getitem__, ids.tolist()))
         ends = np.cumsum(np.array([len(t) for t in table], np.int64)[ids])
         at, exact = 0, []
         for text, last in zip(texts, bounds[1:].tolist(), strict=True):
             end = int(ends[last - 1]) if last else 0
-            exact.append(given[at:end] == text.encode())
+            exact.append(end - at == len(text) if lossless else given[at:end] == text)
             at = end
         return cls(ids, ends, np.diff(bounds), np.array(exact, bool))
 
@@ -185,9 +188,10 @@ def align(texts: list[str], pair: TokenizerPair) -> list[Aligned | None]:
     """Every text aligned; None where the tokens don't give back the text's bytes."""
     table_a, (model, table_b) = token_bytes(pair.ranks), _piece_model(pair.pieces)
     whole = [f" {t}" for t in texts]
-    a = Tokens.of(whole, [_byte_level_ids(t, pair.ranks) for t in whole], [1] * len(texts), table_a)
+    raw = [t.encode() for t in whole]
+    a = Tokens.of(raw, [_byte_level_ids(t, pair.ranks) for t in whole], [1] * len(texts), table_a, lossless=True)
     pieces = [parts_of(t, PIECE) for t in texts]  # the model takes less time for short texts
-    b = Tokens.of(whole, model.encode([p for own in pieces for p in own], num_threads=1), list(map(len, pieces)), table_b)
+    b = Tokens.of(raw, model.encode([p for own in pieces for p in own], num_threads=1), list(map(len, pieces)), table_b)
     exact = a.exact & b.exact
     if not exact.all():
         again = iter(align([t for t, ok in zip(texts, exact, strict=True) if ok], pair) if exact.any() else [])
