@@ -8,6 +8,7 @@ columns of ``documents``.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +19,20 @@ from sentinela.llm.batches import staged
 log = logging.getLogger("sentinela")
 
 
+def _apart(docs: DataFrame, used: Iterable[str]) -> DataFrame:
+    """``docs`` with own names for columns called like one that a stage adds."""
+    return docs.toDF(*[f"__own_{c}" if c.lower() in used else c for c in docs.columns])
+
+
+def _as_before(docs: DataFrame, held: DataFrame, result: DataFrame) -> DataFrame:
+    """The columns of ``held``, as :func:`_apart` gave it, under their names in ``docs``."""
+    return result.select(held.columns).toDF(*docs.columns)
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the quality rules keep."""
-    judged = rules.judge_quality(docs, rules.fit_rules(docs))
-    return judged.where("kept").select(docs.columns)
+    """Documents that the quality rules keep.  An empty table stays empty; a clashing column keeps its values."""
+    held = _apart(docs, rules.ADDED)
+    return _as_before(docs, held, rules.judge_quality(held, rules.fit_rules(held)).where("kept"))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -43,9 +54,14 @@ def personal_data_masked(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def sources_mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as the mix of sources uses them: not at all, once, or up to three times."""
-    used = mixing.use_counts(docs, mixing.plan_mix(docs)).where("uses > 0")
-    return used.withColumn("uses", F.explode(F.sequence(F.lit(1), F.col("uses").cast("int")))).select(docs.columns)
+    """Documents as often as the mix of sources uses them: not at all, once, or up to three times.
+
+    An empty table stays empty; a column ``uses`` keeps its values.
+    """
+    held = _apart(docs, ["uses"])
+    used = mixing.use_counts(held, mixing.plan_mix(held)).where("uses > 0")
+    repeated = used.withColumn("uses", F.explode(F.sequence(F.lit(1), F.col("uses").cast("int"))))
+    return _as_before(docs, held, repeated)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
