@@ -2,15 +2,43 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+import functools
+from collections.abc import Callable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from sentinela.session import run_dir
 
 
+Batch = TypeVar("Batch")
+
+
+def give_back_memory() -> None:
+    """Return freed memory to the system: Python workers live on between stages and would keep it."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
+def tidy(run: Callable[[Iterator[Batch]], Iterator[Batch]]) -> Callable[[Iterator[Batch]], Iterator[Batch]]:
+    """``run``, giving back memory after each batch that it returns and at its end."""
+
+    @functools.wraps(run)
+    def tidied(batches: Iterator[Batch]) -> Iterator[Batch]:
+        for batch in run(batches):
+            yield batch
+            del batch
+            give_back_memory()
+        give_back_memory()
+
+    return tidied
+
+
 def by_size(frames: Iterator[pd.DataFrame], column: str, limit: int) -> Iterator[pd.DataFrame]:
     """Regroup ``frames`` so that each holds about ``limit`` characters or bytes of ``column``.
 

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sentinela.llm.batches import give_back_memory, tidy
 from sentinela.llm.blocks import cut, named, unpack, write
 
 #: How the byte-level vocabularies split a text before merging bytes.
@@ -153,6 +154,7 @@ def encode(df: DataFrame, vocabulary: bytes, text: str = "text", ids: str = "ids
                     "block": [block], "answers": [write(pa.table([words["number"], found], ["number", "ids"]))]})
 
     def assemble(blocks: pa.Table, answers: pa.Table) -> pa.Table:
+        give_back_memory()
         known: dict[int, bytes] = {}
         for packed in answers["answers"].to_pylist():
             table = unpack(packed)
@@ -171,10 +173,10 @@ def encode(df: DataFrame, vocabulary: bytes, text: str = "text", ids: str = "ids
             parts.append(rest.drop_columns("__size").append_column(ids, column))
         return pa.concat_tables(parts)
 
-    blocks = rows.mapInArrow(pack, "block long, words binary, places binary, rows binary").repartition("block")
+    blocks = rows.mapInArrow(tidy(pack), "block long, words binary, places binary, rows binary").repartition("block")
     # Both uses of the blocks read all columns, so that they share one shuffle.
-    answers = (blocks.mapInArrow(ask, "part long, block long, asked binary")
-               .repartition("part").mapInArrow(answer, "block long, answers binary"))
+    answers = (blocks.mapInArrow(tidy(ask), "part long, block long, asked binary")
+               .repartition("part").mapInArrow(tidy(answer), "block long, answers binary"))
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(assemble, schema)
 
 
@@ -207,7 +209,7 @@ def decode_rows(df: DataFrame, vocabulary: bytes, ids: str = "ids", text: str =
             frame[text] = [decode(i, table) for i in frame.pop("__ids")]
             yield frame
 
-    return rows.mapInPandas(restore, T.StructType(rows.schema.fields[:-1]).add(text, "binary"))
+    return rows.mapInPandas(tidy(restore), T.StructType(rows.schema.fields[:-1]).add(text, "binary"))
 
 
 @functools.lru_cache(maxsize=2)
@@ -237,4 +239,4 @@ def digests(df: DataFrame, vocabulary: bytes, ids: str = "ids") -> DataFrame:
             frame[["n_tokens", "ids_sha256", "decoded_sha256"]] = found
             yield frame
 
-    return rows.mapInPandas(digest, schema)
+    return rows.mapInPandas(tidy(digest), schema)

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sentinela.llm.batches import by_size
+from sentinela.llm.batches import by_size, tidy
 from sentinela.llm.words import SPACES, Words, mix
 
 SYMBOLS = b"#*$%&|<>"
@@ -161,7 +161,7 @@ def fit_rules(df: DataFrame, text: str = "text") -> dict[int, float]:
         found = np.flatnonzero(total)
         yield pd.DataFrame({"pattern": found, "n": total[found]})
 
-    votes = df.select(F.col(text).cast("binary").alias("t")).mapInPandas(count, "pattern long, n long")
+    votes = df.select(F.col(text).cast("binary").alias("t")).mapInPandas(tidy(count), "pattern long, n long")
     counts = votes.groupBy("pattern").agg(F.sum("n").alias("n")).collect()
     return quality_of_patterns({r["pattern"]: r["n"] for r in counts})
 
@@ -190,4 +190,4 @@ def judge_quality(df: DataFrame, quality: dict[int, float], text: str = "text")
             frame["kept"] = ~frame["base_failed"] & (frame["quality"] >= 0.5)
             yield frame
 
-    return rows.mapInPandas(judge, schema)
+    return rows.mapInPandas(tidy(judge), schema)

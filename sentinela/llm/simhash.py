@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sentinela.llm.batches import by_size, staged
+from sentinela.llm.batches import by_size, staged, tidy
 from sentinela.llm.components import connected_components
 
 SEGMENTS = 3
@@ -58,7 +58,7 @@ def fingerprints(df: DataFrame, key: str, text: str, shingle: int) -> DataFrame:
             yield frame
 
     rows = df.select(F.col(key).cast("long").alias("id"), F.col(text).cast("binary").alias("t"))
-    return rows.mapInPandas(compute, "id long, fingerprint long")
+    return rows.mapInPandas(tidy(compute), "id long, fingerprint long")
 
 
 def _distance(values: np.ndarray, point: np.uint64) -> np.ndarray:
@@ -156,7 +156,7 @@ def fingerprint_links(classes: DataFrame, max_bits: int) -> DataFrame:
         words = group["fingerprint"].to_numpy().view(np.uint64)
         return pd.DataFrame(leaf_links(group["id"].to_numpy(), words, max_bits), columns=["a", "b"], dtype="int64")
 
-    members = classes.select("id", "fingerprint").mapInPandas(route, "id long, fingerprint long, leaf long")
+    members = classes.select("id", "fingerprint").mapInPandas(tidy(route), "id long, fingerprint long, leaf long")
     return members.groupBy("leaf").applyInPandas(search, "a long, b long")
 
 
