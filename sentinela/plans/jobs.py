@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sentinela.operators import approx, audit, delay, nowcast, quality, region, reports, standard
+from sentinela.operators import approx, audit, delay, linkage, nowcast, quality, region, reports, standard
 from sentinela.plans import endtoend, run
 from sentinela.session import run_dir
 from sentinela.sources import archives, lines, versions
@@ -28,6 +28,13 @@ def _nm(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return read_notifications(spark, folder), read_region_members(spark, folder)
 
 
+# Repeated notifications ---------------------------------------------------
+
+def probable_repeat_notifications(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of different notifications that probably report one case, for review before counting."""
+    return linkage.probable_repeats(read_notifications(spark, folder))
+
+
 # Selection of the region --------------------------------------------------
 
 def regional_slice(spark: SparkSession, folder: str) -> DataFrame:
