@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from sentinela.operators.audit import flag_members
 from sentinela.operators.delay import delay_cells, delay_pairs, dense_curve, national_delay_curve
 from sentinela.operators.region import region_from_members, slice_rows
+from sentinela.plans.publishing import record_statuses
 from sentinela.plans.run import Run, RunFailed, check_run, prepare_run, write_outputs
 from sentinela.schema import EXPECTED_YEARS, MATURITY_DAYS, SLICE_COLUMNS, SOURCE_COLUMNS
 from sentinela.session import run_dir
@@ -162,9 +163,7 @@ def delivery_run(archives: DataFrame, members: DataFrame, out_dir: str, years: S
     (``sources.releases``).
     """
     spark = archives.sparkSession
-    status = new_version(f"{out_dir}/archive_status")
-    archive_audit(archives).write.parquet(status)
-    audit = spark.read.parquet(status)
+    audit = record_statuses(archives, out_dir)
     # At most one delivery for each two-digit year.
     current = {r["year"]: r["path"] for r in current_deliveries(audit).collect()}
     missing = [year for year in years if year not in current]

@@ -2,8 +2,8 @@
 
 Every function takes a session and the folder holding the landed tables
 (``notifications``, ``region_members``, ``extract_lines``, ``archives``)
-and returns the job's result as a lazy DataFrame; nothing runs until the
-caller acts on it.
+and returns the job's result.  Most results are lazy; a job that publishes its
+table does so first, under the shared folder, and returns the published rows.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sentinela.operators import approx, audit, delay, linkage, nowcast, quality, region, reports, standard
-from sentinela.plans import endtoend, run
+from sentinela.plans import endtoend, publishing, run
 from sentinela.session import run_dir
 from sentinela.sources import archives, lines, versions
 from sentinela.sources.tables import (
@@ -38,8 +38,8 @@ def probable_repeat_notifications(spark: SparkSession, folder: str) -> DataFrame
 # Selection of the region --------------------------------------------------
 
 def regional_slice(spark: SparkSession, folder: str) -> DataFrame:
-    """Notifications reported in or resident in a member, enriched; exact membership."""
-    return region.regional_slice(*_nm(spark, folder))
+    """Notifications reported in or resident in a member, enriched and published as one CSV; exact membership."""
+    return publishing.publish_slice(region.regional_slice(*_nm(spark, folder)), run_dir(spark, "regional_slice"))
 
 
 def regional_slice_lenient(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,8 +100,8 @@ def region_share_by_year(spark: SparkSession, folder: str) -> DataFrame:
 # Delay curve ---------------------------------------------------------------
 
 def national_delay_curve(spark: SparkSession, folder: str) -> DataFrame:
-    """The national reporting-delay curve F(d), d = 0..200."""
-    return delay.national_delay_curve(read_notifications(spark, folder))
+    """The national reporting-delay curve F(d), d = 0..200, published as one CSV."""
+    return publishing.publish_curve(delay.national_delay_curve(read_notifications(spark, folder)), run_dir(spark, "delay_curve"))
 
 
 def delay_curve_as_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -357,18 +357,19 @@ def malformed_line_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows landed from the raw lines of every yearly file, bound by header name."""
-    return lines.extract_landing(read_extract_lines(spark, folder))
+    """Rows landed from the raw lines of every yearly file, published with the lines and files left out."""
+    return publishing.publish_landing(read_extract_lines(spark, folder), run_dir(spark, "extract_landing"))
 
 
 def extract_regional_slice(spark: SparkSession, folder: str) -> DataFrame:
-    """The regional slice over rows landed from raw lines."""
-    return endtoend.extract_regional_slice(read_extract_lines(spark, folder), read_region_members(spark, folder))
+    """The regional slice over rows landed from raw lines, published as one CSV."""
+    sliced = endtoend.extract_regional_slice(read_extract_lines(spark, folder), read_region_members(spark, folder))
+    return publishing.publish_slice(sliced, run_dir(spark, "extract_regional_slice"))
 
 
 def extract_delay_curve(spark: SparkSession, folder: str) -> DataFrame:
-    """The national curve over rows landed from raw lines."""
-    return endtoend.extract_delay_curve(read_extract_lines(spark, folder))
+    """The national curve over rows landed from raw lines, published as one CSV."""
+    return publishing.publish_curve(endtoend.extract_delay_curve(read_extract_lines(spark, folder)), run_dir(spark, "extract_delay_curve"))
 
 
 def extract_file_funnel(spark: SparkSession, folder: str) -> DataFrame:
@@ -385,13 +386,13 @@ def archive_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archive_extract(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows unpacked from every valid ZIP delivery."""
-    return archives.archive_extract(read_archives(spark, folder))
+    """Rows unpacked from every valid ZIP delivery, once the status of all is on record."""
+    return publishing.extract_recorded(read_archives(spark, folder), run_dir(spark, "archive_extract"))
 
 
 def latest_delivery_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows of each year's latest valid delivery."""
-    return archives.latest_delivery_merge(read_archives(spark, folder))
+    """The national table from each year's latest valid delivery, published as a whole."""
+    return publishing.merge_deliveries(read_archives(spark, folder), run_dir(spark, "latest_delivery_merge"))
 
 
 def delivery_status_by_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -405,13 +406,17 @@ def delivery_version_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def delivery_regional_slice(spark: SparkSession, folder: str) -> DataFrame:
-    """The regional slice over each year's current delivery."""
-    return endtoend.delivery_regional_slice(read_archives(spark, folder), read_region_members(spark, folder))
+    """The regional slice over each year's current delivery, published as one CSV beside the merged national table."""
+    out_dir = run_dir(spark, "delivery_regional_slice")
+    landed = publishing.merge_deliveries(read_archives(spark, folder), out_dir)
+    return publishing.publish_slice(region.regional_slice(landed, read_region_members(spark, folder)), f"{out_dir}/regional_slice")
 
 
 def delivery_delay_curve(spark: SparkSession, folder: str) -> DataFrame:
-    """The national curve over each year's current delivery."""
-    return endtoend.delivery_delay_curve(read_archives(spark, folder))
+    """The national curve over each year's current delivery, published as one CSV beside the merged national table."""
+    out_dir = run_dir(spark, "delivery_delay_curve")
+    landed = publishing.merge_deliveries(read_archives(spark, folder), out_dir)
+    return publishing.publish_curve(delay.national_delay_curve(landed), f"{out_dir}/delay_curve")
 
 
 # Whole run ------------------------------------------------------------------------

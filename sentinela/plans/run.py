@@ -191,6 +191,9 @@ def prepare_run(notifications: DataFrame, members: DataFrame, maturity: int = MA
 SUMMARY_SCHEMA = "national_rows bigint, slice_rows bigint, snapshot string, n_base bigint, silent_members bigint"
 
 
+EMPTY_SLICE = "the regional slice is empty; has the municipality code format changed?"
+
+
 class RunFailed(RuntimeError):
     """A guard stopped the run before any output was written."""
 
@@ -199,7 +202,7 @@ def check_run(run: Run, small_cohort: int = SMALL_COHORT) -> Row:
     """The run's summary row; fails on an empty slice or cohort and warns on a small cohort."""
     figures = run.summary.first()
     if not figures["slice_rows"]:
-        raise RunFailed("the regional slice is empty; has the municipality code format changed?")
+        raise RunFailed(EMPTY_SLICE)
     if not figures["n_base"]:
         raise RunFailed("no mature case: the delay curve has no cohort; load earlier years")
     if figures["n_base"] < small_cohort:

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from sentinela.operators import approx, delay, region
-from sentinela.plans import jobs
-from sentinela.sources.tables import read_notifications, read_region_members
+from sentinela.plans import endtoend, jobs
+from sentinela.sources import lines
+from sentinela.sources.tables import read_extract_lines, read_notifications, read_region_members
 from tests.conftest import data_dir
 
 
@@ -71,16 +72,19 @@ def test_curve_replay_of_published_checkpoints(spark):
 
 def test_plans_broadcast_the_region_and_stay_on_the_jvm(spark):
     folder = data_dir("sf0.001")
-    for name in ("regional_slice", "national_delay_curve", "file_funnel", "weekly_counts_by_residence"):
-        plan = getattr(jobs, name)(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    n, members = read_notifications(spark, folder), read_region_members(spark, folder)
+    sliced = region.regional_slice(n, members)
+    for df in (sliced, delay.national_delay_curve(n), jobs.file_funnel(spark, folder), jobs.weekly_counts_by_residence(spark, folder)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
         assert "Python" not in plan and "ArrowEval" not in plan and "CartesianProduct" not in plan
-    plan = jobs.regional_slice(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    plan = sliced._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
 def test_curve_reads_the_national_table_once(spark):
-    for name in ("national_delay_curve", "delay_curve_by_state", "cohort_size"):
-        df = getattr(jobs, name)(spark, data_dir("sf0.001"))
+    folder = data_dir("sf0.001")
+    curve = delay.national_delay_curve(read_notifications(spark, folder))
+    for name, df in {"curve": curve, "by state": jobs.delay_curve_by_state(spark, folder), "size": jobs.cohort_size(spark, folder)}.items():
         df.collect()
         final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
         assert final.count("FileScan parquet") == 1, name
@@ -102,6 +106,14 @@ def test_no_job_plans_a_cartesian_product_or_row_python(spark):
             assert "MapInPandas" not in plan and "ArrowEvalPython" not in plan, name
 
 
+def test_landing_raw_lines_stays_on_the_jvm(spark):
+    folder = data_dir("sf0.001")
+    raw, members = read_extract_lines(spark, folder), read_region_members(spark, folder)
+    for df in (lines.extract_landing(raw), endtoend.extract_regional_slice(raw, members), endtoend.extract_delay_curve(raw)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "Python" not in plan and "InPandas" not in plan and "CartesianProduct" not in plan
+
+
 def test_whole_run_stages_from_one_read(spark):
     from sentinela.operators.region import region_from_members
     from sentinela.plans.run import stage
