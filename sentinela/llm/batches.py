@@ -11,6 +11,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sentinela.session import run_dir
 
@@ -39,6 +40,11 @@ def tidy(run: Callable[[Iterator[Batch]], Iterator[Batch]]) -> Callable[[Iterato
     return tidied
 
 
+def with_text_ids(df: DataFrame) -> DataFrame:
+    """``df`` with 64-bit numbers as text: in a pandas frame, a null beside them would round large ones."""
+    return df.select([F.col(f"`{c}`").cast("string").alias(c) if kind == "bigint" else F.col(f"`{c}`") for c, kind in df.dtypes])
+
+
 def by_size(frames: Iterator[pd.DataFrame], column: str, limit: int) -> Iterator[pd.DataFrame]:
     """Regroup ``frames`` so that each holds about ``limit`` characters or bytes of ``column``.
 
