@@ -159,10 +159,10 @@ def encode(df: DataFrame, vocabulary: bytes, text: str = "text", ids: str = "ids
         for packed in answers["answers"].to_pylist():
             table = unpack(packed)
             known.update(zip(table["number"].to_pylist(), table["ids"].to_pylist(), strict=True))
-        encoder, parts = WordEncoder(vocabulary), []
+        parts = []
         for block in blocks.to_pylist():
-            words, rest = unpack(block["words"])["word"].to_pylist(), unpack(block["rows"])
-            found = [known[i] if i in known else encoder[w] for i, w in enumerate(words)]
+            rest = unpack(block["rows"])
+            found = [known[i] for i in range(unpack(block["words"]).num_rows)]
             sizes = rest["__size"].to_numpy()
             places = pa.decompress(block["places"], 4 * int(sizes.sum()), "zstd", asbytes=True)
             places = np.frombuffer(places, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()

@@ -19,8 +19,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from sentinela.llm.batches import by_size, tidy
+from sentinela.llm.batches import by_size, tidy, with_text_ids
 from sentinela.llm.words import SPACES, Words, mix
 
 SYMBOLS = b"#*$%&|<>"
@@ -175,7 +176,8 @@ def judge_quality(df: DataFrame, quality: dict[int, float], text: str = "text")
     """
     others = [c for c in df.columns if c.lower() not in ADDED]
     rows = df.select(*[F.col(f"`{c}`") for c in others], F.col(text).cast("binary").alias("__text"))
-    schema = df.select(*[F.col(f"`{c}`") for c in others]).schema
+    rows = with_text_ids(rows)
+    schema = T.StructType(rows.schema.fields[:-1])
     for name, kind in ADDED.items():
         schema = schema.add(name, kind)
 
@@ -190,4 +192,5 @@ def judge_quality(df: DataFrame, quality: dict[int, float], text: str = "text")
             frame["kept"] = ~frame["base_failed"] & (frame["quality"] >= 0.5)
             yield frame
 
-    return rows.mapInPandas(tidy(judge), schema)
+    judged = rows.mapInPandas(tidy(judge), schema)
+    return judged.select([F.col(f"`{c}`").cast(df.schema[c].dataType).alias(c) for c in others] + list(ADDED))

@@ -57,8 +57,8 @@ def fingerprints(df: DataFrame, key: str, text: str, shingle: int) -> DataFrame:
             frame["fingerprint"] = np.array([fingerprint(t, shingle) for t in frame.pop("t")], np.int64)
             yield frame
 
-    rows = df.select(F.col(key).cast("long").alias("id"), F.col(text).cast("binary").alias("t"))
-    return rows.mapInPandas(tidy(compute), "id long, fingerprint long")
+    rows = df.select(F.col(key).cast("long").cast("string").alias("id"), F.col(text).cast("binary").alias("t"))
+    return rows.mapInPandas(tidy(compute), "id string, fingerprint long").withColumn("id", F.col("id").cast("long"))
 
 
 def _distance(values: np.ndarray, point: np.uint64) -> np.ndarray:
@@ -167,13 +167,17 @@ def near_duplicates(
 
     Links join fingerprints that differ in at most ``max_bits`` bits.  Null
     and empty texts have fingerprint 0.  A row with a null id gets the
-    component of its fingerprint, or null if no row of it has an id.
+    component of its fingerprint, or null if no row of the component has an id.
     """
     rows = staged(fingerprints(df, key, text, shingle), "fingerprints")
     classes = staged(rows.groupBy("fingerprint").agg(F.min("id").alias("id")), "fingerprint-classes")
-    roots = connected_components(fingerprint_links(classes.where("id is not null"), max_bits))
-    labelled = classes.join(roots, classes["id"] == roots["node"], "left").select(
-        "fingerprint", F.coalesce("root", "id").alias("component_id"))
+    # Fingerprints are linked, not ids, so that one without an id links others all the same.
+    roots = connected_components(fingerprint_links(classes.select(F.col("fingerprint").alias("id"), "fingerprint"), max_bits))
+    linked = classes.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint")
+    smallest = linked.groupBy("root").agg(F.min("id").alias("smallest"))
+    found = linked.join(smallest, "root").select("fingerprint", "smallest")
+    labelled = classes.join(found, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("smallest", "id").alias("component_id"))
     return rows.join(labelled, "fingerprint").select("id", "fingerprint", "component_id")
 
 
