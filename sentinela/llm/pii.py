@@ -22,11 +22,11 @@ digits that two tokens share.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import combinations, pairwise
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -49,8 +49,12 @@ NUMBER = re.compile(r"\+?(?:\((?=[0-9]+\)[\x20.-]?[0-9]))?[0-9](?:[\x20().-]{0,2
 ADDRESS = re.compile(r"(?<![\w.%+-])[\w.%+-]+@[\w-]+(?:\.[\w-]+)*")
 #: An open number has at least as many digits, and numbers with the same last ones are alike: local numbers have seven.
 MIN_DIGITS = 7
-#: Digits beyond those that two numbers share by their key: at most 12 in the longest numbers of interest, of 19 digits.
-LONGEST = 12
+#: Up to so many pairs of numbers are compared without arrays.
+FEW = 100
+#: Pairs compared at once, which bounds memory.
+COMPARED = 1 << 22
+#: Sorting a number takes about as long as comparing so many pairs of digits.
+SORTED = 500
 #: Share of personal data that the patterns are taken to miss.
 MISSED = 0.02
 #: What the patterns miss is taken to look like their matches in this share of cases, else like any other token;
@@ -143,43 +147,79 @@ def _likeness(one: str, other: str) -> int:
     return 3 * sum(a == b for a, b in pairs) - 2 * len(pairs)
 
 
-class _Mates:
-    """The found variables of one key, ready to give the one most similar to an open variable.
+def _closest(own: np.ndarray, found: np.ndarray) -> list[tuple[int, int]]:
+    """For each row of digits in ``own``: agreeing digits and place of the most similar row in ``found``, the first of equals.
 
-    Up to ``FEW`` are all compared.  Of more, the digits that the key leaves open
-    are sorted once as they are and once from each later digit on.  A variable is
-    compared with its neighbours in every order, so a text's time grows with its
-    length, however many of its numbers start alike.  A mate that differs in one
-    digit shares all others in the order that starts behind it.
+    Rows that agree in all but ``d`` places are equal once the right ``d`` places
+    are left out.  So for d = 0, 1, ... every choice of places is left out in
+    turn and equal rows are looked up in sorted order, which takes time in
+    proportion to the rows, however many start alike.  Rows are compared one by
+    one where that is less work.  Both ways find the same.  Pairs no more alike
+    than by chance (see :func:`_likeness`) are of no interest: (0, -1).
     """
+    width = own.shape[1]
+    best, rest = [(0, -1)] * len(own), np.arange(len(own))
+    # Places where all rows agree can't tell them apart.
+    free = np.flatnonzero((found != found[0]).any(axis=0) | (own != found[0]).any(axis=0))
+    for d in range(min(len(free), (width - 1) // 3) + 1):
+        if not len(rest):
+            break
+        if comb(len(free), d) * (len(rest) + len(found)) * SORTED > len(rest) * len(found) * len(free):
+            step = max(COMPARED // len(found), 1)
+            for some in (rest[i: i + step] for i in range(0, len(rest), step)):
+                agree = np.full((len(some), len(found)), width - len(free), np.int32)
+                for c in free:
+                    agree += own[some, c][:, None] == found[:, c]
+                for i, k, n in zip(some, agree.argmax(axis=1), agree.max(axis=1), strict=True):
+                    best[i] = (int(n), int(k))
+            break
+        mates = np.full(len(rest), len(found))
+        for kept in combinations(free, len(free) - d):
+            if not kept:
+                mates[:] = 0
+                break
+            known, first = np.unique(_joined(found[:, kept]), return_index=True)
+            wanted = _joined(own[np.ix_(rest, kept)])
+            at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+            mates = np.where(known[at] == wanted, np.minimum(mates, first[at]), mates)
+        for i, k in zip(rest, mates, strict=True):
+            if k < len(found):
+                best[i] = (width - d, int(k))
+        rest = rest[mates == len(found)]
+    return best
+
+
+def _joined(digits: np.ndarray) -> np.ndarray:
+    """Each row of digits as one value."""
+    return np.ascontiguousarray(digits).view(f"S{digits.shape[1]}").ravel()
+
 
-    FEW = 2 * LONGEST
-
-    def __init__(self, key: str, names: list[str], known: list[int]):
-        self.key, self.names, self.known = key, names, known
-        turned = [self._turned(names[k]) for k in known] if len(known) > self.FEW and "@" not in key else []
-        self.orders = [sorted(zip(order, known, strict=True)) for order in zip(*turned, strict=True)]
-
-    def _turned(self, name: str) -> list[str]:
-        """The digits besides the key's, nearest to it first, started from each of them; short ones end early."""
-        half = len(name) // 2
-        if " start " in self.key:
-            free = name[half:][:LONGEST]
-        else:
-            free = name[: half if " rest " in self.key else -MIN_DIGITS][::-1][:LONGEST]
-        return [free[i:] + free[:i] for i in range(LONGEST)]
-
-    def of(self, i: int) -> int:
-        near = self.known
-        if self.orders:
-            near = []
-            for order, own in zip(self.orders, self._turned(self.names[i]), strict=True):
-                at = bisect_left(order, (own,))
-                near += [k for _, k in order[max(at - 1, 0): at + 1]]
-        elif "@" in self.key:
-            near = near[:1]
-        # Of equally similar ones the first in the text.
-        return max(near, key=lambda k: (_likeness(self.names[i], self.names[k]), -k))
+def _endings(names: list[str], size: int) -> np.ndarray:
+    """The last ``size`` digits of each name as a row of character codes."""
+    return np.frombuffer("".join(n[-size:] for n in names).encode(), np.uint8).reshape(-1, size)
+
+
+def _mates(names: list[str], own: list[int], known: list[int]) -> dict[int, int]:
+    """For each open variable in ``own`` the most similar one in ``known``, all of one key; of equals the first in the text.
+
+    Variables without a mate that is more alike than by chance are left out.
+    """
+    if "@" in names[known[0]]:
+        return dict.fromkeys(own, known[0])
+    if len(own) * len(known) <= FEW:
+        return {i: max(known, key=lambda k: (_likeness(names[i], names[k]), -k)) for i in own}
+    best: dict[int, tuple[int, int]] = {}
+    # Numbers are compared over the length of the shorter one.
+    for size in sorted({len(names[i]) for i in (*own, *known)}):
+        longer, same = [i for i in own if len(names[i]) > size], [i for i in own if len(names[i]) == size]
+        for some, found in ((same, [k for k in known if len(names[k]) >= size]),
+                            (longer, [k for k in known if len(names[k]) == size])):
+            if some and found:
+                closest = _closest(_endings([names[i] for i in some], size), _endings([names[k] for k in found], size))
+                for i, (agree, k) in zip(some, closest, strict=True):
+                    if k >= 0:
+                        best[i] = max(best.get(i, (0, 0)), (3 * agree - 2 * size, -found[k]))
+    return {i: -k for i, (likeness, k) in best.items() if likeness > 0}
 
 
 def _links(names: list[str], fixed: list[int]) -> list[tuple[int, int, int]]:
@@ -192,15 +232,13 @@ def _links(names: list[str], fixed: list[int]) -> list[tuple[int, int, int]]:
         for key in _keys(name):
             alike.setdefault(key, []).append(i)
     links = set()
-    for key, members in alike.items():
+    for members in alike.values():
         known = [i for i in members if fixed[i] >= 0]
         if len(known) == len(members):
             continue
-        mates = _Mates(key, names, known) if known else None
-        for i in members:
-            if fixed[i] < 0:
-                mate = mates.of(i) if mates else members[0]
-                links |= {(min(i, mate), max(i, mate))} if i != mate else set()
+        own = [i for i in members if fixed[i] < 0]
+        mates = _mates(names, own, known) if known else dict.fromkeys(own, members[0])
+        links |= {(min(i, mate), max(i, mate)) for i, mate in mates.items() if i != mate}
     return [(a, b, n) for a, b in sorted(links) if (n := _likeness(names[a], names[b])) > 0]
 
 

@@ -317,6 +317,29 @@ def test_many_numbers_that_start_alike_find_their_mates_in_time(monkeypatch):
     assert len(compared) < 50 * len(names)
 
 
+@pytest.mark.parametrize("sorted_cost", [0, 500, 10**9])
+def test_numbers_that_start_alike_find_the_most_similar_of_all(monkeypatch, sorted_cost):
+    draw = random.Random(4)
+    # Made-up numbers of several lengths with few different digits, so that the closest mates differ in several places.
+    names = list(dict.fromkeys(
+        draw.choice(["", "12345678"]) + "".join(draw.choices("0123", k=draw.randrange(1, 9))) + draw.choice(["1234567", "0123"])
+        for _ in range(1500)))
+    fixed = [draw.choice([-1, 2, 3]) for _ in names]
+    expected = set()
+    alike = {}
+    for i, name in enumerate(names):
+        for key in pii._keys(name):
+            alike.setdefault(key, []).append(i)
+    for members in alike.values():
+        known = [k for k in members if fixed[k] >= 0]
+        for i in (i for i in members if fixed[i] < 0):
+            mate = max(known, key=lambda k: (pii._likeness(names[i], names[k]), -k)) if known else members[0]
+            if i != mate and (n := pii._likeness(names[i], names[mate])) > 0:
+                expected.add((min(i, mate), max(i, mate), n))
+    monkeypatch.setattr(pii, "SORTED", sorted_cost)
+    assert len(expected) > 300 and pii._links(names, fixed) == sorted(expected)
+
+
 def test_resampling_prefers_texts_like_the_good_ones(spark):
     draw = random.Random(5)
     rows = [(i, " ".join(draw.choices("abcdefgh" if i % 2 else "stuvwxyz", k=40)), "old") for i in range(400)]
