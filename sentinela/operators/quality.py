@@ -71,12 +71,17 @@ def column_completeness(notifications: DataFrame) -> DataFrame:
 def duplicate_rows_report(notifications: DataFrame) -> DataFrame:
     """Per file: rows, distinct rows (every column, nulls equal) and repeats.
 
-    Grouping by the whole row pre-aggregates identical rows inside each task,
-    so even a group of copies holding a third of the table shuffles as one
-    row per task.
+    Texts are compared by a digest of the whole row, so that a row shuffles as
+    a few bytes however wide it is.  Identical rows are pre-aggregated inside
+    each task, so even a group of copies holding a third of the table shuffles
+    as one row per task.
     """
-    others = [c for c in notifications.columns if c != "source_file"]
-    per_row = notifications.groupBy("source_file", *others).agg(F.count(F.lit(1)).alias("_n"))
+    texts = {f.name for f in notifications.schema if f.dataType.simpleString() == "string"} - {"source_file"}
+    others = [F.col(sql_name(c)) for c in notifications.columns if c not in texts and c != "source_file"]
+    # JSON leaves nulls out and escapes everything else, so different rows never look alike.
+    row = F.to_json(F.struct(*[F.col(sql_name(c)) for c in sorted(texts)]))
+    digest = [F.unhex(F.sha2(row, 256)).alias("_row")] if texts else []
+    per_row = notifications.groupBy("source_file", *others, *digest).agg(F.count(F.lit(1)).alias("_n"))
     return (
         per_row.groupBy("source_file")
         .agg(F.sum("_n").cast("bigint").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"))
