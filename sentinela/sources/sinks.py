@@ -9,13 +9,18 @@ deleted; jobs call these writers only after every guard has passed.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import zlib
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sentinela.sources.versions import new_version
 
+#: Rows that a task holds while it packs them, some 20 MB.
+PACKED_ROWS = 1 << 16
+
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -44,9 +49,58 @@ def write_csv(df: DataFrame, path: str, order: Sequence[Column | str] = (), sing
     return target
 
 
+def _packed(keys: Sequence[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Rows with equal ``keys`` as compressed blocks, gathered from ``PACKED_ROWS`` rows at a time."""
+    def pack(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(rows).combine_chunks()
+        places: dict[tuple, list[int]] = {}
+        for i, key in enumerate(zip(*(table[k].to_pylist() for k in keys), strict=True)):
+            places.setdefault(key, []).append(i)
+        blocks = []
+        for at in places.values():
+            out = pa.BufferOutputStream()
+            with pa.ipc.new_stream(out, table.schema) as stream:
+                stream.write_table(table.take(pa.array(at)))
+            blocks.append(zlib.compress(out.getvalue(), 1))
+        columns = [pa.array(values, pa.string()) for values in zip(*places, strict=True)]
+        return pa.RecordBatch.from_arrays([*columns, pa.array(blocks, pa.binary())], names=[*keys, "block"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, n = [], 0
+        for batch in batches:
+            if batch.num_rows:
+                rows.append(batch)
+                n += batch.num_rows
+            if n >= PACKED_ROWS:
+                yield pack(rows)
+                rows, n = [], 0
+        if rows:
+            yield pack(rows)
+
+    return run
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block in batch["block"]:
+            yield from pa.ipc.open_stream(zlib.decompress(block.as_py()))
+
+
 def write_slice(sliced: DataFrame, path: str, single_file: bool = True) -> str:
-    """The slice sorted by epidemiological year, then week, as text, nulls last."""
-    return write_csv(sliced, path, [F.col("ANO_EPI").asc_nulls_last(), F.col("SE").asc_nulls_last()], single_file)
+    """The slice sorted by epidemiological year, then week, as text, nulls last.
+
+    The one task that writes a single file sorts compressed blocks of rows of the
+    same week rather than rows, so it needs a small part of their memory.
+    """
+    keys = ["ANO_EPI", "SE"]
+    order = [F.col(k).asc_nulls_last() for k in keys]
+    if not single_file:
+        return write_csv(sliced, path, order, single_file=False)
+    blocks = sliced.mapInArrow(_packed(keys), "ANO_EPI string, SE string, block binary")
+    target = new_version(path)
+    (blocks.repartition(1).sortWithinPartitions(*order).mapInArrow(_unpacked, sliced.schema)
+     .write.mode("errorifexists").options(**CSV_OPTIONS).csv(target))
+    return target
 
 
 def write_curve(curve: DataFrame, path: str) -> str:

@@ -7,10 +7,12 @@ import logging
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from sentinela.operators import delay, region
 from sentinela.plans import publishing
 from sentinela.plans.run import RunFailed
+from sentinela.sources import sinks
 from sentinela.sources.archives import latest_delivery_merge
 from sentinela.sources.lines import extract_landing, extract_quarantine, layout_check
 from sentinela.sources.releases import read_published
@@ -38,6 +40,26 @@ def test_slice_is_one_sorted_csv_and_an_empty_one_replaces_nothing(spark, scratc
     assert latest_version(spark, scratch) == in_force
 
 
+@pytest.mark.parametrize("rows_at_once", [7, 1 << 16])
+def test_slice_file_is_sorted_in_little_memory(spark, scratch, monkeypatch, rows_at_once):
+    folder = data_dir("odd")
+    sliced = region.regional_slice(read_notifications(spark, folder), read_region_members(spark, folder))
+    monkeypatch.setattr(sinks, "PACKED_ROWS", rows_at_once)
+    packed = sliced.mapInArrow(sinks._packed(["ANO_EPI", "SE"]), "ANO_EPI string, SE string, block binary")
+    # What the writing task sorts are blocks of one week, not rows.
+    assert packed.count() < sliced.count() or rows_at_once == 7
+    target = sinks.write_slice(sliced, scratch)
+    plain = sinks.write_csv(sliced, f"{scratch}/plain", [F.col(c).asc_nulls_last() for c in ("ANO_EPI", "SE")])
+    (one,), (other,) = glob.glob(f"{target}/part-*.csv"), glob.glob(f"{plain}/part-*.csv")
+    with open(one, encoding="utf-8", newline="") as a, open(other, encoding="utf-8", newline="") as b:
+        header, *lines = a.read().split("\n")
+        expected, *others = b.read().split("\n")
+    assert header == expected and len(lines) > 1 and sorted(lines) == sorted(others)
+    weeks = [(r["ANO_EPI"], r["SE"]) for r in spark.read.option("header", True).option("multiLine", True).csv(one).collect()]
+    # Empty weeks are read back as null; they come first in their year.
+    assert weeks == sorted(weeks, key=lambda w: (w[0] is None, w[0] or "", w[1] or ""))
+
+
 def test_curve_is_one_csv_with_a_warning_for_few_cases(spark, scratch, caplog):
     n = read_notifications(spark, data_dir("sf0.001"))
     curve = delay.national_delay_curve(n)
