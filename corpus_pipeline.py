@@ -68,10 +68,12 @@ def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """(doc_id, source, lang, ids, decoded_sha256, round_trip): every document's token ids as little-endian 32-bit numbers.
 
     The ids are decoded again; ``round_trip`` tells whether that gives the document's text.
+    They are written in between: a task that did both would hold the memory of two Python processes.
     """
     words = jobs.vocabulary()
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    encoded = bpe.encode(docs.select("doc_id", "source", "lang", "text", F.sha2(text, 256).alias("text_sha256")), words)
+    named = docs.select("doc_id", "source", "lang", "text", F.sha2(text, 256).alias("text_sha256"))
+    encoded = staged(bpe.encode(named, words), "corpus")
     decoded = bpe.digests(encoded.withColumn("packed", F.col("ids")), words)
     return decoded.select("doc_id", "source", "lang", F.col("packed").alias("ids"), "decoded_sha256",
                           (F.col("decoded_sha256") == F.col("text_sha256")).alias("round_trip"))

@@ -36,6 +36,8 @@ from sentinela.llm.blocks import cut, named, unpack, write
 #: How the byte-level vocabularies split a text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK = 16 << 20
+#: Pieces that are joined in one step.
+JOINED = 1 << 18
 
 
 def read_vocabulary(path: str) -> bytes:
@@ -107,7 +109,14 @@ class Pieces:
         """The joined pieces, and where each number's piece starts (one more entry for the end)."""
         used = self.lengths[numbers]
         ends = np.concatenate([[0], np.cumsum(used)])
-        return self.flat[np.repeat(self.starts[numbers] - ends[:-1], used) + np.arange(ends[-1])], ends
+        joined = np.empty(ends[-1], self.flat.dtype)
+        # In steps, since the places of all elements take several times the memory of the elements.
+        for start in range(0, len(numbers), JOINED):
+            stop = min(start + JOINED, len(numbers))
+            places = np.repeat(self.starts[numbers[start:stop]] - ends[start:stop], used[start:stop])
+            places += np.arange(ends[start], ends[stop])
+            joined[ends[start]:ends[stop]] = self.flat[places]
+        return joined, ends
 
 
 def encode(df: DataFrame, vocabulary: bytes, text: str = "text", ids: str = "ids") -> DataFrame:

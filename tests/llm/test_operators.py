@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -203,6 +204,21 @@ def test_token_ids_equal_the_library_and_decode(docs, vocabulary):
         assert np.frombuffer(r[-1], "<u4").tolist() == library.encode_ordinary(r["same"])
 
 
+def test_pieces_are_joined_in_little_memory():
+    pieces = [b"", b"ab", b"c", b"defg"]
+    numbers = np.random.default_rng(1).integers(0, 4, 2_000_000)
+    joiner = bpe.Pieces(pieces)
+    tracemalloc.start()
+    try:
+        joined, ends = joiner.join(numbers)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert joined.tobytes() == b"".join(map(pieces.__getitem__, numbers.tolist())) and ends[-1] == len(joined)
+    # Beside the result there are a few numbers for each piece, but none for each byte.
+    assert most < len(joined) + 30 * len(numbers)
+
+
 def test_very_long_runs_are_encoded_whole(vocabulary):
     encoder, table = bpe.WordEncoder(vocabulary), bpe.token_bytes(vocabulary)
     for run in (" " * 2_000_000, "\n \t" * 300_000, "a" * 300_000):

@@ -30,6 +30,13 @@ def test_token_ids_are_decoded_again(spark, monkeypatch):
     assert not any(r["round_trip"] for r in corpus_pipeline.token_ids(spark, docs, "").collect())
 
 
+def test_encoding_and_decoding_are_separate_tasks(spark, capsys):
+    docs = spark.read.parquet(f"{data_dir('odd')}/documents.parquet").limit(60)
+    corpus_pipeline.token_ids(spark, docs, "").explain()
+    plan = capsys.readouterr().out
+    assert "MapInPandas" in plan and "CoGroups" not in plan
+
+
 def test_stages_keep_the_values_of_clashing_columns_and_empty_tables(spark):
     docs = spark.read.parquet(f"{data_dir('odd')}/documents.parquet").limit(60)
     for name in ("quality", "kept", "uses", "takes"):
