@@ -9,6 +9,8 @@ deleted; jobs call these writers only after every guard has passed.
 
 from __future__ import annotations
 
+import os
+import tempfile
 import zlib
 from collections.abc import Callable, Iterator, Sequence
 
@@ -80,17 +82,26 @@ def _packed(keys: Sequence[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterato
     return run
 
 
-def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for block in batch["block"]:
-            yield from pa.ipc.open_stream(zlib.decompress(block.as_py()))
+def _in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of all blocks by key, nulls last; the blocks wait in a temporary file, only their places in memory."""
+    folder = os.environ.get("SPARK_LOCAL_DIRS", "").split(",")[0]
+    with tempfile.TemporaryFile(dir=folder or None) as waiting:
+        places = []
+        for batch in batches:
+            *keys, blocks = batch.columns
+            for *key, block in zip(*(k.to_pylist() for k in keys), blocks, strict=True):
+                places.append(([(k is None, k or "") for k in key], waiting.tell(), waiting.write(block.as_buffer())))
+        for _, start, size in sorted(places):
+            waiting.seek(start)
+            yield from pa.ipc.open_stream(zlib.decompress(waiting.read(size)))
 
 
 def write_slice(sliced: DataFrame, path: str, single_file: bool = True) -> str:
     """The slice sorted by epidemiological year, then week, as text, nulls last.
 
-    The one task that writes a single file sorts compressed blocks of rows of the
-    same week rather than rows, so it needs a small part of their memory.
+    The one task that writes a single file gets compressed blocks of rows of the
+    same week, keeps them on its disk and reads them in order, so its memory
+    doesn't grow with the slice.
     """
     keys = ["ANO_EPI", "SE"]
     order = [F.col(k).asc_nulls_last() for k in keys]
@@ -98,7 +109,7 @@ def write_slice(sliced: DataFrame, path: str, single_file: bool = True) -> str:
         return write_csv(sliced, path, order, single_file=False)
     blocks = sliced.mapInArrow(_packed(keys), "ANO_EPI string, SE string, block binary")
     target = new_version(path)
-    (blocks.repartition(1).sortWithinPartitions(*order).mapInArrow(_unpacked, sliced.schema)
+    (blocks.repartition(1).mapInArrow(_in_order, sliced.schema)
      .write.mode("errorifexists").options(**CSV_OPTIONS).csv(target))
     return target
 

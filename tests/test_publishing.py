@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import glob
 import logging
+import os
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -60,6 +63,20 @@ def test_slice_file_is_sorted_in_little_memory(spark, scratch, monkeypatch, rows
     assert weeks == sorted(weeks, key=lambda w: (w[0] is None, w[0] or "", w[1] or ""))
 
 
+def test_memory_of_the_task_that_writes_the_slice_stays_bounded():
+    size, years = 200_000, ["2025", None, "2023", "2024"] * 15
+    tracemalloc.start()
+    try:
+        blocks = ({"ANO_EPI": [year], "SE": ["01"], "n": [i], "noise": [os.urandom(size)]} for i, year in enumerate(years))
+        packed = sinks._packed(["ANO_EPI", "SE"])
+        ordered = sinks._in_order(b for rows in blocks for b in packed(iter([pa.RecordBatch.from_pydict(rows)])))
+        found = [(b["ANO_EPI"][0].as_py(), b["n"][0].as_py()) for b in ordered]
+        assert tracemalloc.get_traced_memory()[1] < len(years) * size / 4
+    finally:
+        tracemalloc.stop()
+    assert found == sorted(((y, i) for i, y in enumerate(years)), key=lambda f: (f[0] is None, f[0] or "", f[1]))
+
+
 def test_curve_is_one_csv_with_a_warning_for_few_cases(spark, scratch, caplog):
     n = read_notifications(spark, data_dir("sf0.001"))
     curve = delay.national_delay_curve(n)
