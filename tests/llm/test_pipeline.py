@@ -31,7 +31,7 @@ def test_token_ids_are_decoded_again(spark, monkeypatch):
 
 
 def test_encoding_and_decoding_are_separate_tasks(spark, capsys):
-    docs = spark.read.parquet(f"{data_dir('odd')}/documents.parquet").limit(60)
+    docs = spark.createDataFrame([(1, "s", "en", "One two")], "doc_id long, source string, lang string, text string")
     corpus_pipeline.token_ids(spark, docs, "").explain()
     plan = capsys.readouterr().out
     assert "MapInPandas" in plan and "CoGroups" not in plan
